@@ -1,0 +1,50 @@
+"""Joins against small sides whose size is measured before they are broadcast.
+
+A broadcast copies one side of a join to every executor, which is only safe when that side
+is known to be small. Dimension-like frames here (file headers, yearly series, code lists)
+are usually tiny, but some grow with the data, so their size is measured first: the frame
+is persisted, one aggregate counts its rows and bytes, and it is broadcast only under both
+limits. Above them the hint is left off and Spark shuffles both sides; adaptive execution
+then splits any skewed partitions of the large side.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Limits for broadcasting a measured frame: rows and approximate serialized bytes.
+MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes (JSON text length) of a frame, in one action."""
+    row = df.select(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b"),
+    ).first()
+    return int(row["n"]), int(row["b"])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Persist ``df``, measure it, and add a broadcast hint when it is within the limits."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, size = measured_size(df)
+    if rows <= max_rows and size <= max_bytes:
+        return F.broadcast(df)
+    log.info("not broadcasting a side of %d rows / %d bytes; using a shuffle join", rows, size)
+    return df
+
+
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS,
+               max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only after measuring it."""
+    return large.join(broadcast_if_small(small, max_rows, max_bytes), on, how)
