@@ -27,7 +27,7 @@ def pearson_r(x, y, digits: int | None = 6) -> Column:
     sx, sy = F.stddev_samp(xb), F.stddev_samp(yb)
     r = F.when((sx > 0) & (sy > 0), F.covar_samp(xb, yb) / (sx * sy))
     # Rounding can leave |r| a hair above 1; clamp to the valid range.
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     return F.round(r, digits) if digits is not None else r
 
 
