@@ -30,7 +30,7 @@ def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> Dat
     if headers is None:
         headers = file_headers(lines)
     small = broadcast_if_small(headers.select("file_name", F.col("header").alias("line")))
-    return lines.join(small, ["file_name", "line"], "left_anti")
+    return lines.join(small, ["file_name", "line"], "left_anti").select(*lines.columns)
 
 
 def mark_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def mark_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> Dat
     small = broadcast_if_small(
         headers.select("file_name", F.col("header").alias("line"), F.lit(True).alias("is_header")))
     return (lines.join(small, ["file_name", "line"], "left")
-            .withColumn("is_header", F.coalesce("is_header", F.lit(False))))
+            .select(*lines.columns, F.coalesce("is_header", F.lit(False)).alias("is_header")))
 
 
 def attach_file_header(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:

@@ -296,3 +296,135 @@ def report_csv_lines(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
                                .select("year", "event_count", "measure_total"),
                                output_base(spark, "reports", "report_csv", output), headers)
     return read_report_lines(spark, version)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+# They parse the lines with DuckDB's own list and regex functions, so they check the
+# Spark parsing independently. Lists are 1-based here.
+
+EXPORT_LINE_PARSING_SQL = r"""
+WITH inc_hdr AS (
+  SELECT file_name, arg_min(line, line_no) AS header FROM incident_lines GROUP BY file_name
+), inc AS (
+  SELECT l.file_name, l.line_no, l.line, string_split(l.line, ',') AS f
+  FROM incident_lines l JOIN inc_hdr h USING (file_name) WHERE l.line <> h.header
+), inc_y AS (
+  SELECT *, string_split(f[3], '/')[3] AS year FROM inc
+), inc_p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(year, '[+-]?[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year_int,
+    CASE WHEN f[3] IS NULL THEN 'no_date'
+         WHEN year IS NULL THEN 'no_year'
+         WHEN NOT regexp_full_match(year, '[+-]?[0-9]+') OR TRY_CAST(year AS INTEGER) IS NULL
+           THEN 'bad_year' END AS reason
+  FROM inc_y
+), att_hdr AS (
+  SELECT file_name, arg_min(line, line_no) AS header FROM attendance_lines GROUP BY file_name
+), att AS (
+  SELECT l.file_name, l.line_no, l.line, string_split(l.line, ',') AS f
+  FROM attendance_lines l JOIN att_hdr h USING (file_name) WHERE l.line <> h.header
+), att_y AS (
+  SELECT *, split_part(split_part(line, ',', 1), '-', 1) AS year, f[2:] AS cells FROM att
+), att_c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(year, '[+-]?[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year_int,
+    list_position(list_transform(cells, lambda x: x <> '' AND NOT regexp_full_match(
+        x, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')), true) AS bad_pos,
+    coalesce(list_sum(list_transform(cells, lambda x: CASE WHEN x = '' THEN 0.0
+        ELSE TRY_CAST(trim(x) AS DOUBLE) END)), 0.0) AS total
+  FROM att_y
+), att_p AS (
+  SELECT *,
+    CASE WHEN year_int IS NULL THEN 'bad_year' WHEN bad_pos IS NOT NULL THEN 'bad_cell' END AS reason,
+    CAST(CASE WHEN year_int IS NULL THEN 1 WHEN bad_pos IS NOT NULL THEN bad_pos + 1 END AS INTEGER)
+      AS bad_field,
+    CASE WHEN bad_pos IS NULL THEN total END AS row_total
+  FROM att_c
+), counts AS (
+  SELECT year, CAST(count(*) AS DOUBLE) AS event_count FROM inc_p
+  WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018 GROUP BY year
+), totals AS (
+  SELECT year, sum(row_total) AS measure_total FROM att_p WHERE reason IS NULL GROUP BY year
+)
+"""
+
+YEARLY_REPORT_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT year, event_count, measure_total FROM counts LEFT JOIN totals USING (year)"""
+
+YEARLY_REPORT_BY_POSITION_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT c.year, event_count, measure_total
+FROM (SELECT *, row_number() OVER (ORDER BY year) AS p FROM counts) c
+LEFT JOIN (SELECT *, row_number() OVER (ORDER BY year) AS p FROM totals) t USING (p)"""
+
+YEARLY_CHART_SERIES_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT 'events' AS series, year, CAST(CAST(year AS INTEGER) AS DOUBLE) AS year_number,
+       event_count AS value, event_count / 1000 AS thousands FROM counts
+UNION ALL
+SELECT 'measures', year, CAST(CAST(year AS INTEGER) AS DOUBLE), measure_total,
+       measure_total / 1000 FROM totals"""
+
+YEARLY_CORRELATION_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT count(measure_total) AS n_years,
+       CASE WHEN stddev_samp(event_count) FILTER (WHERE measure_total IS NOT NULL) > 0
+             AND stddev_samp(measure_total) > 0
+            THEN round(corr(event_count, measure_total), 6) END AS pearson_r
+FROM counts LEFT JOIN totals USING (year)"""
+
+REPORT_CSV_LINES_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT 1 AS line_no, 'year,event,measure' AS text
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY year) AS INTEGER),
+       year || ',' || CAST(event_count AS VARCHAR) || ',' || CAST(measure_total AS VARCHAR)
+FROM counts LEFT JOIN totals USING (year)"""
+
+SCANNED_LINES_SQL = """
+SELECT 'incidents' AS source, file_name, line_no, line FROM incident_lines
+UNION ALL SELECT 'attendance', file_name, line_no, line FROM attendance_lines"""
+
+LINES_WITHOUT_HEADERS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT 'incidents' AS source, file_name, line_no, line FROM inc
+UNION ALL SELECT 'attendance', file_name, line_no, line FROM att"""
+
+OCCURRENCE_DATE_FIELD_SQL = """
+SELECT file_name, line_no, string_split(line, ',')[3] AS field FROM incident_lines"""
+
+INCIDENT_LINE_YEARS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, year, year_int FROM inc_p"""
+
+ATTENDANCE_LINE_YEARS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, year, year_int FROM att_c"""
+
+ATTENDANCE_CELLS_SQL = EXPORT_LINE_PARSING_SQL + r"""
+SELECT file_name, line_no, CAST(pos + 1 AS INTEGER) AS position, cell,
+  CASE WHEN regexp_full_match(cell, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+       THEN TRY_CAST(trim(cell) AS DOUBLE) END AS value,
+  CASE WHEN cell = '' THEN 'empty'
+       WHEN regexp_full_match(cell, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+       THEN 'number' ELSE 'bad' END AS kind
+FROM (SELECT file_name, line_no, unnest(cells) AS cell,
+             unnest(range(1, len(cells) + 1)) AS pos FROM att_y)"""
+
+ATTENDANCE_LINE_TOTALS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, year, CASE WHEN bad_pos IS NULL THEN total END AS row_total FROM att_c"""
+
+KEYED_ROWS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT 'incidents' AS source, file_name, line_no, year, CAST(NULL AS DOUBLE) AS row_total
+FROM inc_p WHERE reason IS NULL
+UNION ALL
+SELECT 'attendance', file_name, line_no, year, row_total FROM att_p WHERE reason IS NULL"""
+
+INCIDENT_LINES_IN_PERIOD_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, line, year FROM inc_p WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018"""
+
+INCIDENT_LINE_PROBLEMS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, line, reason FROM inc_p WHERE reason IS NOT NULL"""
+
+ATTENDANCE_LINE_PROBLEMS_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT file_name, line_no, line, reason, bad_field FROM att_p WHERE reason IS NOT NULL"""
+
+DISTINCT_REPORTS_BY_YEAR_SQL = EXPORT_LINE_PARSING_SQL + """
+SELECT year, count(*) AS line_count, count(DISTINCT f[1]) AS distinct_reports,
+       count(*) - count(DISTINCT line) AS repeated_lines
+FROM inc_p WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018 GROUP BY year"""
