@@ -159,3 +159,84 @@ def sum_visitors_by_year(spark: SparkSession, data_dir: str, current: bool = Fal
             else read_table(spark, data_dir, "attendance", ["month_start", "visitors"]))
     return (rows.groupBy(F.year("month_start").cast("int").alias("year"))
             .agg(F.coalesce(F.sum(F.col("visitors").cast("double")), F.lit(0.0)).alias("measure_total")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+CURRENT_FIGURES_SQL = """
+WITH fig AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS _rn
+    FROM attendance) WHERE _rn = 1
+)
+"""
+
+CURRENT_ATTENDANCE_SQL = CURRENT_FIGURES_SQL + """
+SELECT f.venue_id, f.month_start, f.channel, f.visitors, f.reading_id,
+       CAST(f.loaded_at AS TIMESTAMP) AS loaded_at, r.n > 1 AS restated
+FROM fig f JOIN (SELECT venue_id, month_start, channel, count(DISTINCT reading_id) AS n
+                 FROM attendance GROUP BY 1, 2, 3) r USING (venue_id, month_start, channel)"""
+
+VENUE_ATTENDANCE_BY_YEAR_SQL = CURRENT_FIGURES_SQL + """
+SELECT venue_id, CAST(year(month_start) AS INTEGER) AS year,
+       CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors,
+       CAST(count(DISTINCT month_start) FILTER (WHERE visitors IS NOT NULL) AS INTEGER)
+         AS months_reported
+FROM fig GROUP BY 1, 2"""
+
+ATTENDANCE_BY_AREA_YEAR_SQL = CURRENT_FIGURES_SQL + """
+SELECT v.area_id, a.area_name, CAST(year(f.month_start) AS INTEGER) AS year,
+       count(DISTINCT f.venue_id) AS venues, CAST(coalesce(sum(f.visitors), 0) AS BIGINT) AS visitors
+FROM fig f JOIN venues v USING (venue_id) LEFT JOIN areas a ON a.area_id = v.area_id
+GROUP BY 1, 2, 3"""
+
+ATTENDANCE_CHANNEL_MIX_SQL = CURRENT_FIGURES_SQL + """
+SELECT year, channel, visitors,
+       CASE WHEN sum(visitors) OVER (PARTITION BY year) <> 0
+            THEN visitors / sum(visitors) OVER (PARTITION BY year) END AS share
+FROM (SELECT CAST(year(month_start) AS INTEGER) AS year, channel,
+             CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors FROM fig GROUP BY 1, 2)"""
+
+VENUE_RANK_BY_YEAR_SQL = CURRENT_FIGURES_SQL + """
+, y AS (SELECT CAST(year(month_start) AS INTEGER) AS year, venue_id,
+               CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors FROM fig GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY visitors DESC) AS INTEGER) AS rank,
+             visitors / sum(visitors) OVER (PARTITION BY year) AS share FROM y)
+SELECT r.year, r.venue_id, v.venue_name, r.visitors, r.rank, r.share
+FROM r LEFT JOIN venues v USING (venue_id) WHERE r.rank <= 10"""
+
+ATTENDANCE_GAPS_SQL = CURRENT_FIGURES_SQL + """
+, m AS (SELECT v.venue_id, CAST(d AS DATE) AS month_start, v.opened_on, v.closed_on
+        FROM venues v, range(DATE '2010-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d))
+SELECT venue_id, month_start FROM m
+WHERE opened_on <= last_day(month_start) AND (closed_on IS NULL OR closed_on > month_start)
+  AND NOT EXISTS (SELECT 1 FROM fig f WHERE f.venue_id = m.venue_id
+                  AND f.month_start = m.month_start AND f.visitors IS NOT NULL)"""
+
+MONTHLY_VENUE_TOTALS_CTE = """
+, mt AS (SELECT venue_id, month_start, CAST(sum(visitors) AS BIGINT) AS visitors
+         FROM fig WHERE visitors IS NOT NULL GROUP BY 1, 2)
+"""
+
+ATTENDANCE_OUTLIERS_SQL = CURRENT_FIGURES_SQL + MONTHLY_VENUE_TOTALS_CTE + """
+, s AS (SELECT venue_id, avg(visitors) AS mean, stddev_samp(visitors) AS std FROM mt GROUP BY 1)
+SELECT mt.venue_id, mt.month_start, mt.visitors, s.mean, s.std, (mt.visitors - s.mean) / s.std AS z
+FROM mt JOIN s USING (venue_id)
+WHERE s.std > 0 AND abs(mt.visitors - s.mean) > 3 * s.std"""
+
+SEASONAL_INDEX_SQL = CURRENT_FIGURES_SQL + MONTHLY_VENUE_TOTALS_CTE + """
+, o AS (SELECT venue_id, avg(visitors) AS overall FROM mt GROUP BY 1)
+SELECT venue_id, CAST(month(month_start) AS INTEGER) AS month, avg(visitors) AS mean_visitors,
+       CASE WHEN any_value(o.overall) <> 0 THEN avg(visitors) / any_value(o.overall) END AS index
+FROM mt JOIN o USING (venue_id) GROUP BY 1, 2"""
+
+ATTENDANCE_TREND_FIT_SQL = CURRENT_FIGURES_SQL + """
+, y AS (SELECT venue_id, CAST(year(month_start) AS DOUBLE) AS year,
+               CAST(coalesce(sum(visitors), 0) AS DOUBLE) AS visitors FROM fig GROUP BY 1, 2)
+SELECT venue_id, count(*) AS n_years,
+       CASE WHEN var_samp(year) > 0 THEN regr_slope(visitors, year) END AS slope,
+       CASE WHEN var_samp(year) > 0 THEN regr_intercept(visitors, year) END AS intercept
+FROM y GROUP BY venue_id"""

@@ -88,3 +88,80 @@ def visitors_incident_regression(spark: SparkSession, data_dir: str) -> DataFram
                       ols_slope("incidents", "visitors").alias("slope"),
                       ols_intercept("incidents", "visitors").alias("intercept"),
                       r_squared("incidents", "visitors").alias("r2"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+AREA_INCIDENTS_VS_ATTENDANCE_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn
+                 FROM incidents) WHERE rn = 1
+), fig AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                              ORDER BY loaded_at DESC, reading_id DESC) AS rn
+                 FROM attendance) WHERE rn = 1
+), g AS (SELECT area_id, CAST(y AS INTEGER) AS year FROM areas, range(2010, 2025) t(y)
+), n AS (SELECT area_id, CAST(year(occurred_on) AS INTEGER) AS year, count(*) AS incidents
+         FROM cur GROUP BY 1, 2
+), v AS (SELECT v.area_id, CAST(year(f.month_start) AS INTEGER) AS year,
+                CAST(coalesce(sum(f.visitors), 0) AS BIGINT) AS visitors
+         FROM fig f JOIN venues v USING (venue_id) GROUP BY 1, 2
+), cells AS (
+  SELECT g.area_id, g.year, coalesce(n.incidents, 0) AS incidents, v.visitors
+  FROM g LEFT JOIN n USING (area_id, year) LEFT JOIN v USING (area_id, year)
+)
+"""
+
+AREA_CELLS_SQL = AREA_INCIDENTS_VS_ATTENDANCE_SQL + "SELECT * FROM cells"
+
+CORRELATION_BY_AREA_SQL = AREA_INCIDENTS_VS_ATTENDANCE_SQL + """
+SELECT area_id, count(visitors) AS n_years,
+       CASE WHEN stddev_samp(incidents) FILTER (WHERE visitors IS NOT NULL) > 0
+             AND stddev_samp(visitors) > 0
+            THEN round(corr(incidents, visitors), 6) END AS pearson_r
+FROM cells GROUP BY area_id"""
+
+VISITORS_INCIDENT_REGRESSION_SQL = AREA_INCIDENTS_VS_ATTENDANCE_SQL + """
+SELECT count(*) AS n,
+       CASE WHEN var_samp(incidents) > 0 THEN regr_slope(visitors, incidents) END AS slope,
+       CASE WHEN var_samp(incidents) > 0 THEN regr_intercept(visitors, incidents) END AS intercept,
+       CASE WHEN var_samp(incidents) > 0 THEN
+         CASE WHEN var_samp(visitors) > 0 THEN regr_r2(visitors, incidents) ELSE 0.0 END END AS r2
+FROM cells WHERE visitors IS NOT NULL"""
+
+MONTHLY_CORRELATION_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn
+                 FROM incidents) WHERE rn = 1
+), fig AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                              ORDER BY loaded_at DESC, reading_id DESC) AS rn
+                 FROM attendance) WHERE rn = 1
+), i AS (SELECT CAST(date_trunc('month', occurred_on) AS DATE) AS m, count(*) AS incidents
+         FROM cur GROUP BY 1
+), v AS (SELECT month_start AS m, coalesce(sum(visitors), 0) AS visitors FROM fig GROUP BY 1
+), p AS (SELECT * FROM i JOIN v USING (m) WHERE m BETWEEN DATE '2010-01-01' AND DATE '2024-12-01')
+SELECT count(*) AS n_months,
+       CASE WHEN stddev_samp(incidents) > 0 AND stddev_samp(visitors) > 0
+            THEN round(corr(incidents, visitors), 6) END AS pearson_r
+FROM p"""
+
+LAGGED_CORRELATION_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn
+                 FROM incidents) WHERE rn = 1
+), fig AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                              ORDER BY loaded_at DESC, reading_id DESC) AS rn
+                 FROM attendance) WHERE rn = 1
+), i AS (SELECT year(occurred_on) AS y, count(*) AS incidents FROM cur GROUP BY 1
+), v AS (SELECT year(month_start) AS y, coalesce(sum(visitors), 0) AS visitors FROM fig GROUP BY 1
+), l AS (SELECT CAST(lag AS INTEGER) AS lag FROM range(-2, 3) t(lag)
+), p AS (SELECT l.lag, i.incidents, v.visitors FROM l
+         LEFT JOIN (i JOIN v ON TRUE) ON v.y = i.y + l.lag)
+SELECT lag, count(visitors) AS n_years,
+       CASE WHEN stddev_samp(incidents) > 0 AND stddev_samp(visitors) > 0
+            THEN round(corr(incidents, visitors), 6) END AS pearson_r
+FROM p GROUP BY lag"""

@@ -280,3 +280,158 @@ def museum_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("area_id", "year", "museum_incidents", "museum_visitors",
                          (F.col("museum_incidents") * F.lit(100000.0) / F.col("museum_visitors"))
                          .alias("per_100k"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+CURRENT_REPORTS_SQL = """
+WITH cur AS (
+  SELECT *, CAST(year(occurred_on) AS INTEGER) AS year FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS _rn
+    FROM incidents) WHERE _rn = 1
+)
+"""
+
+CURRENT_INCIDENTS_SQL = """
+WITH v AS (SELECT DISTINCT ON (report_id, updated_at) * FROM incidents),
+r AS (SELECT *, count(*) OVER (PARTITION BY report_id) AS version_count,
+             row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS _rn FROM v)
+SELECT report_id, reported_on, occurred_on, area_id, offense_code, status, location,
+       CAST(updated_at AS TIMESTAMP) AS updated_at, CAST(version_count AS INTEGER) AS version_count
+FROM r WHERE _rn = 1"""
+
+INCIDENTS_BY_AREA_YEAR_SQL = CURRENT_REPORTS_SQL + """
+SELECT c.area_id, a.area_name, c.year, count(*) AS incidents
+FROM cur c LEFT JOIN areas a USING (area_id) GROUP BY c.area_id, a.area_name, c.year"""
+
+INCIDENT_RATE_PER_100K_SQL = CURRENT_REPORTS_SQL + """
+SELECT c.area_id, c.year, count(*) AS incidents, a.population,
+       count(*) * 100000.0 / a.population AS rate
+FROM cur c JOIN areas a USING (area_id) GROUP BY c.area_id, c.year, a.population"""
+
+OFFENSE_CATEGORY_BY_YEAR_SQL = CURRENT_REPORTS_SQL + """
+SELECT category, year, n AS incidents, n / sum(n) OVER (PARTITION BY year) AS share FROM (
+  SELECT coalesce(o.category, 'UNKNOWN') AS category, c.year, count(*) AS n
+  FROM cur c LEFT JOIN offense_codes o USING (offense_code) GROUP BY 1, 2)"""
+
+TOP_OFFENSES_PER_AREA_SQL = CURRENT_REPORTS_SQL + """
+SELECT area_id, offense_code, o.description, n AS incidents, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT area_id, offense_code, count(*) AS n,
+         rank() OVER (PARTITION BY area_id ORDER BY count(*) DESC) AS rk
+  FROM cur WHERE offense_code IS NOT NULL GROUP BY area_id, offense_code) t
+LEFT JOIN offense_codes o USING (offense_code) WHERE rk <= 5"""
+
+MONTHLY_INCIDENT_COUNTS_SQL = CURRENT_REPORTS_SQL + """
+SELECT CAST(date_trunc('month', occurred_on) AS DATE) AS month_start, count(*) AS incidents,
+       count(*) FILTER (WHERE status IN ('AR', 'JA')) AS arrests
+FROM cur GROUP BY 1"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = CURRENT_REPORTS_SQL + """
+, y AS (SELECT year, count(*) AS incidents FROM cur GROUP BY year)
+SELECT y.year, y.incidents, p.incidents AS previous, y.incidents - p.incidents AS change,
+       100.0 * (y.incidents - p.incidents) / p.incidents AS pct_change
+FROM y LEFT JOIN y p ON p.year = y.year - 1"""
+
+ROLLING_THREE_YEAR_MEAN_SQL = CURRENT_REPORTS_SQL + """
+, g AS (SELECT area_id, CAST(y AS INTEGER) AS year FROM areas, range(2010, 2025) t(y)),
+n AS (SELECT area_id, year, count(*) AS incidents FROM cur GROUP BY 1, 2),
+cell AS (SELECT g.area_id, g.year, coalesce(n.incidents, 0) AS incidents
+         FROM g LEFT JOIN n USING (area_id, year))
+SELECT area_id, year, incidents,
+       CASE WHEN year >= 2012 THEN avg(incidents) OVER (PARTITION BY area_id ORDER BY year
+            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS mean_3y
+FROM cell"""
+
+REPORTING_DELAY_BY_YEAR_SQL = CURRENT_REPORTS_SQL + """
+SELECT year, count(*) AS reports, avg(reported_on - occurred_on) AS mean_delay_days,
+       CAST(max(reported_on - occurred_on) AS INTEGER) AS max_delay_days,
+       avg(CASE WHEN reported_on - occurred_on > 30 THEN 1.0 ELSE 0.0 END) AS share_over_30
+FROM cur GROUP BY year"""
+
+WEEKDAY_HOUR_PROFILE_SQL = CURRENT_REPORTS_SQL + """
+SELECT CAST(isodow(occurred_on) AS INTEGER) AS weekday,
+       CASE WHEN regexp_full_match(occurred_time, '([01][0-9]|2[0-3])[0-5][0-9]')
+            THEN CAST(substr(occurred_time, 1, 2) AS INTEGER) END AS hour,
+       count(*) AS incidents
+FROM cur GROUP BY 1, 2"""
+
+CLEARANCE_RATE_BY_AREA_SQL = CURRENT_REPORTS_SQL + """
+SELECT area_id, year, count(*) AS reports,
+       count(*) FILTER (WHERE status IN ('AR', 'CO', 'JA')) AS cleared,
+       count(*) FILTER (WHERE status IN ('AR', 'CO', 'JA')) / count(*) AS rate
+FROM cur GROUP BY area_id, year"""
+
+INCIDENT_ROLLUP_SQL = CURRENT_REPORTS_SQL + """
+SELECT 'year_area' AS level, year, area_id, count(*) AS incidents FROM cur GROUP BY year, area_id
+UNION ALL SELECT 'year', year, NULL, count(*) FROM cur GROUP BY year
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM cur"""
+
+INCIDENT_CUBE_SQL = CURRENT_REPORTS_SQL + """
+, x AS (SELECT c.year, coalesce(a.bureau, 'UNKNOWN') AS bureau,
+               coalesce(o.category, 'UNKNOWN') AS category
+        FROM cur c LEFT JOIN areas a USING (area_id) LEFT JOIN offense_codes o USING (offense_code))
+SELECT CAST(grouping(year, bureau, category) AS INTEGER) AS grouping_id, year, bureau, category,
+       count(*) AS incidents
+FROM x GROUP BY CUBE (year, bureau, category)"""
+
+LOCATION_HOTSPOTS_SQL = CURRENT_REPORTS_SQL + r"""
+, n AS (SELECT year, upper(trim(regexp_replace(location, '[\s\x{00A0}]+', ' ', 'g'))) AS location
+        FROM cur),
+c AS (SELECT year, location, count(*) AS incidents FROM n WHERE location <> '' GROUP BY 1, 2)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY incidents DESC) AS INTEGER)
+               AS rank FROM c) WHERE rank <= 20"""
+
+GEO_GRID_COUNTS_SQL = CURRENT_REPORTS_SQL + """
+SELECT CAST(floor(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS lat_cell,
+       CAST(floor(CAST(CAST(lon AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS lon_cell,
+       count(*) AS incidents, count(*) FILTER (WHERE status IN ('AR', 'JA')) AS arrests
+FROM cur WHERE lat <> 0 AND lon <> 0 GROUP BY 1, 2"""
+
+MODUS_CODE_FREQUENCY_SQL = CURRENT_REPORTS_SQL + """
+SELECT code, count(DISTINCT report_id) AS reports, count(*) AS occurrences
+FROM (SELECT report_id, unnest(modus_codes) AS code FROM cur) GROUP BY code"""
+
+VICTIM_AGE_BANDS_SQL = CURRENT_REPORTS_SQL + """
+SELECT CASE WHEN victim_age IS NULL OR victim_age <= 0 OR victim_age > 110 THEN 'unknown'
+            WHEN victim_age >= 65 THEN '65+' WHEN victim_age >= 55 THEN '55-64'
+            WHEN victim_age >= 45 THEN '45-54' WHEN victim_age >= 35 THEN '35-44'
+            WHEN victim_age >= 25 THEN '25-34' WHEN victim_age >= 18 THEN '18-24'
+            ELSE '1-17' END AS band,
+       victim_sex, count(*) AS incidents
+FROM cur GROUP BY 1, 2"""
+
+DUPLICATE_REPORT_AUDIT_SQL = """
+SELECT report_id, count(*) AS rows, count(DISTINCT updated_at) AS versions,
+       count(*) - count(DISTINCT updated_at) AS resends,
+       CAST(min(updated_at) AS TIMESTAMP) AS first_updated_at,
+       CAST(max(updated_at) AS TIMESTAMP) AS last_updated_at,
+       count(DISTINCT status) AS statuses, count(DISTINCT status) > 1 AS status_changed
+FROM incidents GROUP BY report_id HAVING count(*) > 1"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT report_id, updated_at, status FROM incidents),
+p AS (SELECT report_id, lag(status) OVER (PARTITION BY report_id ORDER BY updated_at) AS from_status,
+             status AS to_status,
+             row_number() OVER (PARTITION BY report_id ORDER BY updated_at) AS i FROM v)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT report_id) AS reports
+FROM p WHERE i > 1 GROUP BY 1, 2"""
+
+CURRENT_FIGURES_CTE = """
+fig AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS _rn
+    FROM attendance) WHERE _rn = 1
+)
+"""
+
+MUSEUM_INCIDENT_RATE_SQL = CURRENT_REPORTS_SQL + ", " + CURRENT_FIGURES_CTE + """
+, v AS (SELECT v.area_id, CAST(year(f.month_start) AS INTEGER) AS year,
+               CAST(coalesce(sum(f.visitors), 0) AS BIGINT) AS museum_visitors
+        FROM fig f JOIN venues v USING (venue_id) WHERE v.kind = 'museum' GROUP BY 1, 2),
+m AS (SELECT area_id, year, count(*) AS n FROM cur WHERE premise = 'MUSEUM' GROUP BY 1, 2)
+SELECT v.area_id, v.year, coalesce(m.n, 0) AS museum_incidents, museum_visitors,
+       coalesce(m.n, 0) * 100000.0 / museum_visitors AS per_100k
+FROM v LEFT JOIN m USING (area_id, year) WHERE museum_visitors > 0"""

@@ -122,3 +122,71 @@ def yearly_report_typed(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR
               .agg(F.coalesce(F.sum(F.col("visitors").cast("double")), F.lit(0.0)).alias("measure_total")))
     return counts.join(totals, "year", "left").select(
         F.col("year").cast("int").alias("year"), "event_count", "measure_total")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+TYPED_SERIES_SQL = """
+WITH counts AS (
+  SELECT CAST(year(occurred_on) AS INTEGER) AS year, CAST(count(*) AS DOUBLE) AS event_count
+  FROM incidents WHERE year(occurred_on) BETWEEN 2014 AND 2018 GROUP BY 1
+), totals AS (
+  SELECT CAST(year(month_start) AS INTEGER) AS year,
+         coalesce(sum(CAST(visitors AS DOUBLE)), 0.0) AS measure_total
+  FROM attendance GROUP BY 1
+)
+"""
+
+INCIDENT_ROWS_BY_YEAR_SQL = TYPED_SERIES_SQL + "SELECT * FROM counts"
+VISITOR_ROWS_BY_YEAR_SQL = TYPED_SERIES_SQL + "SELECT * FROM totals"
+SORTED_VISITOR_TOTALS_SQL = TYPED_SERIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS position, year, measure_total
+FROM totals"""
+SCALED_VISITOR_TOTALS_SQL = TYPED_SERIES_SQL + """
+SELECT year, measure_total, measure_total / 1000 AS thousands FROM totals"""
+ALIGNED_SERIES_SQL = TYPED_SERIES_SQL + """
+SELECT year, event_count, measure_total FROM counts LEFT JOIN totals USING (year)"""
+POSITIONALLY_ALIGNED_SERIES_SQL = TYPED_SERIES_SQL + """
+SELECT c.year, event_count, measure_total
+FROM (SELECT *, row_number() OVER (ORDER BY year) AS p FROM counts) c
+LEFT JOIN (SELECT *, row_number() OVER (ORDER BY year) AS p FROM totals) t USING (p)"""
+STACKED_CHART_SERIES_SQL = TYPED_SERIES_SQL + """
+SELECT 'events' AS series, CAST(year AS VARCHAR) AS year, CAST(year AS DOUBLE) AS year_number,
+       event_count AS value, event_count / 1000 AS thousands FROM counts
+UNION ALL
+SELECT 'measures', CAST(year AS VARCHAR), CAST(year AS DOUBLE), measure_total,
+       measure_total / 1000 FROM totals"""
+CHART_SERIES_IN_PERIOD_SQL = STACKED_CHART_SERIES_SQL.replace(
+    "FROM totals", "FROM totals WHERE year BETWEEN 2014 AND 2018")
+ALIGNED_SERIES_CORRELATION_SQL = TYPED_SERIES_SQL + """
+SELECT count(measure_total) AS n_years,
+       CASE WHEN stddev_samp(event_count) FILTER (WHERE measure_total IS NOT NULL) > 0
+             AND stddev_samp(measure_total) > 0
+            THEN round(corr(event_count, measure_total), 6) END AS pearson_r
+FROM counts LEFT JOIN totals USING (year)"""
+
+AREA_MISSING_YEARS_SQL = """
+SELECT DISTINCT area_id, CAST(year(occurred_on) AS INTEGER) AS year FROM incidents
+WHERE year(occurred_on) BETWEEN 2014 AND 2018
+EXCEPT
+SELECT DISTINCT v.area_id, CAST(year(a.month_start) AS INTEGER)
+FROM attendance a JOIN venues v USING (venue_id)"""
+
+YEARLY_REPORT_TYPED_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn
+                 FROM incidents) WHERE rn = 1
+), fig AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue_id, month_start, channel
+                                              ORDER BY loaded_at DESC, reading_id DESC) AS rn
+                 FROM attendance) WHERE rn = 1
+), c AS (
+  SELECT CAST(year(occurred_on) AS INTEGER) AS year, count(DISTINCT report_id) AS event_count
+  FROM cur WHERE year(occurred_on) BETWEEN 2014 AND 2018 GROUP BY 1
+), t AS (
+  SELECT CAST(year(month_start) AS INTEGER) AS year,
+         coalesce(sum(CAST(visitors AS DOUBLE)), 0.0) AS measure_total FROM fig GROUP BY 1
+)
+SELECT year, event_count, measure_total FROM c LEFT JOIN t USING (year)"""

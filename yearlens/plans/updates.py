@@ -104,3 +104,54 @@ def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("lag") > 86400, 1)).alias("late_day"),
                  F.max("lag").cast("bigint").alias("max_lag_seconds"),
                  F.count(F.when(F.col("lag") < 0, 1)).alias("negative")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+MERGED_INCIDENTS_SQL = """
+WITH base AS (
+  SELECT * FROM (SELECT report_id, reported_on, occurred_on, area_id, offense_code, status,
+                        updated_at,
+                        row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn
+                 FROM incidents) WHERE rn = 1
+), ch AS (
+  SELECT DISTINCT u.* FROM incident_updates u LEFT JOIN base b USING (report_id)
+  WHERE b.updated_at IS NULL OR u.changed_at > b.updated_at
+), s AS (
+  SELECT report_id,
+    max(changed_at) AS last_at,
+    max((changed_at, change_id)) FILTER (WHERE op = 'delete') AS last_delete,
+    max((changed_at, change_id)) FILTER (WHERE op = 'upsert') AS last_upsert,
+    arg_max(status, (changed_at, change_id)) FILTER (WHERE op = 'upsert' AND status IS NOT NULL)
+      AS last_status,
+    arg_max(offense_code, (changed_at, change_id))
+      FILTER (WHERE op = 'upsert' AND offense_code IS NOT NULL) AS last_code
+  FROM ch GROUP BY report_id
+), j AS (
+  SELECT coalesce(b.report_id, s.report_id) AS report_id, b.report_id IS NOT NULL AS has_base,
+         b.reported_on, b.occurred_on, b.area_id, b.offense_code, b.status, b.updated_at,
+         s.last_at, s.last_delete, s.last_upsert, s.last_status, s.last_code
+  FROM base b FULL OUTER JOIN s USING (report_id)
+), k AS (
+  SELECT *, has_base AND last_delete IS NULL AS base_remains FROM j
+)
+SELECT report_id,
+       CASE WHEN base_remains THEN reported_on END AS reported_on,
+       CASE WHEN base_remains THEN occurred_on END AS occurred_on,
+       CASE WHEN base_remains THEN area_id END AS area_id,
+       coalesce(last_code, CASE WHEN base_remains THEN offense_code END) AS offense_code,
+       coalesce(last_status, CASE WHEN base_remains THEN status END) AS status,
+       CAST(coalesce(last_at, updated_at) AS TIMESTAMP) AS updated_at
+FROM k
+WHERE base_remains OR (last_upsert IS NOT NULL AND (last_delete IS NULL OR last_upsert > last_delete))"""
+
+UPDATE_ARRIVAL_LAG_SQL = """
+WITH c AS (SELECT change_id, min(arrived_at) AS arrived_at, any_value(changed_at) AS changed_at,
+                  any_value(source) AS source FROM incident_updates GROUP BY change_id),
+l AS (SELECT source, epoch(arrived_at) - epoch(changed_at) AS lag FROM c)
+SELECT source, count(*) AS changes, count(*) FILTER (WHERE lag > 3600) AS late_hour,
+       count(*) FILTER (WHERE lag > 86400) AS late_day, CAST(max(lag) AS BIGINT) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag < 0) AS negative
+FROM l GROUP BY source"""
