@@ -428,3 +428,7 @@ DISTINCT_REPORTS_BY_YEAR_SQL = EXPORT_LINE_PARSING_SQL + """
 SELECT year, count(*) AS line_count, count(DISTINCT f[1]) AS distinct_reports,
        count(*) - count(DISTINCT line) AS repeated_lines
 FROM inc_p WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018 GROUP BY year"""
+
+# The incremental report converges to the yearly report, with a null total for a year
+# whose visitor figures are missing instead of an error.
+INCREMENTAL_YEARLY_REPORT_SQL = YEARLY_REPORT_SQL
