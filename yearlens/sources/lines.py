@@ -24,6 +24,7 @@ ATTENDANCE_LINES = "attendance_lines"
 SOURCE_LABELS = {INCIDENT_LINES: "incidents", ATTENDANCE_LINES: "attendance"}
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
+LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -39,10 +39,11 @@ def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a table's Parquet files, with the schema taken from the files present."""
+                      max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
+    """Stream a table's Parquet files; the schema is taken from the files present if not given."""
     path = stream_path(spark, data_dir, name)
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    if schema is None:
+        schema = spark.read.parquet(table_path(data_dir, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -78,7 +79,8 @@ class BatchLog:
         if not fs.exists(jroot):
             return []
         chosen = []
-        for epoch in sorted(s.getPath() for s in fs.listStatus(jroot) if s.isDirectory()):
+        epochs = [s.getPath() for s in fs.listStatus(jroot) if s.isDirectory()]
+        for epoch in sorted(epochs, key=lambda p: p.getName()):
             if not epoch.getName().startswith("epoch="):
                 continue
             attempts = sorted(a.getPath().toString() for a in fs.listStatus(epoch)

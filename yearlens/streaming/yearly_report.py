@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from yearlens.operators import series as S
 from yearlens.operators.headers import drop_header_lines
 from yearlens.operators.lines import parse_attendance_lines, parse_incident_lines
-from yearlens.sources.lines import ATTENDANCE_LINES, INCIDENT_LINES, LINE_COLUMNS
+from yearlens.sources.lines import ATTENDANCE_LINES, INCIDENT_LINES, LINE_COLUMNS, LINE_SCHEMA
 from yearlens.sources.reports import DEFAULT_REPORT_HEADERS, write_report_csv
 from yearlens.sources.streams import BatchLog, job_state_dir, read_table_stream, run_available
 
@@ -78,6 +78,6 @@ def incremental_yearly_report(spark: SparkSession, data_dir: str, state_dir: str
     report = _Report(spark, root, lo, hi, headers)
     for name, handler in ((INCIDENT_LINES, report.incident_batch),
                           (ATTENDANCE_LINES, report.attendance_batch)):
-        lines = read_table_stream(spark, data_dir, name, max_files_per_trigger)
+        lines = read_table_stream(spark, data_dir, name, max_files_per_trigger, LINE_SCHEMA)
         run_available(lines.writeStream.foreachBatch(handler), f"{root}/checkpoint_{name}")
     return report.current()
