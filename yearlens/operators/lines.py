@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearlens.functions import fields as ff
+from yearlens.sources.lines import evaluate_once
 
 INCIDENT_SOURCE = "incidents"
 ATTENDANCE_SOURCE = "attendance"
@@ -32,9 +33,9 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(date.isNull(), F.lit("no_date"))
               .when(year.isNull(), F.lit("no_year"))
               .when(year_int.isNull(), F.lit("bad_year")))
-    return (lines.withColumn("year", year)
-            .withColumn("year_int", ff.strict_year_int("year"))
-            .withColumn("reason", reason))
+    return evaluate_once(lines.withColumn("year", year)
+                         .withColumn("year_int", ff.strict_year_int("year"))
+                         .withColumn("reason", reason))
 
 
 def parse_attendance_lines(lines: DataFrame) -> DataFrame:
@@ -54,10 +55,10 @@ def parse_attendance_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("_bad_cell").isNotNull(), F.lit("bad_cell")))
     bad_field = (F.when(F.col("year_int").isNull(), F.lit(1))
                  .otherwise(F.col("_bad_cell"))).cast("int")
-    return (df.withColumn("reason", reason)
-            .withColumn("bad_field", bad_field)
-            .withColumn("row_total", F.when(F.col("reason").isNull(), ff.row_total(parts)))
-            .drop("_bad_cell"))
+    return evaluate_once(df.withColumn("reason", reason)
+                         .withColumn("bad_field", bad_field)
+                         .withColumn("row_total", F.when(F.col("reason").isNull(), ff.row_total(parts)))
+                         .drop("_bad_cell"))
 
 
 def good_incident_years(parsed: DataFrame) -> DataFrame:

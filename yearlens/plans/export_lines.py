@@ -23,8 +23,9 @@ from yearlens.operators.lines import (ATTENDANCE_SOURCE, INCIDENT_SOURCE,
                                       parse_attendance_lines, parse_incident_lines)
 from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
-from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, csv_fields,
-                                    read_line_table, scan_text_lines, unquote_field)
+from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, read_line_table,
+                                    scan_text_lines, unquote_field, with_parsed_fields)
+from yearlens.session import PARSING_CONF, session_conf
 from yearlens.sources.reports import (DEFAULT_REPORT_HEADERS, read_report, read_report_lines,
                                       write_report_csv)
 
@@ -128,7 +129,7 @@ INCIDENT_EXPORT_COLUMNS = (
 
 def parse_quoted_incident_lines(lines: DataFrame) -> DataFrame:
     """Quote-aware parse of incident lines: adds ``_fields`` (quoted fields) and ``_n``."""
-    parsed = lines.withColumn("_fields", csv_fields("line"))
+    parsed = with_parsed_fields(lines, "_fields")
     return parsed.withColumn("_n", F.coalesce(F.size("_fields"), F.lit(-1)))
 
 
@@ -146,7 +147,8 @@ def quoted_incident_records(spark: SparkSession, data_dir: str,
            .select("file_name", "line_no", "line",
                    F.when(F.col("_n") < 0, F.lit("broken_quotes"))
                    .otherwise(F.concat(F.lit("fields_"), F.col("_n").cast("string"))).alias("reason")))
-    write_quarantine(spark, bad, "scan_quoted_csv", quarantine_dir)
+    with session_conf(spark, PARSING_CONF):
+        write_quarantine(spark, bad, "scan_quoted_csv", quarantine_dir)
     good = parsed.where(F.col("_n") == n)
     return good.select("file_name", "line_no",
                        *[unquote_field(F.get("_fields", i)).alias(name)

@@ -23,9 +23,10 @@ from yearlens.operators.versions import latest_per_key
 from yearlens.plans.attendance import current_attendance_figures
 from yearlens.plans.export_lines import INCIDENT_EXPORT_COLUMNS
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
-from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, csv_fields,
-                                    read_line_table, unquote_field)
+from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, read_line_table,
+                                    evaluate_once, unquote_field, with_parsed_fields)
 from yearlens.sources.tables import read_table
+from yearlens.session import PARSING_CONF, session_conf
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A slash date M/D/YYYY (zero padding optional), optionally followed by a space and a time.
@@ -33,7 +34,6 @@ SLASH_DATE_PATTERN = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( .*)?$"
 # Digits grouped by commas, as a quoted cell may hold them ("1,095").
 GROUPED_DIGITS_PATTERN = r"^\s*[0-9]{1,3}(,[0-9]{3})+\s*$"
 
-TEXT_FIELDS = ("time_occurred", "area_name", "offense_desc", "status", "premise", "location")
 
 
 def _calendar_date(text) -> F.Column:
@@ -53,19 +53,24 @@ def _number(text) -> F.Column:
 
 def typed_incident_lines(lines: DataFrame) -> DataFrame:
     """Parse header-free incident lines; adds the typed columns and ``reason`` (null if good)."""
-    parsed = lines.withColumn("_f", csv_fields("line"))
-    field = {name: unquote_field(F.get("_f", i)) for i, name in enumerate(INCIDENT_EXPORT_COLUMNS)}
-    typed = parsed.select(
+    parsed = with_parsed_fields(lines)
+    unquoted = evaluate_once(parsed.select(
         "file_name", "line_no", "line", F.size("_f").alias("_n"),
+        *[unquote_field(F.get("_f", i)).alias(name) for i, name in enumerate(INCIDENT_EXPORT_COLUMNS)]))
+    field = {name: F.col(name) for name in INCIDENT_EXPORT_COLUMNS}
+    typed = unquoted.select(
+        "file_name", "line_no", "line", "_n",
         _integer(field["report_no"]).alias("report_no"),
         _calendar_date(field["date_reported"]).alias("date_reported"),
         _calendar_date(field["date_occurred"]).alias("date_occurred"),
-        *[F.trim(field[c]).alias(c) for c in TEXT_FIELDS if c in ("time_occurred", "area_name")],
+        F.trim(field["time_occurred"]).alias("time_occurred"),
+        F.trim(field["area_name"]).alias("area_name"),
         _integer(field["area_id"]).alias("area_id"),
         _integer(field["offense_code"]).alias("offense_code"),
         *[F.trim(field[c]).alias(c) for c in ("offense_desc", "status", "premise", "location")],
         _number(field["lat"]).alias("lat"),
         _number(field["lon"]).alias("lon"))
+    typed = evaluate_once(typed)
     n = len(INCIDENT_EXPORT_COLUMNS)
     reason = (F.when(F.col("_n").isNull(), F.lit("broken_quotes"))
               .when(F.col("_n") != n, F.lit("field_count"))
@@ -75,27 +80,29 @@ def typed_incident_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit("bad_coordinates"))
               .when(F.col("date_reported").isNull(), F.lit("bad_date_reported"))
               .when(F.col("date_occurred").isNull(), F.lit("bad_date_occurred")))
-    return typed.withColumn("reason", reason)
+    return evaluate_once(typed.withColumn("reason", reason))
 
 
 def ingest_incident_lines(spark: SparkSession, data_dir: str, output: str | None = None,
                           quarantine_dir: str | None = None) -> DataFrame:
     """Typed incident table from the export lines, one row per distinct good line.
 
-    Written partitioned by occurrence year into a new version folder; bad lines are
+    Identical lines are collapsed on the raw text first (a one-column aggregate that
+    combines copies inside each task), so each distinct line is parsed once. The table is
+    written partitioned by occurrence year into a new version folder; bad lines are
     quarantined with file name, line number and reason.
     """
-    lines = drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES))
-    typed = typed_incident_lines(lines.where(F.col("line") != ""))
-    write_quarantine(spark, typed.where(F.col("reason").isNotNull())
-                     .select("file_name", "line_no", "line", "reason"),
-                     "ingest_incident_lines", quarantine_dir)
-    good = (typed.where(F.col("reason").isNull())
-            .dropDuplicates(["line"])
-            .select(*INCIDENT_EXPORT_COLUMNS,
-                    F.year("date_occurred").alias("occurrence_year")))
-    path = write_table_version(good, output_base(spark, "tables", "incidents_ingested", output),
-                               partition_by=["occurrence_year"])
+    lines = drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES)).where(F.col("line") != "")
+    bad = typed_incident_lines(lines).where(F.col("reason").isNotNull())
+    distinct_lines = lines.select("line").distinct().select(
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
+    good = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())
+            .select(*INCIDENT_EXPORT_COLUMNS, F.year("date_occurred").alias("occurrence_year")))
+    with session_conf(spark, PARSING_CONF):
+        write_quarantine(spark, bad.select("file_name", "line_no", "line", "reason"),
+                         "ingest_incident_lines", quarantine_dir)
+        path = write_table_version(good, output_base(spark, "tables", "incidents_ingested", output),
+                                   partition_by=["occurrence_year"])
     return spark.read.parquet(path).select(*INCIDENT_EXPORT_COLUMNS)
 
 
@@ -104,20 +111,19 @@ def _gate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_line_table(spark, data_dir, ATTENDANCE_LINES)
     headers = file_headers(raw)
     lines = attach_file_header(drop_header_lines(raw, headers).where(F.col("line") != ""), headers)
-    parsed = lines.select(
-        "file_name", "line_no", "line",
-        F.split("header", ",", -1).alias("_names"),
-        csv_fields("line").alias("_f"))
+    parsed = with_parsed_fields(lines).select(
+        "file_name", "line_no", "line", F.split("header", ",", -1).alias("_names"), "_f")
     parsed = parsed.withColumn(
         "day", F.try_to_date(F.substring(unquote_field(F.get("_f", 0)), 1, 10), "yyyy-MM-dd"))
     cells = parsed.select(
         "file_name", "line_no", "line", "day", "_names", "_f",
         F.posexplode_outer(F.slice("_f", 2, 1 << 20)).alias("_pos", "_cell"))
-    cell = unquote_field(F.col("_cell"))
+    cells = evaluate_once(cells.withColumn("_cell_text", unquote_field(F.col("_cell"))))
+    cell = F.col("_cell_text")
     value = (F.when(cell.rlike(DECIMAL_PATTERN), F.trim(cell).try_cast("double"))
              .when(cell.rlike(GROUPED_DIGITS_PATTERN),
                    F.regexp_replace(cell, r"[,\s]", "").try_cast("double")))
-    return cells.select(
+    return evaluate_once(cells.select(
         "file_name", "line_no", "line", "day",
         (F.col("_pos") + 2).cast("int").alias("position"),
         F.get("_names", F.col("_pos") + 1).alias("venue_code"),
@@ -126,7 +132,7 @@ def _gate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("day").isNull(), F.lit("bad_day"))
         .when(F.col("_cell").isNull() | (F.col("_cell") == ""), F.lit(None))
         .when(F.get("_names", F.col("_pos") + 1).isNull(), F.lit("no_venue"))
-        .when(value.isNull(), F.lit("bad_cell")).alias("reason"))
+        .when(value.isNull(), F.lit("bad_cell")).alias("reason")))
 
 
 def ingest_attendance_lines(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -138,13 +144,14 @@ def ingest_attendance_lines(spark: SparkSession, data_dir: str, output: str | No
     version.
     """
     cells = _gate_cells(spark, data_dir)
-    write_quarantine(spark, cells.where(F.col("reason").isNotNull())
-                     .select("file_name", "line_no", "line", "position", "cell", "reason"),
-                     "ingest_attendance_lines", quarantine_dir)
     good = cells.where(F.col("reason").isNull() & F.col("visitors").isNotNull())
     latest = latest_per_key(good, ["venue_code", "day"], ["line_no", "file_name"])
     daily = latest.select("venue_code", "day", "visitors", "file_name", "line_no")
-    path = write_table_version(daily, output_base(spark, "tables", "gate_counts_daily", output))
+    with session_conf(spark, PARSING_CONF):
+        write_quarantine(spark, cells.where(F.col("reason").isNotNull())
+                         .select("file_name", "line_no", "line", "position", "cell", "reason"),
+                         "ingest_attendance_lines", quarantine_dir)
+        path = write_table_version(daily, output_base(spark, "tables", "gate_counts_daily", output))
     return spark.read.parquet(path)
 
 

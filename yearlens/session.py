@@ -8,6 +8,7 @@ fresh private folder created for it.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import os
 import tempfile
@@ -27,9 +28,32 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM does not JIT-compile methods above 8000 bytes of bytecode; Spark's default
+    # limit (65535) lets whole-stage code beyond that run interpreted and very slowly.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore the previous values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield spark
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+# Settings for jobs that parse text with many nested expressions per row.
+PARSING_CONF = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
 def build_session(master: str | None = None, app_name: str = "yearlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -77,6 +77,23 @@ def csv_fields(line) -> "F.Column":
                   F.regexp_extract_all(line, F.lit(rf"(?:^|,)({CSV_FIELD})"), 1))
 
 
+def with_parsed_fields(lines: DataFrame, column: str = "_f") -> DataFrame:
+    """Add the quote-aware fields of ``line`` as ``column``, computed once per line."""
+    return evaluate_once(lines.select("*", csv_fields("line").alias(column)))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Keep later filters above the projection that computes ``df``'s columns.
+
+    Catalyst pushes a filter below a projection by substituting the projected expressions
+    into the condition. For parsed lines that copies whole parsers (regular expressions,
+    date parsing) into the filter, once per column it mentions, and the generated code
+    grows until compiling it costs seconds. A column that is not deterministic (the
+    partition id) makes the projection a barrier, so each expression runs once per row.
+    """
+    return df.select("*", F.spark_partition_id().alias("_evaluated_in"))
+
+
 def unquote_field(field) -> "F.Column":
     """Text of a field as a CSV reader returns it: outer quotes removed, ``""`` -> ``"``."""
     inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
