@@ -75,8 +75,8 @@ def align_by_position(counts: DataFrame, totals: DataFrame, key: str = "year",
                       count_col: str = "event_count", total_col: str = "measure_total") -> DataFrame:
     """The i-th event year (ascending) beside the i-th measure year's total.
 
-    This is the pairing of the original job. It equals :func:`align_by_year` only when the
-    event years are a prefix of the sorted measure years.
+    Equals :func:`align_by_year` only when the event years are a prefix of the sorted
+    measure years; otherwise totals sit beside the wrong years.
     """
     order = Window.orderBy(F.col(key).asc())
     c = counts.withColumn("_pos", F.row_number().over(order))

@@ -152,8 +152,8 @@ def attendance_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sum_visitors_by_year(spark: SparkSession, data_dir: str, current: bool = False) -> DataFrame:
     """Visitors per calendar year (``year, measure_total`` as double).
 
-    ``current=False`` sums every row, restatements and reloads included, as the original
-    job totalled its measure table; ``current=True`` uses the current figures only.
+    ``current=False`` sums every row, restatements and reloads included, the way the
+    line report totals its measure lines; ``current=True`` uses the current figures only.
     """
     rows = (current_attendance_figures(spark, data_dir) if current
             else read_table(spark, data_dir, "attendance", ["month_start", "visitors"]))

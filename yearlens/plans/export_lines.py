@@ -1,4 +1,4 @@
-"""Jobs over the raw export lines: the original yearly comparison and its building blocks.
+"""Jobs over the raw export lines: the yearly comparison and its building blocks.
 
 The yearly report counts incident export lines per occurrence year within a study period,
 totals the gate-count lines per year, checks that every event year has visitor figures,
@@ -218,7 +218,7 @@ def yearly_report(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR, hi:
     Header lines are dropped, bad lines are quarantined and left out, and every event year
     must have visitor figures (else :class:`~yearlens.operators.series.MissingYearsError`
     is raised before anything is written). ``by='position'`` pairs the i-th event year with
-    the i-th measure year instead, as the original job did. Returns the report's rows as
+    the i-th measure year instead (positional pairing). Returns the report's rows as
     read back from the written file.
     """
     inc, att = _yearly_inputs(spark, data_dir)
@@ -238,7 +238,7 @@ def yearly_report(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR, hi:
 
 
 def yearly_report_by_position(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    """The yearly report paired by sorted position (the original job's pairing)."""
+    """The yearly report with the i-th event year beside the i-th measure year's total."""
     return yearly_report(spark, data_dir, by="position", **kwargs)
 
 

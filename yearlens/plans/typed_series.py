@@ -2,7 +2,7 @@
 
 These jobs mirror the export-line report on ``incidents`` and ``attendance``. The first
 group counts every incident row and sums every attendance row, restatements and copies
-included, as the original job counted its lines; :func:`yearly_report_typed` uses the
+included, the way the line report counts its lines; :func:`yearly_report_typed` uses the
 current version of each report and figure instead.
 """
 
@@ -67,7 +67,7 @@ def aligned_series(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
 
 def positionally_aligned_series(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
                                 hi: int = LAST_YEAR) -> DataFrame:
-    """The i-th incident year beside the i-th attendance year's total (original pairing)."""
+    """The i-th incident year beside the i-th attendance year's total (positional pairing)."""
     counts, totals = _series(spark, data_dir, lo, hi)
     return S.align_by_position(counts, totals)
 
