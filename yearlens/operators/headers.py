@@ -4,8 +4,9 @@ An export file starts with a header line, and some files repeat it further down.
 header is its first line (lowest ``line_no``); every line of the same file that equals it
 exactly is a header too. A line equal to another file's header is data.
 
-Finding the headers is a grouped aggregate with one output row per file, computed with
-partial aggregation, so a very large file does not become one large task. Removing them is
+Finding the headers takes the lowest line number per file with a hash aggregate over the
+two narrow columns (partial aggregation, so a very large file does not become one large
+task), then fetches those lines' text with a broadcast join. Removing them is
 an anti-join on ``(file_name, line)``: the header table is broadcast when its measured size
 allows, otherwise both sides shuffle on the pair, which spreads a large file over many
 partitions because its lines differ.
@@ -21,8 +22,10 @@ from yearlens.operators.joins import broadcast_if_small
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_name`` and ``header``, the text of its first line."""
-    return (lines.groupBy("file_name")
-            .agg(F.min_by("line", "line_no").alias("header")))
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    firsts = lines.join(broadcast_if_small(first), ["file_name", "line_no"])
+    # Rows with the same file and line number are copies; keep one per file.
+    return firsts.select("file_name", F.col("line").alias("header")).dropDuplicates(["file_name"])
 
 
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
