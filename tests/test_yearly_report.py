@@ -175,3 +175,16 @@ def test_correlation_of_constant_or_single_pair_is_null(spark, line_tables):
     one = line_tables({"events.csv": EVENTS[:3]}, {"measures.csv": MEASURES})
     row = E.yearly_line_correlation(spark, one).collect()[0]
     assert row.n_years == 1 and row.pearson_r is None
+
+
+def test_on_error_switch(spark, line_tables, tmp_path):
+    data = line_tables({"events.csv": EVENTS + ["10,x"]}, {"measures.csv": MEASURES})
+    assert rows(E.yearly_report(spark, data, on_error="drop", output=str(tmp_path / "a"))) == EXPECTED
+    with pytest.raises(E.MalformedLineError):
+        E.yearly_report(spark, data, on_error="fail", output=str(tmp_path / "b"))
+
+
+def test_table_without_lines_is_an_error(spark, line_tables, tmp_path):
+    data = line_tables({}, {"measures.csv": MEASURES})
+    with pytest.raises(E.EmptyInputError, match="incident_lines"):
+        E.yearly_report(spark, data, output=str(tmp_path / "r"))

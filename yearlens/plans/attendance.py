@@ -118,7 +118,7 @@ def attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Months whose total lies more than ``threshold`` standard deviations from the venue mean."""
-    monthly = monthly_venue_totals(spark, data_dir).persist()
+    monthly = monthly_venue_totals(spark, data_dir)
     stats = (monthly.groupBy("venue_id")
              .agg(F.avg("visitors").alias("mean"), F.stddev_samp("visitors").alias("std"))
              .where(F.col("std").isNotNull() & (F.col("std") > 0)))
@@ -130,7 +130,7 @@ def attendance_outliers(spark: SparkSession, data_dir: str, threshold: float = 3
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's average visitors per calendar month relative to its overall monthly mean."""
-    monthly = monthly_venue_totals(spark, data_dir).persist()
+    monthly = monthly_venue_totals(spark, data_dir)
     by_month = (monthly.groupBy("venue_id", F.month("month_start").alias("month"))
                 .agg(F.avg("visitors").alias("mean_visitors")))
     overall = monthly.groupBy("venue_id").agg(F.avg("visitors").alias("_overall"))

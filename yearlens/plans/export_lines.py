@@ -37,6 +37,15 @@ class MalformedLineError(ValueError):
     """An export line that the strict report refuses."""
 
 
+class EmptyInputError(ValueError):
+    """A line table without a single line, so it has no header either."""
+
+
+def _require_lines(spark, data_dir, name):
+    if not read_line_table(spark, data_dir, name).select("line_no").limit(1).collect():
+        raise EmptyInputError(f"{name} holds no lines")
+
+
 def _incident_lines(spark, data_dir, keep_headers=False):
     lines = read_line_table(spark, data_dir, INCIDENT_LINES)
     return lines if keep_headers else drop_header_lines(lines)
@@ -212,15 +221,26 @@ def _bad_lines(inc, att):
 
 def yearly_report(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
                   headers: tuple[str, ...] = DEFAULT_REPORT_HEADERS, by: str = "year",
-                  output: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+                  output: str | None = None, quarantine_dir: str | None = None,
+                  on_error: str = "drop") -> DataFrame:
     """Yearly incident counts beside yearly visitor totals, written as one CSV report.
 
     Header lines are dropped, bad lines are quarantined and left out, and every event year
     must have visitor figures (else :class:`~yearlens.operators.series.MissingYearsError`
     is raised before anything is written). ``by='position'`` pairs the i-th event year with
-    the i-th measure year instead (positional pairing). Returns the report's rows as
-    read back from the written file.
+    the i-th measure year instead (positional pairing). ``on_error='fail'`` refuses any
+    malformed line instead (see :func:`strict_yearly_report`). An input table without any
+    line raises :class:`EmptyInputError`. Returns the report's rows as read back from the
+    written file.
     """
+    if on_error == "fail":
+        if by != "year":
+            raise ValueError("on_error='fail' pairs by year")
+        return strict_yearly_report(spark, data_dir, lo, hi, headers, output)
+    if on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    _require_lines(spark, data_dir, INCIDENT_LINES)
+    _require_lines(spark, data_dir, ATTENDANCE_LINES)
     inc, att = _yearly_inputs(spark, data_dir)
     counts, totals = _yearly_series(inc, att, lo, hi)
     S.require_coverage(counts, totals)

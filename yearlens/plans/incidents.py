@@ -128,7 +128,7 @@ def yearly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in current reports from the previous calendar year, absolute and in percent."""
-    yearly = yearly_incident_counts(spark, data_dir).persist()
+    yearly = yearly_incident_counts(spark, data_dir)
     prev = yearly.select((F.col("year") + 1).alias("year"), F.col("incidents").alias("previous"))
     joined = yearly.join(prev, "year", "left")
     change = F.col("incidents") - F.col("previous")

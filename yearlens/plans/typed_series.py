@@ -8,7 +8,6 @@ current version of each report and figure instead.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +52,8 @@ def scaled_visitor_totals(spark: SparkSession, data_dir: str, divisor: float = 1
 
 
 def _series(spark, data_dir, lo, hi):
-    counts = incident_rows_by_year(spark, data_dir, lo, hi).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = visitor_rows_by_year(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = incident_rows_by_year(spark, data_dir, lo, hi)
+    totals = visitor_rows_by_year(spark, data_dir)
     return counts, totals
 
 
