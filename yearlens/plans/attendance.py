@@ -86,7 +86,8 @@ def venue_rank_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     yearly = venue_yearly_visitors(spark, data_dir)
     by_year = Window.partitionBy("year")
     ranked = (yearly
-              .withColumn("share", (F.col("visitors") / F.sum("visitors").over(by_year)).cast("double"))
+              .withColumn("share", F.try_divide(F.col("visitors").cast("double"),
+                                                F.sum("visitors").over(by_year)))
               .withColumn("rank", F.rank().over(by_year.orderBy(F.col("visitors").desc())).cast("int"))
               .where(F.col("rank") <= k))
     names = broadcast_if_small(_venues(spark, data_dir, ("venue_id", "venue_name")))

@@ -74,7 +74,7 @@ def lagged_correlation(spark: SparkSession, data_dir: str, lags=LAGS) -> DataFra
     pairs = shifted.join(visitors, F.col("v_year") == F.col("year") + F.col("lag"))
     result = pairs.groupBy("lag").agg(pair_count("incidents", "visitors").alias("n_years"),
                                       pearson_r("incidents", "visitors").alias("pearson_r"))
-    every_lag = incidents.sparkSession.createDataFrame([(int(l),) for l in lags], "lag int")
+    every_lag = spark.range(1).select(F.explode(F.array(*[F.lit(int(l)) for l in lags])).alias("lag"))
     return (every_lag.join(result, "lag", "left")
             .select(F.col("lag").cast("int").alias("lag"),
                     F.coalesce("n_years", F.lit(0)).cast("bigint").alias("n_years"), "pearson_r"))

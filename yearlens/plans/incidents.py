@@ -81,7 +81,7 @@ def incident_rate_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = broadcast_if_small(_areas(spark, data_dir, ("area_id", "population")))
     return (counts.join(pop, "area_id")
             .select("area_id", "year", "incidents", "population",
-                    (F.col("incidents") * F.lit(100000.0) / F.col("population")).alias("rate")))
+                    F.try_divide(F.col("incidents") * F.lit(100000.0), F.col("population")).alias("rate")))
 
 
 def _with_category(spark, data_dir, reports):
