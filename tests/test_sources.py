@@ -51,3 +51,25 @@ def test_reconciliation_matches_a_direct_computation(spark, sf001):
         assert row.published_visitors == published.get(key)
         if row.gate_visitors is not None and row.published_visitors is not None:
             assert abs(row.difference - (row.gate_visitors - row.published_visitors)) < 1e-9
+
+
+def test_area_report_from_exports_matches_its_parts(spark, sf001):
+    from yearlens.operators.headers import drop_header_lines
+    from yearlens.sources.lines import read_line_table
+    got = {(r.area_id, r.year): (r.incident_reports, r.gate_visitors)
+           for r in ingest.area_report_from_exports(spark, sf001).collect()}
+    lines = drop_header_lines(read_line_table(spark, sf001, "incident_lines")).where(F.col("line") != "")
+    typed = ingest.typed_incident_lines(lines).where(F.col("reason").isNull()).collect()
+    reports = {}
+    for r in typed:
+        reports.setdefault((r.area_id, r.date_occurred.year), set()).add(r.report_no)
+    area_of = {r.venue_code: r.area_id for r in spark.read.parquet(f"{sf001}/venues.parquet").collect()}
+    visitors = {}
+    for r in ingest.daily_gate_counts(spark, sf001).collect():
+        if r.venue_code in area_of:
+            key = (area_of[r.venue_code], r.day.year)
+            visitors[key] = visitors.get(key, 0.0) + r.visitors
+    assert set(got) == set(reports) | set(visitors)
+    for key, (n, v) in got.items():
+        assert n == (len(reports[key]) if key in reports else None)
+        assert (v is None and key not in visitors) or abs(v - visitors[key]) < 1e-6

@@ -84,6 +84,7 @@ JOBS = {
     "ingest_incident_lines": ingest.ingest_incident_lines,
     "ingest_attendance_lines": ingest.ingest_attendance_lines,
     "reconcile_attendance": ingest.reconcile_attendance,
+    "area_report_from_exports": ingest.area_report_from_exports,
     # Sketches, sampling and models.
     "approx_distinct_locations": sketches.approx_distinct_locations,
     "approx_delay_quantiles": sketches.approx_delay_quantiles,

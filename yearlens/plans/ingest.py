@@ -174,3 +174,28 @@ def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = gate.join(published, ["venue_id", "month_start"], "full_outer")
     return joined.select("venue_id", "month_start", "gate_visitors", "published_visitors",
                          (F.col("gate_visitors") - F.col("published_visitors")).alias("difference"))
+
+
+def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per police area and year, straight from the export files: reports and gate visitors.
+
+    Incident side: distinct good incident lines (parsed as real CSV, as
+    :func:`ingest_incident_lines` accepts them), counted as distinct report numbers per
+    ``area_id`` and year of ``date_occurred``. Visitor side: the daily gate counts of
+    :func:`ingest_attendance_lines`, mapped to areas through ``venues.venue_code`` and
+    summed per year of the day. One row per (area, year) present on either side; the
+    missing side is null. Venue codes unknown to ``venues`` are left out.
+    """
+    lines = drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES)).where(F.col("line") != "")
+    distinct_lines = lines.select("line").distinct().select(
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
+    reports = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())
+               .groupBy("area_id", F.year("date_occurred").alias("year"))
+               .agg(F.count_distinct("report_no").alias("incident_reports")))
+    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_code", "area_id"]))
+    visitors = (daily_gate_counts(spark, data_dir).join(venues, "venue_code")
+                .groupBy("area_id", F.year("day").alias("year"))
+                .agg(F.sum("visitors").alias("gate_visitors")))
+    return (reports.join(visitors, ["area_id", "year"], "full_outer")
+            .select("area_id", F.col("year").cast("int").alias("year"), "incident_reports",
+                    "gate_visitors"))
