@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yearlens.functions import text as tx
 from yearlens.operators.sampling import stratified_sample
 from yearlens.plans.incidents import current_incident_reports
+from yearlens.session import work_root
 
 # Relative standard deviation of the distinct-count sketch (contract error 5%; 1% leaves
 # a wide margin at ~4x the sketch size of the default).
@@ -61,5 +62,6 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str, fraction: flo
     """One percent of current reports per (area, year), exactly ``ceil(n / 100)`` each."""
     reports = current_incident_reports(spark, data_dir, ["area_id"]).select(
         "report_id", "area_id", "year")
+    work_root(spark)  # make sure the shared checkpoint folder is registered
     reports = reports.checkpoint(eager=True)
     return stratified_sample(reports, ["area_id", "year"], ["report_id"], fraction, seed)

@@ -72,6 +72,27 @@ def build_session(master: str | None = None, app_name: str = "yearlens",
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Input splits of ``target_partition_bytes``; an initial shuffle width that keeps each
+    reducer near the same size even if a shuffle moves the whole input (adaptive execution
+    then merges small partitions); at least a few waves of tasks per core; skew splitting
+    for partitions five times the median and over 512 MiB.
+    """
+    shuffle = max(total_cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints, stream state and reports.
 
