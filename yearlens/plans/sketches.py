@@ -17,7 +17,7 @@ from yearlens.operators.sampling import stratified_sample
 from yearlens.plans.incidents import current_incident_reports
 from yearlens.session import work_root
 
-# Relative standard deviation of the distinct-count sketch (contract error 5%; 1% leaves
+# Relative standard deviation of the distinct-count sketch. Counts must stay within 5%; 1% leaves
 # a wide margin at ~4x the sketch size of the default).
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
