@@ -17,8 +17,8 @@ from yearlens.operators.sampling import stratified_sample
 from yearlens.plans.incidents import current_incident_reports
 from yearlens.session import work_root
 
-# Relative standard deviation of the distinct-count sketch. Counts must stay within 5%; 1% leaves
-# a wide margin at ~4x the sketch size of the default).
+# Relative standard deviation of the distinct-count sketch. Estimates should stay within
+# 5% of the exact count; 1% leaves a wide margin for a sketch about 4x the default size.
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
