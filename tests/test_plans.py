@@ -31,3 +31,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(incidents.clearance_rate_by_area(spark, sf001))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "location" not in read_schema and "modus_codes" not in read_schema
+
+
+def test_header_removal_does_not_shuffle_the_lines(spark, sf001):
+    from yearlens.operators.headers import drop_header_lines
+    from yearlens.sources.lines import read_line_table
+    df = drop_header_lines(read_line_table(spark, sf001, "incident_lines"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    # A broadcast hash join that builds on the header side streams the lines unshuffled.
+    assert "BroadcastHashJoin" in text and "LeftAnti, BuildRight" in text

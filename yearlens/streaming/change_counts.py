@@ -48,6 +48,14 @@ def daily_change_counts_stream(spark: SparkSession, data_dir: str, state_dir: st
                  F.sum("deletes").cast("bigint").alias("deletes")))
 
 
+HOUR_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("hour_end", T.TimestampType()),
+    T.StructField("changes", T.LongType()),
+    T.StructField("deletes", T.LongType()),
+])
+
+
 def late_change_drop_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                             max_files_per_trigger: int | None = None,
                             allowed_lateness: str = "1 hour") -> DataFrame:
@@ -69,7 +77,7 @@ def late_change_drop_stream(spark: SparkSession, data_dir: str, state_dir: str |
     out = f"{root}/hours"
     run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", out),
                   f"{root}/checkpoint")
-    return spark.read.parquet(out)
+    return spark.read.schema(HOUR_SCHEMA).parquet(out)
 
 
 # DuckDB statement of what the daily counts converge to, over a view named after the table.
