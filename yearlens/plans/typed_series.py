@@ -115,7 +115,8 @@ def yearly_report_typed(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR
     """Distinct current reports per occurrence year beside current visitor totals."""
     reports = (current_incident_reports(spark, data_dir, [])
                .where(F.col("year").between(lo, hi)))
-    counts = reports.groupBy("year").agg(F.count_distinct("report_id").alias("event_count"))
+    # One row per report after taking current versions, so a row count is a distinct count.
+    counts = reports.groupBy("year").agg(F.count(F.lit(1)).alias("event_count"))
     figures = current_attendance_figures(spark, data_dir)
     totals = (figures.groupBy(F.year("month_start").cast("int").alias("year"))
               .agg(F.coalesce(F.sum(F.col("visitors").cast("double")), F.lit(0.0)).alias("measure_total")))
