@@ -64,9 +64,10 @@ def test_change_feed_stream_restarts_and_matches_batch(spark, sf0001, tmp_path):
     _write(folder, 3, parts[3])
     _write(folder, 4, parts[1])  # the same changes delivered a second time
     streamed = stream_updates.stream_incident_updates(spark, data, state_dir=state,
-                                                      max_files_per_trigger=1)
+                                                      max_files_per_trigger=1, compact_every=2)
     batch = updates.merge_incident_updates(spark, data, output=str(tmp_path / "batch"))
     assert_same_rows(rows(streamed), rows(batch))
+    assert any(p.name.startswith("snapshot=") for p in (tmp_path / "state" / "summaries").iterdir())
 
 
 def test_daily_change_counts_do_not_double_count(spark, sf0001, tmp_path):
@@ -80,7 +81,7 @@ def test_daily_change_counts_do_not_double_count(spark, sf0001, tmp_path):
     _write(folder, 2, parts[2])
     _write(folder, 3, parts[0])  # redelivered
     got = change_counts.daily_change_counts_stream(spark, data, state_dir=state,
-                                                   max_files_per_trigger=1)
+                                                   max_files_per_trigger=1, compact_every=2)
     from compare import duck
     con = duck(data)
     assert_same_rows(rows(got), con.execute(change_counts.DAILY_CHANGE_COUNTS_SQL).fetchall())
@@ -131,6 +132,6 @@ def test_incremental_report_matches_batch_after_restart(spark, sf001, tmp_path):
     _write(inc_folder, 2, inc_parts[2])
     _write(att_folder, 0, att_parts[0])
     streamed = stream_report.incremental_yearly_report(spark, data, state_dir=state,
-                                                       max_files_per_trigger=1)
+                                                       max_files_per_trigger=1, compact_every=2)
     batch = export_lines.yearly_report(spark, sf001, output=str(tmp_path / "batch"))
     assert_same_rows(rows(streamed), rows(batch))

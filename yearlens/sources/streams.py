@@ -62,41 +62,66 @@ def job_state_dir(spark: SparkSession, job: str, data_dir: str, state_dir: str |
 
 
 class BatchLog:
-    """Append-only, epoch-keyed record of per-batch results under ``root``."""
+    """Append-only, epoch-keyed record of per-batch results under ``root``.
+
+    With ``reduce`` and ``compact_every`` set, every ``compact_every``-th epoch also
+    writes ``snapshot=<epoch>``: the reduction of everything up to that epoch. Readers
+    take the newest complete snapshot plus the epochs after it, so rebuilding a result
+    reads a bounded number of folders however long the stream runs. ``reduce`` must be
+    associative (sums, maxima), since snapshots are reduced again together with newer
+    epochs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reduce=None, compact_every: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
 
     def write(self, df: DataFrame, epoch_id: int) -> str:
         path = f"{self.root}/epoch={int(epoch_id):012d}/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        if self.reduce is not None and self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+            reduced = self.reduce(self.read(df.schema).drop("epoch"))
+            snap = f"{self.root}/snapshot={int(epoch_id):012d}/attempt={uuid.uuid4().hex}"
+            reduced.write.mode("errorifexists").parquet(snap)
         return path
 
+    def _complete(self, fs, folder):
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(folder)
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                          and fs.exists(a.getPath().suffix("/_SUCCESS")))
+        return attempts[0] if attempts else None
+
     def complete_attempts(self) -> list[str]:
-        """One complete attempt folder per epoch (the first by name)."""
+        """The newest complete snapshot, then one complete attempt per later epoch."""
         fs, jroot = _fs(self.spark, self.root)
         if not fs.exists(jroot):
             return []
-        chosen = []
-        epochs = [s.getPath() for s in fs.listStatus(jroot) if s.isDirectory()]
-        for epoch in sorted(epochs, key=lambda p: p.getName()):
-            if not epoch.getName().startswith("epoch="):
-                continue
-            attempts = sorted(a.getPath().toString() for a in fs.listStatus(epoch)
-                              if a.isDirectory() and a.getPath().getName().startswith("attempt=")
-                              and fs.exists(a.getPath().suffix("/_SUCCESS")))
-            if attempts:
-                chosen.append(attempts[0])
+        folders = [s.getPath() for s in fs.listStatus(jroot) if s.isDirectory()]
+        snapshot, after = None, -1
+        for folder in sorted((f for f in folders if f.getName().startswith("snapshot=")),
+                             key=lambda f: f.getName(), reverse=True):
+            snapshot = self._complete(fs, folder)
+            if snapshot:
+                after = int(folder.getName().split("=", 1)[1])
+                break
+        chosen = [snapshot] if snapshot else []
+        for epoch in sorted((f for f in folders if f.getName().startswith("epoch=")),
+                            key=lambda f: f.getName()):
+            if int(epoch.getName().split("=", 1)[1]) > after:
+                attempt = self._complete(fs, epoch)
+                if attempt:
+                    chosen.append(attempt)
         return chosen
 
     def read(self, schema) -> DataFrame:
-        """All complete batches as one frame with an ``epoch`` column."""
+        """The newest snapshot and all later complete batches, with an ``epoch`` column."""
         paths = self.complete_attempts()
         if not paths:
             return self.spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
         df = self.spark.read.schema(schema).parquet(*paths)
-        epoch = F.regexp_extract(F.col("_metadata.file_path"), r"epoch=([0-9]+)", 1).cast("long")
+        epoch = F.regexp_extract(F.col("_metadata.file_path"), r"(?:epoch|snapshot)=([0-9]+)", 1).cast("long")
         return df.withColumn("epoch", epoch)
 
 

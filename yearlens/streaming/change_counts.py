@@ -26,11 +26,21 @@ DAY_PARTIAL_SCHEMA = T.StructType([
 ])
 
 
+COMPACT_EVERY = 50
+
+
+def combine_day_partials(partials: DataFrame) -> DataFrame:
+    """Merge per-batch (day, report) partial counts."""
+    return partials.groupBy("day", "report_id").agg(F.sum("changes").cast("bigint").alias("changes"),
+                                                    F.sum("deletes").cast("bigint").alias("deletes"))
+
+
 def daily_change_counts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per UTC day of change: distinct changes, distinct reports and deletes."""
     root = job_state_dir(spark, "daily_change_counts_stream", data_dir, state_dir)
-    log = BatchLog(spark, f"{root}/partials")
+    log = BatchLog(spark, f"{root}/partials", combine_day_partials, compact_every)
     feed = (read_table_stream(spark, data_dir, "incident_updates", max_files_per_trigger)
             .select("change_id", "report_id", "op", "changed_at")
             .dropDuplicates(["change_id"]))

@@ -24,13 +24,22 @@ from yearlens.sources.tables import read_table
 SUMMARY_COLUMNS = ("last_change", "last_delete", "last_upsert", "last_status", "last_code")
 
 
+COMPACT_EVERY = 50
+
+
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge per-batch summaries of the same report (maxima, so order does not matter)."""
+    return summaries.groupBy("report_id").agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
+
+
 def stream_incident_updates(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every feed file not yet processed, then return the current report table."""
     root = job_state_dir(spark, "stream_incident_updates", data_dir, state_dir)
     # The base is fixed for the run; materialise it once instead of per batch.
     base = current_base(spark, data_dir).checkpoint(eager=True)
-    log = BatchLog(spark, f"{root}/summaries")
+    log = BatchLog(spark, f"{root}/summaries", combine_summaries, compact_every)
 
     def summarise(changes: DataFrame) -> DataFrame:
         return (counted_changes(base, changes.select(*CHANGE_COLUMNS))
@@ -43,6 +52,4 @@ def stream_incident_updates(spark: SparkSession, data_dir: str, state_dir: str |
     run_available(feed.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
 
     schema = summarise(read_table(spark, data_dir, "incident_updates", CHANGE_COLUMNS).limit(0)).schema
-    combined = (log.read(schema).groupBy("report_id")
-                .agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS]))
-    return merge_summary(base, combined)
+    return merge_summary(base, combine_summaries(log.read(schema)))

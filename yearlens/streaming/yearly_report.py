@@ -35,11 +35,18 @@ BAD_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("reason", T.StringType())])
 
 
+COMPACT_EVERY = 50
+
+
+def _sum_by(value):
+    return lambda df: df.groupBy("year").agg(F.sum(value).alias(value))
+
+
 class _Report:
-    def __init__(self, spark, root, lo, hi, headers):
+    def __init__(self, spark, root, lo, hi, headers, compact_every=COMPACT_EVERY):
         self.spark, self.lo, self.hi, self.headers = spark, lo, hi, headers
-        self.counts = BatchLog(spark, f"{root}/counts")
-        self.totals = BatchLog(spark, f"{root}/totals")
+        self.counts = BatchLog(spark, f"{root}/counts", _sum_by("event_count"), compact_every)
+        self.totals = BatchLog(spark, f"{root}/totals", _sum_by("measure_total"), compact_every)
         self.bad = BatchLog(spark, f"{root}/quarantine")
         self.reports = f"{root}/reports"
 
@@ -72,10 +79,11 @@ class _Report:
 def incremental_yearly_report(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                               lo: int = S.STUDY_FIRST_YEAR, hi: int = S.STUDY_LAST_YEAR,
                               headers: tuple[str, ...] = DEFAULT_REPORT_HEADERS,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process newly arrived export lines of both tables; return the current report rows."""
     root = job_state_dir(spark, "incremental_yearly_report", data_dir, state_dir)
-    report = _Report(spark, root, lo, hi, headers)
+    report = _Report(spark, root, lo, hi, headers, compact_every)
     for name, handler in ((INCIDENT_LINES, report.incident_batch),
                           (ATTENDANCE_LINES, report.attendance_batch)):
         lines = read_table_stream(spark, data_dir, name, max_files_per_trigger, LINE_SCHEMA)
