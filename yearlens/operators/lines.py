@@ -58,12 +58,4 @@ def parse_attendance_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(df.withColumn("reason", reason)
                          .withColumn("bad_field", bad_field)
                          .withColumn("row_total", F.when(F.col("reason").isNull(), ff.row_total(parts)))
-                         .drop("_bad_cell"))
-
-
-def good_incident_years(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
-def good_attendance_totals(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
+                         .drop("_bad_cell"))
\ No newline at end of file

@@ -15,7 +15,6 @@ sample size is always exact.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,8 +64,4 @@ def stratified_sample(rows: DataFrame, strata, key_cols, fraction: float = 0.01,
                 .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k")))
         result = (result.join(bad.select(*strata), strata, "left_anti")
                   .unionByName(redo.select(*cols)))
-    return result
-
-
-def default_margin(k: int, z: float = 5.0) -> float:
-    return z * math.sqrt(k) + 1.0
+    return result
\ No newline at end of file

@@ -30,9 +30,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     df = spark.read.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return df
-
-
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    """The schema of a table, read from Parquet metadata only."""
-    return spark.read.parquet(table_path(data_dir, name)).schema
+    return df
\ No newline at end of file
