@@ -101,7 +101,10 @@ def ingest_incident_lines(spark: SparkSession, data_dir: str, output: str | None
     with session_conf(spark, PARSING_CONF):
         write_quarantine(spark, bad.select("file_name", "line_no", "line", "reason"),
                          "ingest_incident_lines", quarantine_dir)
-        path = write_table_version(good, output_base(spark, "tables", "incidents_ingested", output),
+        # Rebalance on the partition column: adaptive execution splits a large year over
+        # several tasks and merges small ones, so each year gets evenly sized files.
+        path = write_table_version(good.hint("rebalance", "occurrence_year"),
+                                   output_base(spark, "tables", "incidents_ingested", output),
                                    partition_by=["occurrence_year"])
     return spark.read.parquet(path).select(*INCIDENT_EXPORT_COLUMNS)
 
