@@ -24,6 +24,10 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # The same number without the surrounding white space, for use inside larger patterns.
 DECIMAL_CORE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
+# A whole gate-count line whose cells (every field after the first) are each empty or a
+# decimal number with optional white space around it.
+CELLS_OK_PATTERN = rf"^[^,]*(,(\s*{DECIMAL_CORE}\s*)?)*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -86,10 +90,19 @@ def row_total(fields: Column) -> Column:
     """
     cells = cells_after_first(fields)
     all_good = F.forall(cells, lambda x: (x == "") | x.rlike(DECIMAL_PATTERN))
-    total = F.aggregate(
-        cells, F.lit(0.0).cast("double"),
+    return F.when(all_good, cell_total(fields))
+
+
+def cell_total(fields: Column) -> Column:
+    """Sum of the non-empty cells after the first field, for lines already known valid."""
+    return F.aggregate(
+        cells_after_first(fields), F.lit(0.0).cast("double"),
         lambda acc, x: acc + F.when(x == "", F.lit(0.0)).otherwise(parse_decimal(x)))
-    return F.when(all_good, total)
+
+
+def cells_all_valid(line: Column | str) -> Column:
+    """True when every cell after the first field is empty or a number (one regex, no arrays)."""
+    return _col(line).rlike(CELLS_OK_PATTERN)
 
 
 def first_bad_cell(fields: Column) -> Column:

@@ -47,15 +47,17 @@ def parse_attendance_lines(lines: DataFrame) -> DataFrame:
     """
     parts = ff.split_fields("line")
     year = ff.year_from_dash_date(F.get(parts, 0))
-    bad_cell = ff.first_bad_cell(parts)
     df = (lines.withColumn("year", year)
           .withColumn("year_int", ff.strict_year_int("year"))
-          .withColumn("_bad_cell", bad_cell))
+          .withColumn("_cells_ok", ff.cells_all_valid("line")))
     reason = (F.when(F.col("year_int").isNull(), F.lit("bad_year"))
-              .when(F.col("_bad_cell").isNotNull(), F.lit("bad_cell")))
+              .when(~F.col("_cells_ok"), F.lit("bad_cell")))
+    # Validity is one regular expression over the line; the array functions run only where
+    # needed: the first bad cell's position on bad lines, the sum on good ones.
     bad_field = (F.when(F.col("year_int").isNull(), F.lit(1))
-                 .otherwise(F.col("_bad_cell"))).cast("int")
+                 .when(~F.col("_cells_ok"), ff.first_bad_cell(parts))).cast("int")
+    total = ff.cell_total(parts)
     return evaluate_once(df.withColumn("reason", reason)
                          .withColumn("bad_field", bad_field)
-                         .withColumn("row_total", F.when(F.col("reason").isNull(), ff.row_total(parts)))
-                         .drop("_bad_cell"))
\ No newline at end of file
+                         .withColumn("row_total", F.when(F.col("reason").isNull(), total))
+                         .drop("_cells_ok"))
\ No newline at end of file
