@@ -55,6 +55,7 @@ def incident_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = HOTSP
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, center_lat double, center_lon double")
     assigned = model.transform(features).select("cluster", "lat", "lon")
+    # The centre table has exactly k rows, so broadcasting it is bounded by construction.
     sizes = (assigned.join(F.broadcast(centres), "cluster")
              .groupBy("cluster", "center_lat", "center_lon")
              .agg(F.count(F.lit(1)).alias("incidents"),
