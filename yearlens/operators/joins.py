@@ -3,7 +3,9 @@
 A broadcast copies one side of a join to every executor, which is only safe when that side
 is known to be small. Dimension-like frames here (file headers, yearly series, code lists)
 are usually tiny, but some grow with the data, so their size is measured first: the frame
-is persisted, one aggregate counts its rows and bytes, and it is broadcast only under both
+is checkpointed (computed once into the shared checkpoint folder, so the measurement and
+the join read the same rows and a later query over changed inputs cannot pick up a stale
+copy), one aggregate counts its rows and bytes, and it is broadcast only under both
 limits. Above them the hint is left off and Spark shuffles both sides; adaptive execution
 then splits any skewed partitions of the large side.
 """
@@ -12,10 +14,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearlens.session import work_root
+
 log = logging.getLogger(__name__)
 
 # Limits for broadcasting a measured frame: rows and approximate serialized bytes.
@@ -33,9 +36,15 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Persist ``df``, measure it, and add a broadcast hint when it is within the limits."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                       max_bytes: int = MAX_BROADCAST_BYTES, materialize: bool = True) -> DataFrame:
+    """Measure ``df`` and add a broadcast hint when it is within the limits.
+
+    ``materialize`` checkpoints a derived frame first so it is computed once; a plain read
+    of a small table (``materialize=False``) is cheaper to read twice than to write.
+    """
+    if materialize:
+        work_root(df.sparkSession)  # registers the shared checkpoint folder if needed
+        df = df.checkpoint(eager=True)
     rows, size = measured_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
@@ -44,7 +53,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS,
-               max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+               max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES,
+               materialize: bool = True) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only after measuring it."""
-    return large.join(broadcast_if_small(small, max_rows, max_bytes), on, how)
+    return large.join(broadcast_if_small(small, max_rows, max_bytes, materialize), on, how)

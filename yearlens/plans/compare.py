@@ -22,7 +22,8 @@ LAGS = (-2, -1, 0, 1, 2)
 
 
 def _area_year_visitors(spark, data_dir):
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]))
+    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]),
+                                materialize=False)
     return (current_attendance_figures(spark, data_dir).join(venues, "venue_id")
             .groupBy("area_id", F.year("month_start").cast("int").alias("year"))
             .agg(F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("visitors")))

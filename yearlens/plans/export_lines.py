@@ -12,7 +12,6 @@ Every job takes ``(spark, data_dir)`` and reads ``incident_lines`` and/or
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,11 +202,15 @@ def _yearly_inputs(spark, data_dir):
 
 
 def _yearly_series(inc, att, lo, hi):
-    """Event counts in the period and measure totals over all years, both cached (tiny)."""
+    """Event counts in the period and measure totals over all years.
+
+    Both are checkpointed: they are tiny, and the coverage check and the report then read
+    the same computed rows instead of scanning the lines again.
+    """
     good_inc = inc.where(F.col("reason").isNull())
     good_att = att.where(F.col("reason").isNull())
-    counts = S.count_by_year(S.filter_year_range(good_inc, lo, hi)).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = S.sum_by_year(good_att).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = S.count_by_year(S.filter_year_range(good_inc, lo, hi)).checkpoint(eager=True)
+    totals = S.sum_by_year(good_att).checkpoint(eager=True)
     return counts, totals
 
 

@@ -70,7 +70,8 @@ def incidents_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports per police area and year of occurrence, with the area's name."""
     counts = (current_incident_reports(spark, data_dir, ["area_id"])
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents")))
-    names = broadcast_if_small(_areas(spark, data_dir, ("area_id", "area_name")))
+    names = broadcast_if_small(_areas(spark, data_dir, ("area_id", "area_name")),
+                               materialize=False)
     return counts.join(names, "area_id", "left").select("area_id", "area_name", "year", "incidents")
 
 
@@ -78,14 +79,15 @@ def incident_rate_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports per 100,000 residents, per known area and year of occurrence."""
     counts = (current_incident_reports(spark, data_dir, ["area_id"])
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents")))
-    pop = broadcast_if_small(_areas(spark, data_dir, ("area_id", "population")))
+    pop = broadcast_if_small(_areas(spark, data_dir, ("area_id", "population")), materialize=False)
     return (counts.join(pop, "area_id")
             .select("area_id", "year", "incidents", "population",
                     F.try_divide(F.col("incidents") * F.lit(100000.0), F.col("population")).alias("rate")))
 
 
 def _with_category(spark, data_dir, reports):
-    codes = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "category")))
+    codes = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "category")),
+                               materialize=False)
     return (reports.join(codes, "offense_code", "left")
             .withColumn("category", F.coalesce("category", F.lit("UNKNOWN"))))
 
@@ -107,7 +109,8 @@ def top_offenses_per_area(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
               .groupBy("area_id", "offense_code").agg(F.count(F.lit(1)).alias("incidents")))
     rank = F.rank().over(Window.partitionBy("area_id").orderBy(F.col("incidents").desc()))
     top = counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-    desc = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "description")))
+    desc = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "description")),
+                              materialize=False)
     return (top.join(desc, "offense_code", "left")
             .select("area_id", "offense_code", "description", "incidents", "rank"))
 
@@ -190,7 +193,7 @@ def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report counts for every combination of year, bureau and offense category."""
     reports = _with_category(spark, data_dir,
                              current_incident_reports(spark, data_dir, ["area_id", "offense_code"]))
-    bureaus = broadcast_if_small(_areas(spark, data_dir, ("area_id", "bureau")))
+    bureaus = broadcast_if_small(_areas(spark, data_dir, ("area_id", "bureau")), materialize=False)
     reports = (reports.join(bureaus, "area_id", "left")
                .withColumn("bureau", F.coalesce("bureau", F.lit("UNKNOWN"))))
     return (reports.cube("year", "bureau", "category")
@@ -269,8 +272,9 @@ def museum_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = current_incident_reports(spark, data_dir, ["area_id", "premise"])
     crimes = (reports.where(F.col("premise") == "MUSEUM")
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("museum_incidents")))
-    museums = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id", "kind"])
-                                 .where(F.col("kind") == "museum").drop("kind"))
+    venues = read_table(spark, data_dir, "venues", ["venue_id", "area_id", "kind"])
+    museums = broadcast_if_small(venues.where(F.col("kind") == "museum").drop("kind"),
+                                 materialize=False)
     visitors = (current_attendance_figures(spark, data_dir).join(museums, "venue_id")
                 .groupBy("area_id", F.year("month_start").alias("year"))
                 .agg(F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("museum_visitors"))

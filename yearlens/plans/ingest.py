@@ -167,7 +167,8 @@ def daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gate counts beside monthly published figures per venue, with the difference."""
-    codes = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "venue_code"]))
+    codes = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "venue_code"]),
+                               materialize=False)
     gate = (daily_gate_counts(spark, data_dir).join(codes, "venue_code")
             .groupBy("venue_id", F.trunc("day", "month").alias("month_start"))
             .agg(F.sum("visitors").alias("gate_visitors")))
@@ -195,7 +196,8 @@ def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())
                .groupBy("area_id", F.year("date_occurred").alias("year"))
                .agg(F.count_distinct("report_no").alias("incident_reports")))
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_code", "area_id"]))
+    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_code", "area_id"]),
+                                materialize=False)
     visitors = (daily_gate_counts(spark, data_dir).join(venues, "venue_code")
                 .groupBy("area_id", F.year("day").alias("year"))
                 .agg(F.sum("visitors").alias("gate_visitors")))

@@ -77,7 +77,7 @@ def clearance_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, ["area_id", "offense_code", "premise", "weapon_code", "victim_age",
                           "victim_sex", "occurred_time", "status"])
     codes = broadcast_if_small(read_table(spark, data_dir, "offense_codes",
-                                          ["offense_code", "category", "severity"]))
+                                          ["offense_code", "category", "severity"]), materialize=False)
     age_ok = F.coalesce(F.col("victim_age").between(1, 110), F.lit(False))
     hour = tx.hour_of_hhmm()
     return (reports.join(codes, "offense_code", "left").select(

@@ -102,7 +102,8 @@ def area_missing_years(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
                      & (F.col("occurred_on") < F.make_date(F.lit(hi + 1), F.lit(1), F.lit(1))))
               .select("area_id", F.year("occurred_on").cast("int").alias("year"))
               .distinct())
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]))
+    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]),
+                                materialize=False)
     measures = (read_table(spark, data_dir, "attendance", ["venue_id", "month_start"])
                 .join(venues, "venue_id")
                 .select("area_id", F.year("month_start").cast("int").alias("year"))
