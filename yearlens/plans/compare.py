@@ -30,7 +30,10 @@ def _area_year_visitors(spark, data_dir):
 
 
 def area_incidents_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per area and year 2010-2024: current reports (0 if none) and venue visitors (null if none)."""
+    """Per area and year 2010-2024: current reports (0 if none) and venue visitors.
+
+    Visitors are null where the area's venues have no figures in the year.
+    """
     incidents = (current_incident_reports(spark, data_dir, ["area_id"])
                  .where(F.col("year").between(GRID_FIRST_YEAR, GRID_LAST_YEAR))
                  .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents")))
@@ -51,7 +54,8 @@ def correlation_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide correlation of monthly reports with monthly visitors, 2010-01 to 2024-12."""
-    lo, hi = F.lit(f"{GRID_FIRST_YEAR}-01-01").cast("date"), F.lit(f"{GRID_LAST_YEAR}-12-01").cast("date")
+    lo = F.lit(f"{GRID_FIRST_YEAR}-01-01").cast("date")
+    hi = F.lit(f"{GRID_LAST_YEAR}-12-01").cast("date")
     incidents = (current_incident_reports(spark, data_dir, [])
                  .groupBy(F.trunc("occurred_on", "month").alias("month"))
                  .agg(F.count(F.lit(1)).alias("incidents")))
@@ -75,7 +79,8 @@ def lagged_correlation(spark: SparkSession, data_dir: str, lags=LAGS) -> DataFra
     pairs = shifted.join(visitors, F.col("v_year") == F.col("year") + F.col("lag"))
     result = pairs.groupBy("lag").agg(pair_count("incidents", "visitors").alias("n_years"),
                                       pearson_r("incidents", "visitors").alias("pearson_r"))
-    every_lag = spark.range(1).select(F.explode(F.array(*[F.lit(int(l)) for l in lags])).alias("lag"))
+    lag_values = F.array(*[F.lit(int(lag)) for lag in lags])
+    every_lag = spark.range(1).select(F.explode(lag_values).alias("lag"))
     return (every_lag.join(result, "lag", "left")
             .select(F.col("lag").cast("int").alias("lag"),
                     F.coalesce("n_years", F.lit(0)).cast("bigint").alias("n_years"), "pearson_r"))

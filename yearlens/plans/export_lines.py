@@ -93,8 +93,8 @@ def attendance_line_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gate-count cell with its position, parsed value and kind (empty/number/bad)."""
     lines = _attendance_lines(spark, data_dir)
-    cells = lines.select("file_name", "line_no",
-                         F.posexplode(ff.cells_after_first(ff.split_fields("line"))).alias("pos", "cell"))
+    cell_array = ff.cells_after_first(ff.split_fields("line"))
+    cells = lines.select("file_name", "line_no", F.posexplode(cell_array).alias("pos", "cell"))
     return cells.select("file_name", "line_no", (F.col("pos") + 2).cast("int").alias("position"),
                         "cell", ff.parse_decimal("cell").alias("value"),
                         ff.cell_kind("cell").alias("kind"))
@@ -114,7 +114,8 @@ def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inc = (parse_incident_lines(_incident_lines(spark, data_dir)).where(F.col("reason").isNull())
            .select(F.lit(INCIDENT_SOURCE).alias("source"), "file_name", "line_no", "year",
                    F.lit(None).cast("double").alias("row_total")))
-    att = (parse_attendance_lines(_attendance_lines(spark, data_dir)).where(F.col("reason").isNull())
+    att = (parse_attendance_lines(_attendance_lines(spark, data_dir))
+           .where(F.col("reason").isNull())
            .select(F.lit(ATTENDANCE_SOURCE).alias("source"), "file_name", "line_no", "year",
                    "row_total"))
     return inc.unionByName(att)
@@ -154,7 +155,8 @@ def quoted_incident_records(spark: SparkSession, data_dir: str,
     bad = (parsed.where(F.col("_n") != n)
            .select("file_name", "line_no", "line",
                    F.when(F.col("_n") < 0, F.lit("broken_quotes"))
-                   .otherwise(F.concat(F.lit("fields_"), F.col("_n").cast("string"))).alias("reason")))
+                   .otherwise(F.concat(F.lit("fields_"), F.col("_n").cast("string")))
+                   .alias("reason")))
     with session_conf(spark, PARSING_CONF):
         write_quarantine(spark, bad, "scan_quoted_csv", quarantine_dir)
     good = parsed.where(F.col("_n") == n)
@@ -216,7 +218,8 @@ def _yearly_series(inc, att, lo, hi):
 
 def _bad_lines(inc, att):
     return (inc.where(F.col("reason").isNotNull())
-            .select(F.lit(INCIDENT_SOURCE).alias("source"), "file_name", "line_no", "line", "reason")
+            .select(F.lit(INCIDENT_SOURCE).alias("source"), "file_name", "line_no", "line",
+                    "reason")
             .unionByName(att.where(F.col("reason").isNotNull())
                          .select(F.lit(ATTENDANCE_SOURCE).alias("source"), "file_name", "line_no",
                                  "line", "reason")))
@@ -283,7 +286,8 @@ def strict_yearly_report(spark: SparkSession, data_dir: str, lo: int = FIRST_YEA
     S.require_coverage(counts, totals)
     version = write_report_csv(S.align_by_year(counts, totals)
                                .select("year", "event_count", "measure_total"),
-                               output_base(spark, "reports", "yearly_report_strict", output), headers)
+                               output_base(spark, "reports", "yearly_report_strict", output),
+                               headers)
     return read_report(spark, version)
 
 
@@ -362,7 +366,8 @@ WITH inc_hdr AS (
   FROM att_y
 ), att_p AS (
   SELECT *,
-    CASE WHEN year_int IS NULL THEN 'bad_year' WHEN bad_pos IS NOT NULL THEN 'bad_cell' END AS reason,
+    CASE WHEN year_int IS NULL THEN 'bad_year'
+         WHEN bad_pos IS NOT NULL THEN 'bad_cell' END AS reason,
     CAST(CASE WHEN year_int IS NULL THEN 1 WHEN bad_pos IS NOT NULL THEN bad_pos + 1 END AS INTEGER)
       AS bad_field,
     CASE WHEN bad_pos IS NULL THEN total END AS row_total
@@ -441,7 +446,8 @@ UNION ALL
 SELECT 'attendance', file_name, line_no, year, row_total FROM att_p WHERE reason IS NULL"""
 
 INCIDENT_LINES_IN_PERIOD_SQL = EXPORT_LINE_PARSING_SQL + """
-SELECT file_name, line_no, line, year FROM inc_p WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018"""
+SELECT file_name, line_no, line, year FROM inc_p
+WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018"""
 
 INCIDENT_LINE_PROBLEMS_SQL = EXPORT_LINE_PARSING_SQL + """
 SELECT file_name, line_no, line, reason FROM inc_p WHERE reason IS NOT NULL"""
