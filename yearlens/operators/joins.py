@@ -3,22 +3,22 @@
 A broadcast copies one side of a join to every executor, which is only safe when that side
 is known to be small. Dimension-like frames here (file headers, yearly series, code lists)
 are usually tiny, but some grow with the data, so their size is measured first: the frame
-is checkpointed (computed once into the shared checkpoint folder, so the measurement and
-the join read the same rows and a later query over changed inputs cannot pick up a stale
+is cached under a tag unique to the call (so the measurement and the join read the same
+computed rows, and a later query over changed input files can never match this cached
 copy), one aggregate counts its rows and bytes, and it is broadcast only under both
-limits. Above them the hint is left off and Spark shuffles both sides; adaptive execution
+limits. A lost cached block is recomputed from the frame's short lineage. Above them the hint is left off and Spark shuffles both sides; adaptive execution
 then splits any skewed partitions of the large side.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearlens.session import work_root
-
 log = logging.getLogger(__name__)
 
 # Limits for broadcasting a measured frame: rows and approximate serialized bytes.
@@ -39,12 +39,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                        max_bytes: int = MAX_BROADCAST_BYTES, materialize: bool = True) -> DataFrame:
     """Measure ``df`` and add a broadcast hint when it is within the limits.
 
-    ``materialize`` checkpoints a derived frame first so it is computed once; a plain read
-    of a small table (``materialize=False``) is cheaper to read twice than to write.
+    ``materialize`` caches a derived frame first so it is computed once; a plain read of a
+    small table (``materialize=False``) is cheaper to read twice than to cache.
     """
     if materialize:
-        work_root(df.sparkSession)  # registers the shared checkpoint folder if needed
-        df = df.checkpoint(eager=True)
+        columns = df.columns
+        tagged = df.withColumn("_call", F.lit(uuid.uuid4().hex)).persist(StorageLevel.MEMORY_AND_DISK)
+        df = tagged.select(*columns)
     rows, size = measured_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
