@@ -87,3 +87,9 @@ def test_weekday_and_utc_day(spark):
     assert one_col(spark, days, tx.iso_weekday, "date") == [1, 7]
     stamps = [dt.datetime(2024, 1, 1, 23, 59, 59), dt.datetime(2024, 1, 2, 0, 0, 0)]
     assert one_col(spark, stamps, tx.unix_day, "timestamp") == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+
+
+def test_parse_number_by_kind(spark):
+    values = ["2015", " 2015", "1e3", "x"]
+    assert one_col(spark, values, lambda c: ff.parse_number(c, "int")) == [2015, None, None, None]
+    assert one_col(spark, values, lambda c: ff.parse_number(c, "double")) == [2015.0, 2015.0, 1000.0, None]

@@ -81,3 +81,11 @@ def test_ingest_attendance_unpivots_and_keeps_last_resend(spark, line_tables):
         ("V1", "2015-01-01", 11.0, 7), ("V1", "2015-01-02", 1095.0, 3), ("V1", "2015-01-03", 0.5, 4),
         ("V2", "2015-01-02", 7.0, 3), ("V3", "2015-01-01", 5.0, 2), ("V9", "2015-01-01", 3.0, 2),
     ]
+
+
+def test_parse_csv_records_splits_good_and_rejected(spark):
+    from yearlens.sources.lines import parse_csv_records
+    df = spark.createDataFrame([(1, 'a,"b,c"'), (2, "a,b,c"), (3, 'a,"b')], "n int, line string")
+    records, rejected = parse_csv_records(df, ["x", "y"])
+    assert [tuple(r) for r in records.orderBy("n").collect()] == [(1, "a", "b,c")]
+    assert sorted((r.n, r.reason) for r in rejected.collect()) == [(2, "fields_3"), (3, "broken_quotes")]

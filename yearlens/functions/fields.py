@@ -70,6 +70,19 @@ def parse_decimal(cell: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
 
 
+def parse_number(text: Column | str, kind: str = "double") -> Column:
+    """A year text as a 32-bit integer (``kind='int'``) or a cell as a double; null if bad.
+
+    Integers must be an optional sign and digits only; doubles may carry a fraction, an
+    exponent and white space around them.
+    """
+    if kind == "int":
+        return strict_year_int(text)
+    if kind == "double":
+        return parse_decimal(text)
+    raise ValueError(f"kind must be 'int' or 'double', not {kind!r}")
+
+
 def cell_kind(cell: Column | str) -> Column:
     """'empty' for an empty cell, 'number' for a decimal number, 'bad' for anything else."""
     c = _col(cell)

@@ -85,6 +85,15 @@ def align_by_position(counts: DataFrame, totals: DataFrame, key: str = "year",
             .select(key, count_col, total_col))
 
 
+def align_series(counts: DataFrame, totals: DataFrame, by: str = "year", key: str = "year") -> DataFrame:
+    """Pair the two series by ``year`` (default) or by sorted ``position``."""
+    if by == "year":
+        return align_by_year(counts, totals, key)
+    if by == "position":
+        return align_by_position(counts, totals, key)
+    raise ValueError(f"by must be 'year' or 'position', not {by!r}")
+
+
 def chart_series(counts: DataFrame, totals: DataFrame, key: str = "year",
                  count_col: str = "event_count", total_col: str = "measure_total",
                  divisor: float = 1000.0, labels=("events", "measures")) -> DataFrame:

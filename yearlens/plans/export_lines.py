@@ -22,8 +22,8 @@ from yearlens.operators.lines import (ATTENDANCE_SOURCE, INCIDENT_SOURCE,
                                       parse_attendance_lines, parse_incident_lines)
 from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
-from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, read_line_table,
-                                    scan_text_lines, unquote_field, with_parsed_fields)
+from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
+                                    read_line_table, scan_text_lines)
 from yearlens.session import PARSING_CONF, session_conf
 from yearlens.sources.reports import (DEFAULT_REPORT_HEADERS, read_report, read_report_lines,
                                       write_report_csv)
@@ -136,12 +136,6 @@ INCIDENT_EXPORT_COLUMNS = (
 )
 
 
-def parse_quoted_incident_lines(lines: DataFrame) -> DataFrame:
-    """Quote-aware parse of incident lines: adds ``_fields`` (quoted fields) and ``_n``."""
-    parsed = with_parsed_fields(lines, "_fields")
-    return parsed.withColumn("_n", F.coalesce(F.size("_fields"), F.lit(-1)))
-
-
 def quoted_incident_records(spark: SparkSession, data_dir: str,
                             quarantine_dir: str | None = None) -> DataFrame:
     """Incident lines read as proper CSV into 13 named string columns.
@@ -150,19 +144,11 @@ def quoted_incident_records(spark: SparkSession, data_dir: str,
     written to the quarantine folder.
     """
     lines = _incident_lines(spark, data_dir).where(F.col("line") != "")
-    parsed = parse_quoted_incident_lines(lines)
-    n = len(INCIDENT_EXPORT_COLUMNS)
-    bad = (parsed.where(F.col("_n") != n)
-           .select("file_name", "line_no", "line",
-                   F.when(F.col("_n") < 0, F.lit("broken_quotes"))
-                   .otherwise(F.concat(F.lit("fields_"), F.col("_n").cast("string")))
-                   .alias("reason")))
+    records, rejected = parse_csv_records(lines, INCIDENT_EXPORT_COLUMNS)
     with session_conf(spark, PARSING_CONF):
-        write_quarantine(spark, bad, "scan_quoted_csv", quarantine_dir)
-    good = parsed.where(F.col("_n") == n)
-    return good.select("file_name", "line_no",
-                       *[unquote_field(F.get("_fields", i)).alias(name)
-                         for i, name in enumerate(INCIDENT_EXPORT_COLUMNS)])
+        write_quarantine(spark, rejected.select("file_name", "line_no", "line", "reason"),
+                         "scan_quoted_csv", quarantine_dir)
+    return records.select("file_name", "line_no", *INCIDENT_EXPORT_COLUMNS)
 
 
 def distinct_reports_by_year(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,

@@ -94,6 +94,28 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select("*", F.spark_partition_id().alias("_evaluated_in"))
 
 
+def parse_csv_records(lines: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+    """Parse ``line`` as one CSV record into named string ``columns``.
+
+    Returns ``(records, rejected)``: lines giving exactly ``len(columns)`` fields become
+    rows with those columns (plus every other input column); the rest come back with a
+    ``reason`` (``broken_quotes`` or ``fields_<n>``).
+    """
+    columns = list(columns)
+    keep = [c for c in lines.columns if c != "line"]
+    parsed = with_parsed_fields(lines, "_fields").withColumn(
+        "_n", F.coalesce(F.size("_fields"), F.lit(-1)))
+    rejected = (parsed.where(F.col("_n") != len(columns))
+                .select(*keep, "line",
+                        F.when(F.col("_n") < 0, F.lit("broken_quotes"))
+                        .otherwise(F.concat(F.lit("fields_"), F.col("_n").cast("string")))
+                        .alias("reason")))
+    records = (parsed.where(F.col("_n") == len(columns))
+               .select(*keep, *[unquote_field(F.get("_fields", i)).alias(name)
+                                for i, name in enumerate(columns)]))
+    return records, rejected
+
+
 def unquote_field(field) -> "F.Column":
     """Text of a field as a CSV reader returns it: outer quotes removed, ``""`` -> ``"``."""
     inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
