@@ -20,19 +20,25 @@ from pyspark.sql import functions as F
 from yearlens.operators.joins import broadcast_if_small
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_name`` and ``header``, the text of its first line."""
+def file_headers(lines: DataFrame, materialize: bool = True) -> DataFrame:
+    """One row per file: ``file_name`` and ``header``, the text of its first line.
+
+    ``materialize=False`` measures the small intermediate frames without caching them,
+    for callers (such as streaming micro-batches) that must not leave cached data behind.
+    """
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    firsts = lines.join(broadcast_if_small(first), ["file_name", "line_no"])
+    firsts = lines.join(broadcast_if_small(first, materialize=materialize), ["file_name", "line_no"])
     # Rows with the same file and line number are copies; keep one per file.
     return firsts.select("file_name", F.col("line").alias("header")).dropDuplicates(["file_name"])
 
 
-def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None,
+                      materialize: bool = True) -> DataFrame:
     """Remove every line equal to its own file's first line; all other lines stay."""
     if headers is None:
-        headers = file_headers(lines)
-    small = broadcast_if_small(headers.select("file_name", F.col("header").alias("line")))
+        headers = file_headers(lines, materialize)
+    small = broadcast_if_small(headers.select("file_name", F.col("header").alias("line")),
+                               materialize=materialize)
     return lines.join(small, ["file_name", "line"], "left_anti").select(*lines.columns)
 
 

@@ -61,7 +61,8 @@ class _Report:
         write_report_csv(self.current(), self.reports, self.headers)
 
     def incident_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_incident_lines(drop_header_lines(batch.select(*LINE_COLUMNS)))
+        parsed = parse_incident_lines(drop_header_lines(batch.select(*LINE_COLUMNS),
+                                                        materialize=False))
         self.bad.write(parsed.where(F.col("reason").isNotNull())
                        .select("file_name", "line_no", "line", "reason"), epoch_id)
         good = S.filter_year_range(parsed.where(F.col("reason").isNull()), self.lo, self.hi)
@@ -69,7 +70,8 @@ class _Report:
         self.rewrite()
 
     def attendance_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_attendance_lines(drop_header_lines(batch.select(*LINE_COLUMNS)))
+        parsed = parse_attendance_lines(drop_header_lines(batch.select(*LINE_COLUMNS),
+                                                          materialize=False))
         self.bad.write(parsed.where(F.col("reason").isNotNull())
                        .select("file_name", "line_no", "line", "reason"), 1_000_000_000 + epoch_id)
         self.totals.write(S.sum_by_year(parsed.where(F.col("reason").isNull())), epoch_id)
