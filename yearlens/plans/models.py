@@ -39,11 +39,17 @@ def located_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_hotspots(points: DataFrame, k: int = HOTSPOT_CLUSTERS, seed: int = 42):
-    """Fit k-means on ``lat, lon`` and return the model."""
+    """Fit k-means on ``lat, lon``; return the model and the (uncached) feature frame.
+
+    The features are cached only while k-means iterates over them.
+    """
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
-                   maxIter=40).fit(features)
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
+                       maxIter=40).fit(cached)
+    finally:
+        cached.unpersist()
     return model, features
 
 
@@ -114,8 +120,13 @@ def clearance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: ``report_id, is_training, cleared`` (the actual outcome), ``probability`` and
     ``prediction`` (probability at least 0.5).
     """
-    data = clearance_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = clearance_pipeline().fit(data.where("is_training"))
+    data = clearance_features(spark, data_dir)
+    # Cache the training rows only while the pipeline makes its passes over them.
+    training = data.where("is_training").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = clearance_pipeline().fit(training)
+    finally:
+        training.unpersist()
     scored = fitted.transform(data)
     prob = vector_to_array("probability")[1]
     return scored.select("report_id", "is_training", F.col("cleared").cast("int").alias("cleared"),
