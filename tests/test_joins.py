@@ -1,0 +1,34 @@
+"""Size-checked broadcasts: small sides are broadcast, large ones fall back to a shuffle join."""
+
+from __future__ import annotations
+
+from yearlens.operators.joins import broadcast_if_small, measured_size
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(100_000).withColumnRenamed("id", "k")
+        small = spark.range(50).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small), "k")
+        assert "BroadcastHashJoin" in plan(hinted)
+        assert hinted.count() == 50
+        over_rows = big.join(broadcast_if_small(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" not in plan(over_rows) and "SortMergeJoin" in plan(over_rows)
+        assert over_rows.count() == 50
+        over_bytes = big.join(broadcast_if_small(small, max_bytes=10, materialize=False), "k")
+        assert "BroadcastHashJoin" not in plan(over_bytes)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_measured_size_counts_rows_and_bytes(spark):
+    df = spark.createDataFrame([("a", 1), ("bb", None)], "s string, n int")
+    rows, size = measured_size(df)
+    assert rows == 2 and size > 0
