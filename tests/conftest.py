@@ -19,9 +19,8 @@ from yearlens.session import build_session  # noqa: E402
 def spark():
     session = build_session("local[8]", app_name="yearlens-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="yearlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -24,7 +24,7 @@ from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
                                     read_line_table, scan_text_lines)
-from yearlens.session import PARSING_CONF, session_conf
+from yearlens.session import PARSING_CONF, session_conf, work_root
 from yearlens.sources.reports import (DEFAULT_REPORT_HEADERS, read_report, read_report_lines,
                                       write_report_csv)
 
@@ -195,6 +195,7 @@ def _yearly_series(inc, att, lo, hi):
     Both are checkpointed: they are tiny, and the coverage check and the report then read
     the same computed rows instead of scanning the lines again.
     """
+    work_root(inc.sparkSession)  # registers the shared checkpoint folder if needed
     good_inc = inc.where(F.col("reason").isNull())
     good_att = att.where(F.col("reason").isNull())
     counts = S.count_by_year(S.filter_year_range(good_inc, lo, hi)).checkpoint(eager=True)

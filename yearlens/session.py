@@ -91,20 +91,24 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     }
 
 
+# Runtime setting under which a session remembers the work folder chosen for it.
+WORK_DIR_KEY = "yearlens.workDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints, stream state and reports.
 
-    Uses the session's ``spark.checkpoint.dir``. When it is unset, a new private folder is
-    made and registered as the session's checkpoint folder, which is only suitable for
-    single-machine runs.
+    Uses the session's ``spark.checkpoint.dir``, or the checkpoint folder already set on
+    its context. When neither exists, a new private folder is made and registered as the
+    context's checkpoint folder, which is only suitable for single-machine runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="yearlens-work-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not root:
+            root = tempfile.mkdtemp(prefix="yearlens-work-")
+            log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
+        spark.conf.set(WORK_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
\ No newline at end of file
