@@ -42,13 +42,14 @@ def stratified_sample(rows: DataFrame, strata, key_cols, fraction: float = 0.01,
               .withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_k") - margin) / F.col("_n")))
               .withColumn("_hi", F.least(F.lit(1.0), (F.col("_k") + margin) / F.col("_n"))))
     bounds = broadcast_if_small(bounds)
-    zoned = ranked.join(bounds, strata).where(F.col("_u") <= F.col("_hi"))
-    zoned = zoned.withColumn("_sure", F.col("_u") < F.col("_lo"))
-    # Per stratum: rows surely in, and rows in the band.
-    tallies = (zoned.groupBy(*strata)
-               .agg(F.count(F.when(F.col("_sure"), 1)).alias("_m"),
-                    F.count(F.lit(1)).alias("_c")))
-    checked = bounds.join(tallies, strata, "left").fillna(0, ["_m", "_c"])
+    joined = ranked.join(bounds, strata)
+    zoned = (joined.where(F.col("_u") <= F.col("_hi"))
+             .withColumn("_sure", F.col("_u") < F.col("_lo")))
+    # Per stratum, over all its rows: rows surely in, and rows up to the upper threshold.
+    checked = (joined.groupBy(*strata)
+               .agg(F.max("_k").alias("_k"),
+                    F.count(F.when(F.col("_u") < F.col("_lo"), 1)).alias("_m"),
+                    F.count(F.when(F.col("_u") <= F.col("_hi"), 1)).alias("_c")))
     failed = checked.where((F.col("_m") > F.col("_k")) | (F.col("_c") < F.col("_k")))
     needs = broadcast_if_small(checked.select(*strata, (F.col("_k") - F.col("_m")).alias("_need")))
     band = zoned.where(~F.col("_sure")).join(needs, strata)
