@@ -56,7 +56,8 @@ def typed_incident_lines(lines: DataFrame) -> DataFrame:
     parsed = with_parsed_fields(lines)
     unquoted = evaluate_once(parsed.select(
         "file_name", "line_no", "line", F.size("_f").alias("_n"),
-        *[unquote_field(F.get("_f", i)).alias(name) for i, name in enumerate(INCIDENT_EXPORT_COLUMNS)]))
+        *[unquote_field(F.get("_f", i)).alias(name)
+          for i, name in enumerate(INCIDENT_EXPORT_COLUMNS)]))
     field = {name: F.col(name) for name in INCIDENT_EXPORT_COLUMNS}
     typed = unquoted.select(
         "file_name", "line_no", "line", "_n",
@@ -92,7 +93,8 @@ def ingest_incident_lines(spark: SparkSession, data_dir: str, output: str | None
     written partitioned by occurrence year into a new version folder; bad lines are
     quarantined with file name, line number and reason.
     """
-    lines = drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES)).where(F.col("line") != "")
+    lines = (drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES))
+             .where(F.col("line") != ""))
     bad = typed_incident_lines(lines).where(F.col("reason").isNotNull())
     distinct_lines = lines.select("line").distinct().select(
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
@@ -160,7 +162,8 @@ def ingest_attendance_lines(spark: SparkSession, data_dir: str, output: str | No
 
 def daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long daily table without writing it (``venue_code, day, visitors, ...``)."""
-    good = _gate_cells(spark, data_dir).where(F.col("reason").isNull() & F.col("visitors").isNotNull())
+    good = (_gate_cells(spark, data_dir)
+            .where(F.col("reason").isNull() & F.col("visitors").isNotNull()))
     return latest_per_key(good, ["venue_code", "day"], ["line_no", "file_name"]).select(
         "venue_code", "day", "visitors", "file_name", "line_no")
 
@@ -190,7 +193,8 @@ def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     summed per year of the day. One row per (area, year) present on either side; the
     missing side is null. Venue codes unknown to ``venues`` are left out.
     """
-    lines = drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES)).where(F.col("line") != "")
+    lines = (drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES))
+             .where(F.col("line") != ""))
     distinct_lines = lines.select("line").distinct().select(
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
     reports = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())

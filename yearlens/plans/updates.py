@@ -57,8 +57,8 @@ def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
     j = b.join(summary, b["b_report_id"] == summary["report_id"], "full_outer")
     has_base = F.col("b_report_id").isNotNull()
     base_remains = has_base & F.col("last_delete").isNull()
-    upsert_after_delete = (F.col("last_upsert").isNotNull()
-                           & (F.col("last_delete").isNull() | (F.col("last_upsert") > F.col("last_delete"))))
+    after_delete = F.col("last_delete").isNull() | (F.col("last_upsert") > F.col("last_delete"))
+    upsert_after_delete = F.col("last_upsert").isNotNull() & after_delete
     exists = base_remains | upsert_after_delete
     return (j.where(exists).select(
         F.coalesce("b_report_id", "report_id").alias("report_id"),
@@ -80,18 +80,20 @@ def counted_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
             .drop("_base_at"))
 
 
-def merge_incident_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_incident_updates(spark: SparkSession, data_dir: str,
+                           output: str | None = None) -> DataFrame:
     """The current report table after applying the change feed; written as a new version."""
     base = current_base(spark, data_dir)
     changes = read_table(spark, data_dir, "incident_updates", CHANGE_COLUMNS)
     summary = counted_changes(base, changes).groupBy("report_id").agg(*change_summary_aggs())
     merged = merge_summary(base, summary)
-    path = write_table_version(merged, output_base(spark, "tables", "current_incidents_merged", output))
+    path = write_table_version(merged,
+                               output_base(spark, "tables", "current_incidents_merged", output))
     return spark.read.parquet(path)
 
 
 def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source system: changes, late arrivals (over an hour, over a day), worst and negative lags."""
+    """Per source system: changes, late arrivals (over an hour or a day), worst and negative lags."""
     feed = read_table(spark, data_dir, "incident_updates",
                       ["change_id", "source", "changed_at", "arrived_at"])
     first_arrival = feed.groupBy("change_id").agg(
