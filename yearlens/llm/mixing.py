@@ -73,7 +73,7 @@ def _round(units: DataFrame, scratch: Scratch) -> DataFrame:
         order = F.xxhash64("doc_id", F.lit(SEED + level))
         items = (units.join(F.broadcast(counts), F.col("source").eqNullSafe(F.col("of"))).select(
             "source", F.pmod(order, "blocks").alias("block"),
-            F.struct(order.alias("order"), "doc_id", "size", "part").alias("item"))
+            F.struct((-F.col("size")).alias("rank"), order.alias("order"), "doc_id", "size", "part").alias("item"))
             .groupBy("source", "block").agg(F.array_sort(F.collect_list("item")).alias("items")))
         start = F.struct(F.lit(None).cast("struct<doc_id:bigint,size:bigint,part:double>").alias("held"),
                          F.array().cast("array<struct<doc_id:bigint,extra:int>>").alias("done"))

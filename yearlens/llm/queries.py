@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from yearlens.llm import byte_pairs, mixing, near_duplicates, quality, secrets
+from yearlens.llm import (byte_pairs, embeddings, fingerprints, language_model, main_text, mixing,
+                          near_duplicates, quality, secrets, toxicity)
 from yearlens.sources.tables import read_table
 
 
@@ -41,3 +42,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of them by hash is held out of fitting."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = quality.fold(F.col("doc_id"), 3) == 1
+    model = toxicity.train_toxicity(docs, labels.filter(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.similar_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and how alike they are."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual every document's words are, given the whole corpus."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
