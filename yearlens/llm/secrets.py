@@ -144,7 +144,8 @@ def find_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
             found.append(F.when(F.col("doc_id").isNull() | F.array_contains("_rules", i), _spans(text, rule)).otherwise(none))
         else:
             found.append(_spans(text, rule))
-    return (docs.join(allowed, F.col("doc_id") == F.col("_id"), "left")
+    # Texts are shuffled at every size: how many candidates there are decides nothing.
+    return (docs.join(allowed.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
             .withColumn(column, F.array_sort(F.concat(*found)))
             .select(*docs.columns, column))
 
