@@ -24,8 +24,8 @@ from yearlens.llm.words import find_words, mix, text_slices, word_hashes
 
 BACKOFF = 0.4
 FREQUENT = 100_000
-PAIRS_PER_PART = 1_000_000
-SLICE_BYTES = 8 << 20
+PAIRS_PER_PART = 500_000
+SLICE_BYTES = 4 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -297,4 +297,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(docs)
     dropped = groups.filter("not kept").select("doc_id").distinct()
-    return docs.dropDuplicates().join(dropped, "doc_id", "left_anti")
+    # Joined by doc_id, rows are already where repeated ones meet.
+    return (docs.join(dropped.withColumnRenamed("doc_id", "_id").hint("merge"), F.col("doc_id") == F.col("_id"), "left_anti")
+            .dropDuplicates())
