@@ -120,7 +120,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 60) -> QualityModel:
     mean, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
     weights = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
                np.zeros(HIDDEN), np.array(np.log(share / (1 - share)))]
-    held = np.arange(len(x)) % 5 == 0
+    held = rng.random(len(x)) < 0.2
     if 0 < labels.sum() < len(labels):
         z, y = ((x - mean) / scale)[~held], labels[~held]
         first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]

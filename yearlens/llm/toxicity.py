@@ -123,7 +123,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     rows = labelled_sample(docs, labels, "toxic", TRAINING_ROWS).toArrow().sort_by("doc_id")
     texts, toxic = [text or "" for text in rows["text"].to_pylist()], np.array(rows["label"].to_pylist(), float)
-    fitted = np.arange(len(toxic)) % 4 > 0  # the rest calibrates
+    fitted = np.random.default_rng(13).random(len(toxic)) > 0.25  # the rest calibrates
     part = [text for text, used in zip(texts, fitted) if used]
     model = ToxicityModel(learn_lexicon(part, toxic[fitted]))
     if 0 < toxic[~fitted].sum() < (~fitted).sum():
