@@ -25,8 +25,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DECIMAL_CORE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # A whole gate-count line whose cells (every field after the first) are each empty or a
-# decimal number with optional white space around it.
-CELLS_OK_PATTERN = rf"^[^,]*(,(\s*{DECIMAL_CORE}\s*)?)*$"
+# decimal number with optional white space around it. Possessive, so lines may have any width.
+CELLS_OK_PATTERN = rf"^[^,]*+(?:,(?:\s*+{DECIMAL_CORE}\s*+)?+)*+$"
 
 
 def _col(c: Column | str) -> Column:

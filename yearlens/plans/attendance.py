@@ -85,12 +85,13 @@ def venue_yearly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_rank_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most visited venues of each year with names, share and rank, ties kept."""
     yearly = venue_yearly_visitors(spark, data_dir)
-    by_year = Window.partitionBy("year")
-    ranked = (yearly
-              .withColumn("share", F.try_divide(F.col("visitors").cast("double"),
-                                                F.sum("visitors").over(by_year)))
-              .withColumn("rank", F.rank().over(by_year.orderBy(F.col("visitors").desc())).cast("int"))
-              .where(F.col("rank") <= k))
+    # The rank stands alone in its window, so each task forwards only its own top venues.
+    by_visitors = Window.partitionBy("year").orderBy(F.col("visitors").desc())
+    totals = yearly.groupBy(F.col("year").alias("_year")).agg(F.sum("visitors").alias("_total"))
+    ranked = (yearly.withColumn("rank", F.rank().over(by_visitors)).where(F.col("rank") <= k)
+              .withColumn("rank", F.col("rank").cast("int"))
+              .join(totals, F.col("year") == F.col("_year"))
+              .withColumn("share", F.try_divide(F.col("visitors").cast("double"), "_total")))
     names = broadcast_if_small(_venues(spark, data_dir, ("venue_id", "venue_name")),
                                materialize=False)
     return ranked.join(names, "venue_id", "left").select("year", "venue_id", "venue_name",

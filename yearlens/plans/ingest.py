@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearlens.functions.fields import DECIMAL_PATTERN
+from yearlens.functions.fields import DECIMAL_PATTERN, cells_after_first
 from yearlens.operators.headers import attach_file_header, drop_header_lines, file_headers
 from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.versions import latest_per_key
@@ -122,7 +122,7 @@ def _gate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", F.try_to_date(F.substring(unquote_field(F.get("_f", 0)), 1, 10), "yyyy-MM-dd"))
     cells = parsed.select(
         "file_name", "line_no", "line", "day", "_names", "_f",
-        F.posexplode_outer(F.slice("_f", 2, 1 << 20)).alias("_pos", "_cell"))
+        F.posexplode_outer(cells_after_first(F.col("_f"))).alias("_pos", "_cell"))
     cells = evaluate_once(cells.withColumn("_cell_text", unquote_field(F.col("_cell"))))
     cell = F.col("_cell_text")
     value = (F.when(cell.rlike(DECIMAL_PATTERN), F.trim(cell).try_cast("double"))

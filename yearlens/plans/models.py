@@ -134,10 +134,11 @@ def clearance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Monthly visitors per venue for the ``horizon`` months after its last reported month."""
+    """Monthly visitors per venue for the ``horizon`` months after the data ends."""
     monthly = monthly_venue_totals(spark, data_dir).withColumnRenamed("visitors", "value")
     trend, season = fit_trend_and_season(monthly, "venue_id")
-    return forecast_months(trend, season, "venue_id", horizon).select(
+    end = monthly.select(F.max(month_index("month_start"))).scalar()
+    return forecast_months(trend, season, "venue_id", horizon, start_after=end).select(
         "venue_id", "month_start", F.col("forecast").alias("forecast_visitors"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -100,12 +101,15 @@ def work_root(spark: SparkSession) -> str:
 
     Uses the session's ``spark.checkpoint.dir``, or the checkpoint folder already set on
     its context. When neither exists, a new private folder is made and registered as the
-    context's checkpoint folder, which is only suitable for single-machine runs.
+    context's checkpoint folder, which works on one machine only; a cluster session
+    without a folder is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
         if not root:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="yearlens-work-")
             log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set(WORK_DIR_KEY, root)

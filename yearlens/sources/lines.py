@@ -65,16 +65,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 # One CSV field: a quoted field (may hold commas; a doubled quote stands for a quote), an
 # unquoted field that does not start with a quote, or an empty field.
-CSV_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
+# Repeats are possessive: they never back up, so fields and lines may have any length.
+CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 # A whole line made only of such fields separated by commas.
-CSV_RECORD = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*$"
+CSV_RECORD = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+$"
 
 
 def csv_fields(line) -> "F.Column":
     """Quote-aware fields of a CSV line, still quoted; null when the quoting is broken."""
     line = F.col(line) if isinstance(line, str) else line
     return F.when(line.rlike(CSV_RECORD),
-                  F.regexp_extract_all(line, F.lit(rf"(?:^|,)({CSV_FIELD})"), 1))
+                  F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({CSV_FIELD})"), 1))
 
 
 def with_parsed_fields(lines: DataFrame, column: str = "_f") -> DataFrame:
