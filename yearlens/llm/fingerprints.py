@@ -33,17 +33,21 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda line: line != ""), digest))
 
 
-def _falls_into(digest: Column, cell: Column) -> Column:
-    table = F.floor(cell / WIDTH).cast("int")
-    return F.pmod(F.call_function("shiftrightunsigned", digest, table * 15 + 16), F.lit(WIDTH)) == cell % WIDTH
+def _place(digest: Column, table: int) -> Column:
+    """Which cell of a sub-table a digest falls into."""
+    return F.pmod(F.shiftrightunsigned(digest, 15 * table + 16), F.lit(WIDTH))
 
 
 def sketch(digests: Column) -> Column:
-    """The table of a set of digests: an array of ``(n, key)``."""
+    """The table of a set of digests: an array of ``(n, key)``, sub-table after sub-table."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"))
-    return F.transform(F.sequence(F.lit(0), F.lit(TABLES * WIDTH - 1)), lambda cell: F.aggregate(
-        F.filter(digests, lambda d: _falls_into(d, cell)), empty,
-        lambda c, d: F.struct((c["n"] + 1).alias("n"), c["key"].bitwiseXOR(d).alias("key"))))
+
+    def cells(table: int) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(WIDTH - 1).cast("long")), lambda cell: F.aggregate(
+            F.filter(digests, lambda d: _place(d, table) == cell), empty,
+            lambda c, d: F.struct((c["n"] + 1).alias("n"), c["key"].bitwiseXOR(d).alias("key"))))
+
+    return F.concat(*map(cells, range(TABLES)))
 
 
 def _subtract(left: Column, right: Column) -> Column:
@@ -51,36 +55,42 @@ def _subtract(left: Column, right: Column) -> Column:
 
 
 def _peel(state: Column, _: Column) -> Column:
-    """Take out all digests that are alone in a cell."""
-    alone = F.array_distinct(F.filter(state["cells"], lambda c, i: (
-        (F.abs(c["n"]) == 1) & (_checksum(c["key"].bitwiseAND(F.lit(~_LOW))) == c["key"].bitwiseAND(F.lit(_LOW)))
-        & _falls_into(c["key"], i))))
+    """Take out all digests that are alone in a cell; nothing changes once there are none."""
+    alone = F.array_distinct(F.transform(
+        F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (
+            _checksum(c["key"].bitwiseAND(F.lit(~_LOW))) == c["key"].bitwiseAND(F.lit(_LOW)))),
+        lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), F.array(
+            *((_place(c["key"], t) + t * WIDTH).cast("int") for t in range(TABLES))).alias("at"))))
     # A one-element array binds the list, so that it is worked out once.
-    return F.transform(F.array(alone), lambda found: F.struct(
-        F.when(F.size(found) == 0, state["cells"]).otherwise(F.transform(state["cells"], lambda c, i: F.aggregate(
-            F.filter(found, lambda d: _falls_into(d["key"], i)), c, _subtract))).alias("cells"),
+    peeled = F.transform(F.array(alone), lambda found: F.struct(
+        F.transform(state["cells"], lambda c, i: F.aggregate(
+            F.filter(found, lambda d: F.array_contains(d["at"], i)), c, _subtract)).alias("cells"),
         (state["left"] + F.size(F.filter(found, lambda d: d["n"] == 1))).alias("left"),
-        (state["right"] + F.size(F.filter(found, lambda d: d["n"] == -1))).alias("right")))[0]
+        (state["right"] + F.size(F.filter(found, lambda d: d["n"] == -1))).alias("right"),
+        (F.size(found) > 0).alias("going")))[0]
+    return F.when(state["going"], peeled).otherwise(state)
 
 
 def difference(left: Column, right: Column) -> Column:
     """Digests only in the left or right table: ``(left, right, whole)``; not whole if stuck."""
-    start = F.struct(F.zip_with(left, right, _subtract).alias("cells"), F.lit(0).alias("left"), F.lit(0).alias("right"))
+    start = F.struct(F.zip_with(left, right, _subtract).alias("cells"), F.lit(0).alias("left"), F.lit(0).alias("right"),
+                     F.lit(True).alias("going"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, _peel, lambda s: F.struct(
         s["left"].alias("left"), s["right"].alias("right"),
         F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)).alias("whole")))
 
 
-def likeness(left: Column, right: Column, parts: int) -> Column:
+def likeness(left: Column, right: Column, tables: tuple[Column, Column], parts: int) -> Column:
     """Shared share of two sets of digests (1 if both are empty); null if peeling gets stuck.
 
-    With several ``parts``, digests are dealt by hash to as many tables.
+    ``tables`` are the sketches of both sets. With several ``parts``, digests are dealt by
+    hash to as many new ones.
     """
     def of(digests: Column, part: Column) -> Column:
-        return F.filter(digests, lambda d: F.pmod(F.xxhash64(d), F.lit(parts)) == part) if parts > 1 else digests
+        return sketch(F.filter(digests, lambda d: F.pmod(F.xxhash64(d), F.lit(parts)) == part))
 
-    found = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)),
-                        lambda part: difference(sketch(of(left, part)), sketch(of(right, part))))
+    found = F.array(difference(*tables)) if parts == 1 else F.transform(
+        F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: difference(of(left, part), of(right, part)))
     total = F.aggregate(found, F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(True).alias("whole")),
                         lambda s, d: F.struct((s["left"] + d["left"]).alias("left"), (s["right"] + d["right"]).alias("right"),
                                               (s["whole"] & d["whole"]).alias("whole")))
@@ -138,11 +148,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         paragraph_digests(F.col("next_text")).alias("following"),
         F.lit(None).cast("double").alias("near_edited"), F.lit(None).cast("double").alias("near_next")), "digests")
 
+    sets = ("own", "changed", "following")
+    rows = scratch.save(rows.select("*", *(sketch(F.col(c)).alias(f"{c}_table") for c in sets)), "tables")
+
+    def near(other: str) -> Column:
+        return likeness(F.col("own"), F.col(other), (F.col("own_table"), F.col(f"{other}_table")), parts)
+
     compared, parts, pending = None, 1, rows
     while True:
         pending = scratch.save(
-            pending.withColumn("near_edited", F.coalesce("near_edited", likeness(F.col("own"), F.col("changed"), parts)))
-            .withColumn("near_next", F.coalesce("near_next", likeness(F.col("own"), F.col("following"), parts))), f"parts-{parts}")
+            pending.withColumn("near_edited", F.coalesce("near_edited", near("changed")))
+            .withColumn("near_next", F.coalesce("near_next", near("following"))), f"parts-{parts}")
         done = pending.filter("near_edited is not null and near_next is not null")
         compared = done if compared is None else compared.unionByName(done)
         pending = pending.filter("near_edited is null or near_next is null")
@@ -151,7 +167,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         parts *= 4
 
     def text_of(digests: str) -> Column:
-        return F.array_join(F.transform(sketch(F.col(digests)), lambda c: F.lpad(F.lower(F.hex(c["key"])), 16, "0")), "")
+        return F.array_join(F.transform(f"{digests}_table", lambda c: F.lpad(F.lower(F.hex(c["key"])), 16, "0")), "")
 
     return compared.select("doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"),
                            text_of("changed").alias("edited_fingerprint"), "near_edited", "near_next")
