@@ -3,8 +3,8 @@
 A text's paragraphs are hashed into the cells of a small table; each cell holds how many
 fell into it and the exclusive or of their digests. Subtracting the tables of two versions
 cancels what they share. Peeling then takes out digests that are alone in a cell, which frees
-others, until all differing paragraphs are known. If it gets stuck, the digests are spread
-over four times as many cells and the comparison starts again.
+others, until all differing paragraphs are known. If it gets stuck, the comparison starts again
+with a larger table, made of small ones so that peeling stays cheap for texts of any length.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from yearlens.llm.scratch import Scratch, broadcast_when_small
 #: Sub-tables, each with one cell for every digest, and cells in each of them.
 TABLES, WIDTH = 3, 10
 ROUNDS = 12
+#: Digests of both sides that one table is meant for when a comparison is retried.
+PART_DIGESTS = 14
+#: Where a paragraph ends: at a line's end, and after sentences that end in one of these
+#: letters, about every third. Long lines have several parts that way, wherever they begin.
+PARAGRAPH_END = r"\n|(?<=[a-eg-k][.!?]) "
 BUCKET_ROWS = 2_000
 _LOW = 0xFFFF
 
@@ -25,12 +30,12 @@ def _checksum(high: Column) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the lines that are not empty; the low 16 bits check the others."""
+    """Distinct digests of the paragraphs that are not empty; the low 16 bits check the others."""
     def digest(line: Column) -> Column:
         high = F.xxhash64(line).bitwiseAND(F.lit(~_LOW))
         return high.bitwiseOR(_checksum(high))
 
-    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda line: line != ""), digest))
+    return F.array_distinct(F.transform(F.filter(F.split(text, PARAGRAPH_END), lambda line: line != ""), digest))
 
 
 def _place(digest: Column, table: int) -> Column:
@@ -80,22 +85,48 @@ def difference(left: Column, right: Column) -> Column:
         F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)).alias("whole")))
 
 
-def likeness(left: Column, right: Column, tables: tuple[Column, Column], parts: int) -> Column:
-    """Shared share of two sets of digests (1 if both are empty); null if peeling gets stuck.
+def _larger(pairs: DataFrame) -> DataFrame:
+    """Deal the digests of ``(row, other, left, right)`` by hash to one small table per ``PART_DIGESTS`` of them.
 
-    ``tables`` are the sketches of both sets. With several ``parts``, digests are dealt by
-    hash to as many new ones.
+    Together these tables are a larger one, and none of them grows with its text.
     """
-    def of(digests: Column, part: Column) -> Column:
-        return sketch(F.filter(digests, lambda d: F.pmod(F.xxhash64(d), F.lit(parts)) == part))
+    def side(digests: str, left: bool) -> Column:
+        return F.transform(digests, lambda d: F.struct(d.alias("d"), F.lit(left).alias("left")))
 
-    found = F.array(difference(*tables)) if parts == 1 else F.transform(
-        F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: difference(of(left, part), of(right, part)))
-    total = F.aggregate(found, F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(True).alias("whole")),
-                        lambda s, d: F.struct((s["left"] + d["left"]).alias("left"), (s["right"] + d["right"]).alias("right"),
-                                              (s["whole"] & d["whole"]).alias("whole")))
-    return F.transform(F.array(total), lambda t: F.when(t["whole"], F.when(F.size(left) + t["right"] == 0, 1.0).otherwise(
-        (F.size(left) - t["left"]) / (F.size(left) + t["right"]))))[0]
+    parts = F.ceil((F.size("left") + F.size("right")) / PART_DIGESTS)
+    return (pairs.select("row", "other", parts.alias("parts"), F.explode(F.concat(side("left", True), side("right", False))).alias("of"))
+            .groupBy("row", "other", F.pmod(F.xxhash64("of.d"), F.col("parts")).alias("part"))
+            .agg(F.collect_list(F.when(F.col("of.left"), F.col("of.d"))).alias("left"),
+                 F.collect_list(F.when(~F.col("of.left"), F.col("of.d"))).alias("right"))
+            .drop("part"))
+
+
+def _split(stuck: DataFrame, level: int) -> DataFrame:
+    """Spread the digests of every stuck table over four new ones."""
+    def own(digests: str) -> Column:
+        return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(level)), F.lit(4)) == F.col("part"))
+
+    return (stuck.select("row", "other", "left", "right", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("part"))
+            .select("row", "other", own("left").alias("left"), own("right").alias("right")))
+
+
+def differences(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Numbers of digests that only one side has, for pairs too different for one table.
+
+    Takes ``(row, other, left, right)`` with the digests of both sides and returns ``row``,
+    ``other``, ``only_left`` and ``only_right``. Tables that get stuck are spread over more
+    cells until all are peeled.
+    """
+    peeled, level, pending = None, 0, _larger(pairs)
+    while True:
+        tried = scratch.save(pending.withColumn("found", difference(sketch(F.col("left")), sketch(F.col("right")))), f"level-{level}")
+        done = tried.filter("found.whole").select("row", "other", "found.left", "found.right")
+        peeled = done if peeled is None else peeled.unionByName(done)
+        stuck = tried.filter("not found.whole")
+        if stuck.isEmpty():
+            return peeled.groupBy("row", "other").agg(F.sum("left").alias("only_left"), F.sum("right").alias("only_right"))
+        level += 1
+        pending = _split(stuck, level)
 
 
 def with_next_text(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -144,30 +175,27 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                       F.substring(F.col("next_text"), F.lit(1), half))
     rows = scratch.save(with_next_text(docs, scratch).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"),
-        paragraph_digests(F.col("next_text")).alias("following"),
-        F.lit(None).cast("double").alias("near_edited"), F.lit(None).cast("double").alias("near_next")), "digests")
-
-    sets = ("own", "changed", "following")
-    rows = scratch.save(rows.select("*", *(sketch(F.col(c)).alias(f"{c}_table") for c in sets)), "tables")
+        F.monotonically_increasing_id().alias("row"), paragraph_digests(F.col("text")).alias("own"),
+        paragraph_digests(F.col("edited")).alias("changed"), paragraph_digests(F.col("next_text")).alias("following")), "digests")
+    tables = scratch.save(rows.select("*", *(sketch(F.col(c)).alias(f"{c}_table") for c in ("own", "changed", "following"))), "tables")
+    others = ("changed", "following")
+    compared = scratch.save(tables.select("*", *(
+        difference(F.col("own_table"), F.col(f"{c}_table")).alias(f"{c}_found") for c in others)), "compared")
+
+    stuck = [compared.filter(f"not {c}_found.whole").select("row", F.lit(c).alias("other"), F.col("own").alias("left"), F.col(c).alias("right"))
+             for c in others]
+    larger = differences(stuck[0].unionByName(stuck[1]), scratch).groupBy("row").agg(*(
+        F.max(F.when(F.col("other") == c, F.struct("only_left", "only_right"))).alias(f"{c}_larger") for c in others))
 
     def near(other: str) -> Column:
-        return likeness(F.col("own"), F.col(other), (F.col("own_table"), F.col(f"{other}_table")), parts)
-
-    compared, parts, pending = None, 1, rows
-    while True:
-        pending = scratch.save(
-            pending.withColumn("near_edited", F.coalesce("near_edited", near("changed")))
-            .withColumn("near_next", F.coalesce("near_next", near("following"))), f"parts-{parts}")
-        done = pending.filter("near_edited is not null and near_next is not null")
-        compared = done if compared is None else compared.unionByName(done)
-        pending = pending.filter("near_edited is null or near_next is null")
-        if pending.isEmpty():
-            break
-        parts *= 4
+        """Shared share of both sets of digests; 1 if both are empty."""
+        found, more = F.col(f"{other}_found"), F.col(f"{other}_larger")
+        left, right = F.coalesce(more["only_left"], found["left"]), F.coalesce(more["only_right"], found["right"])
+        return F.when(F.size("own") + right == 0, 1.0).otherwise((F.size("own") - left) / (F.size("own") + right))
 
     def text_of(digests: str) -> Column:
         return F.array_join(F.transform(f"{digests}_table", lambda c: F.lpad(F.lower(F.hex(c["key"])), 16, "0")), "")
 
-    return compared.select("doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"),
-                           text_of("changed").alias("edited_fingerprint"), "near_edited", "near_next")
+    return compared.join(larger, "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"), text_of("changed").alias("edited_fingerprint"),
+        near("changed").alias("near_edited"), near("following").alias("near_next"))
