@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,7 +41,10 @@ def _line_feed_folder(src_dir, dst_dir, name, chunks):
 
 
 def _write(folder, index, part):
-    pq.write_table(part, os.path.join(folder, f"part-{index:05d}.parquet"))
+    """Write a part whose time stamp tells its place: streams read files in that order."""
+    path = os.path.join(folder, f"part-{index:05d}.parquet")
+    pq.write_table(part, path)
+    os.utime(path, (time.time() + index,) * 2)
 
 
 def _link(src_dir, dst_dir, name):
@@ -135,3 +139,66 @@ def test_incremental_report_matches_batch_after_restart(spark, sf001, tmp_path):
                                                        max_files_per_trigger=1, compact_every=2)
     batch = export_lines.yearly_report(spark, sf001, output=str(tmp_path / "batch"))
     assert_same_rows(rows(streamed), rows(batch))
+
+
+def _report_lines(*years):
+    """Made-up incident export lines with a header first."""
+    lines = ["report_no,date_reported,date_occurred", *(f"{i},01/02/{y},01/01/{y}" for i, y in enumerate(years))]
+    return pa.table({"file_name": ["a.csv"] * len(lines), "line_no": pa.array(range(1, len(lines) + 1), pa.int64()), "line": lines})
+
+
+def test_newer_base_versions_between_runs_win(spark, sf0001, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    base, parts = _feed_folder(sf0001, data, "incidents", 1)
+    feed, changes = _feed_folder(sf0001, data, "incident_updates", 1)
+    _write(base, 0, parts[0])
+    _write(feed, 0, changes[0])
+    stream_updates.stream_incident_updates(spark, data, state_dir=state)
+    newer = parts[0].slice(0, 500)  # made-up versions, published after all changes
+    at = newer.schema.get_field_index("updated_at")
+    later = pa.array([dt.datetime(2040, 1, 1)] * newer.num_rows, pa.timestamp("us")).cast(newer.schema.field(at).type)
+    _write(base, 1, newer.set_column(at, newer.schema.field(at), later))
+    streamed = stream_updates.stream_incident_updates(spark, data, state_dir=state)
+    batch = updates.merge_incident_updates(spark, data, output=str(tmp_path / "batch"))
+    assert_same_rows(rows(streamed.drop("offense_code", "area_id", "reported_on", "occurred_on", "status").distinct()),
+                     rows(batch.select("report_id", "updated_at").distinct()))
+    assert batch.where("updated_at > '2039-01-01'").count() == len(set(newer.column("report_id").to_pylist()))
+
+
+def test_an_export_file_that_arrives_in_parts_loses_no_line(spark, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    for name in ("incident_lines", "attendance_lines"):
+        os.makedirs(os.path.join(data, f"{name}.parquet"))
+    folder, lines = os.path.join(data, "incident_lines.parquet"), _report_lines(2015, 2015, 2015, 2015)
+    _write(folder, 0, lines.slice(0, 3))
+    stream_report.incremental_yearly_report(spark, data, state_dir=state)
+    _write(folder, 1, lines.slice(3))
+    report = stream_report.incremental_yearly_report(spark, data, state_dir=state)
+    assert [(r.year, r.event_count) for r in report.collect()] == [("2015", 4)]
+
+
+def test_a_one_file_table_that_grows_is_read_again(spark, sf0001, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    os.makedirs(data)
+    changes = pq.read_table(os.path.join(sf0001, "incident_updates.parquet"))
+    for size in (200, 400):
+        pq.write_table(changes.slice(0, size), os.path.join(data, "incident_updates.parquet"))
+        counts = change_counts.daily_change_counts_stream(spark, data, state_dir=state)
+        known = len(set(changes.slice(0, size).column("change_id").to_pylist()))
+        assert sum(r.changes for r in counts.collect()) == known
+
+
+def test_changes_are_late_by_their_arrival(spark, sf0001, tmp_path):
+    kept = change_counts.late_change_drop_stream(spark, sf0001, state_dir=str(tmp_path / "a"))
+    every = change_counts.late_change_drop_stream(spark, sf0001, state_dir=str(tmp_path / "b"), allowed_lateness="900 days")
+    assert 0 < kept.agg({"changes": "sum"}).first()[0]
+    assert every.count() == 0 or every.agg({"changes": "sum"}).first()[0] != kept.agg({"changes": "sum"}).first()[0]
+
+
+def test_report_on_raw_files_equals_that_on_line_tables(spark, tmp_path):
+    # Made-up exports; the occurrence date is the second field here.
+    (tmp_path / "i.csv").write_text("date_reported,date_occurred\n01/02/2015,01/01/2015\n01/02/2015,12/31/2014\n")
+    (tmp_path / "a.csv").write_text("period,V1,V2\n2014-12-31,1,2\n2015-01-01,,4\n")
+    report = export_lines.yearly_report_from_files(spark, str(tmp_path / "i.csv"), str(tmp_path / "a.csv"), date_field=2,
+                                                   output=str(tmp_path / "out"), quarantine_dir=str(tmp_path / "bad"))
+    assert [tuple(map(float, r)) for r in report.collect()] == [(2014, 1, 3), (2015, 1, 4)]

@@ -19,15 +19,17 @@ INCIDENT_SOURCE = "incidents"
 ATTENDANCE_SOURCE = "attendance"
 
 
-def parse_incident_lines(lines: DataFrame) -> DataFrame:
+def parse_incident_lines(lines: DataFrame, date_field: int = 3) -> DataFrame:
     """Add ``year`` (text), ``year_int`` and ``reason`` (null for a good line).
 
-    Reasons: ``no_date`` (fewer than 3 fields; blank lines too), ``no_year`` (the date has
+    ``date_field`` is the 1-based position of the occurrence date.
+
+    Reasons: ``no_date`` (fewer fields than that; blank lines too), ``no_year`` (the date has
     fewer than 3 ``/`` parts) and ``bad_year`` (the year is not a sign plus digits within
     32-bit range).
     """
     parts = ff.split_fields("line")
-    date = F.get(parts, 2)
+    date = F.get(parts, date_field - 1)
     year = ff.year_from_slash_date(date)
     year_int = ff.strict_year_int(year)
     reason = (F.when(date.isNull(), F.lit("no_date"))

@@ -23,7 +23,7 @@ from yearlens.operators.lines import (ATTENDANCE_SOURCE, INCIDENT_SOURCE,
 from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
-                                    read_line_table, scan_text_lines)
+                                    read_line_table, read_text_lines, scan_text_lines)
 from yearlens.session import PARSING_CONF, session_conf, work_root
 from yearlens.sources.reports import (DEFAULT_REPORT_HEADERS, read_report, read_report_lines,
                                       write_report_csv)
@@ -40,8 +40,8 @@ class EmptyInputError(ValueError):
     """A line table without a single line, so it has no header either."""
 
 
-def _require_lines(spark, data_dir, name):
-    if not read_line_table(spark, data_dir, name).select("line_no").limit(1).collect():
+def _require_lines(lines, name):
+    if lines.select("line_no").isEmpty():
         raise EmptyInputError(f"{name} holds no lines")
 
 
@@ -232,9 +232,33 @@ def yearly_report(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR, hi:
         return strict_yearly_report(spark, data_dir, lo, hi, headers, output)
     if on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    _require_lines(spark, data_dir, INCIDENT_LINES)
-    _require_lines(spark, data_dir, ATTENDANCE_LINES)
-    inc, att = _yearly_inputs(spark, data_dir)
+    return report_on_lines(read_line_table(spark, data_dir, INCIDENT_LINES),
+                           read_line_table(spark, data_dir, ATTENDANCE_LINES),
+                           lo, hi, headers, by, output, quarantine_dir)
+
+
+def yearly_report_from_files(spark: SparkSession, incident_files: str, attendance_files: str,
+                             **kwargs) -> DataFrame:
+    """The yearly report on raw CSV exports: a file, folder or pattern for each of both inputs.
+
+    Takes the options of :func:`report_on_lines`.
+    """
+    return report_on_lines(read_text_lines(spark, incident_files), read_text_lines(spark, attendance_files), **kwargs)
+
+
+def report_on_lines(incident_lines: DataFrame, attendance_lines: DataFrame, lo: int = FIRST_YEAR,
+                    hi: int = LAST_YEAR, headers: tuple[str, ...] = DEFAULT_REPORT_HEADERS, by: str = "year",
+                    output: str | None = None, quarantine_dir: str | None = None,
+                    date_field: int = 3) -> DataFrame:
+    """The yearly report on two frames of export lines (see :func:`yearly_report`).
+
+    ``date_field`` is the 1-based position of the occurrence date in an incident line.
+    """
+    spark = incident_lines.sparkSession
+    _require_lines(incident_lines, INCIDENT_LINES)
+    _require_lines(attendance_lines, ATTENDANCE_LINES)
+    inc = parse_incident_lines(drop_header_lines(incident_lines), date_field)
+    att = parse_attendance_lines(drop_header_lines(attendance_lines))
     counts, totals = _yearly_series(inc, att, lo, hi)
     S.require_coverage(counts, totals)
     write_quarantine(spark, _bad_lines(inc, att), "yearly_report", quarantine_dir)

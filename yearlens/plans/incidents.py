@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yearlens.functions import text as tx
 from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.versions import current_reports
+from yearlens.plans.outputs import output_base, write_table_version
 from yearlens.sources.tables import read_table
 
 GRID_FIRST_YEAR = 2010
@@ -53,8 +54,11 @@ def area_year_grid(spark: SparkSession, data_dir: str, first: int = GRID_FIRST_Y
         "area_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
 
 
-def current_incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per report: its latest version and how many distinct versions it had."""
+def current_incidents_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per report: its latest version and how many distinct versions it had.
+
+    The table is written as a new version, which readers take as the current one.
+    """
     cols = ["report_id", "reported_on", "occurred_on", "area_id", "offense_code", "status",
             "location", "updated_at"]
     incidents = read_table(spark, data_dir, "incidents", cols)
@@ -63,7 +67,9 @@ def current_incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = (versions
               .withColumn("version_count", F.count(F.lit(1)).over(w).cast("int"))
               .withColumn("_rank", F.row_number().over(w.orderBy(F.col("updated_at").desc()))))
-    return ranked.where(F.col("_rank") == 1).select(*cols, "version_count")
+    path = write_table_version(ranked.where(F.col("_rank") == 1).select(*cols, "version_count"),
+                               output_base(spark, "tables", "current_incidents", output))
+    return spark.read.parquet(path)
 
 
 def incidents_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from yearlens.session import work_root
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Entries of the frequent-items sketch of locations.
+TRACKED_LOCATIONS = 20_000
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +47,18 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_locations(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
     """Locations holding at least ``share`` of current reports with a location, with counts.
 
-    Counts are summed per task before the shuffle, so memory stays bounded by the number of
-    distinct locations per task, and the reported counts are exact. The total comes from a
-    scalar subquery, not a join.
+    One pass keeps a frequent-items sketch of ``TRACKED_LOCATIONS`` entries in each task and
+    merges them, so memory does not grow with the number of locations. A count is off by a few
+    ten-thousandths of all reports at most.
     """
     located = (current_incident_reports(spark, data_dir, ["location"])
                .select(tx.normalise_location("location").alias("location"))
                .where(F.col("location").isNotNull()))
-    counts = located.groupBy("location").agg(F.count(F.lit(1)).alias("incidents"))
-    total = located.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("incidents") >= total * F.lit(share))
+    most = int(1 / share) + 1  # no more locations can have such a share
+    found = located.agg(F.count(F.lit(1)).alias("total"),
+                        F.expr(f"approx_top_k(location, {most}, {TRACKED_LOCATIONS})").alias("top"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * F.lit(share))
+            .select(F.col("item").alias("location"), F.col("count").alias("incidents")))
 
 
 def stratified_incident_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,

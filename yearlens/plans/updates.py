@@ -10,7 +10,9 @@ are maxima of structs, which are commutative, associative and idempotent, so
 * the same reduction runs as a batch aggregate here and as streaming state in
   :mod:`yearlens.streaming.updates`.
 
-Only changes after the base version's ``updated_at`` count.
+Only changes after the base version's ``updated_at`` count. A maximum that is not later than
+the base stands for no counted change at all, so the summaries are made without the base and
+compared with it once, when both are merged.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ BASE_COLUMNS = ("report_id", "reported_on", "occurred_on", "area_id", "offense_c
                 "updated_at")
 CHANGE_COLUMNS = ("change_id", "report_id", "op", "status", "offense_code", "changed_at")
 RESULT_COLUMNS = BASE_COLUMNS
+SUMMARY_COLUMNS = ("last_change", "last_delete", "last_upsert", "last_status", "last_code")
 
 
 def current_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def _key() -> Column:
 
 
 def change_summary_aggs() -> list[Column]:
-    """Aggregates reducing a report's counted changes to the values the merge needs."""
+    """Aggregates reducing a report's changes to the values the merge needs."""
     is_upsert = F.col("op") == "upsert"
     return [
         F.max(_key()).alias("last_change"),
@@ -52,9 +55,15 @@ def change_summary_aggs() -> list[Column]:
 
 
 def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Combine base versions with per-report change summaries into the current table."""
+    """Combine base versions with per-report change summaries into the current table.
+
+    Changes that are not newer than their report's base version are left out.
+    """
     b = base.select(*[F.col(c).alias(f"b_{c}") for c in BASE_COLUMNS])
     j = b.join(summary, b["b_report_id"] == summary["report_id"], "full_outer")
+    counts = {c: F.when(F.col("b_updated_at").isNull() | (F.col(c)["changed_at"] > F.col("b_updated_at")), F.col(c))
+              for c in SUMMARY_COLUMNS}
+    j = j.withColumns(counts)
     has_base = F.col("b_report_id").isNotNull()
     base_remains = has_base & F.col("last_delete").isNull()
     after_delete = F.col("last_delete").isNull() | (F.col("last_upsert") > F.col("last_delete"))
@@ -72,20 +81,12 @@ def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
         F.coalesce(F.col("last_change.changed_at"), F.col("b_updated_at")).alias("updated_at")))
 
 
-def counted_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Changes later than their report's base version (all changes of reports without one)."""
-    stamps = base.select("report_id", F.col("updated_at").alias("_base_at"))
-    return (changes.join(stamps, "report_id", "left")
-            .where(F.col("_base_at").isNull() | (F.col("changed_at") > F.col("_base_at")))
-            .drop("_base_at"))
-
-
 def merge_incident_updates(spark: SparkSession, data_dir: str,
                            output: str | None = None) -> DataFrame:
     """The current report table after applying the change feed; written as a new version."""
     base = current_base(spark, data_dir)
     changes = read_table(spark, data_dir, "incident_updates", CHANGE_COLUMNS)
-    summary = counted_changes(base, changes).groupBy("report_id").agg(*change_summary_aggs())
+    summary = changes.groupBy("report_id").agg(*change_summary_aggs())
     merged = merge_summary(base, summary)
     path = write_table_version(merged,
                                output_base(spark, "tables", "current_incidents_merged", output))

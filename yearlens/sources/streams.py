@@ -50,15 +50,26 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(path)
 
 
-def job_state_dir(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None) -> str:
+def job_state_dir(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None,
+                  tables: tuple[str, ...] = ()) -> str:
     """Folder for one streaming job's checkpoint and outputs, fixed per input location.
 
-    Restarting the job on the same input resumes from the same folder.
+    Restarting the job on the same input resumes from the same folder. A stream never reads a
+    file twice, so when one of ``tables`` is held in one file, the folder also depends on that
+    file's size and time of change: a rewritten file is processed anew, from its start.
     """
     if state_dir:
-        return state_dir.rstrip("/")
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/streams/{job}/{key}"
+        root = state_dir.rstrip("/")
+    else:
+        key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        root = f"{work_root(spark)}/streams/{job}/{key}"
+    files = []
+    for name in tables:
+        fs, path = _fs(spark, table_path(data_dir, name))
+        if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+            status = fs.getFileStatus(path)
+            files.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return f"{root}/{hashlib.sha1(' '.join(files).encode()).hexdigest()[:16]}" if files else root
 
 
 class BatchLog:

@@ -6,7 +6,9 @@
   twice, and a change that arrives weeks late still lands in its own day.
 * :func:`late_change_drop_stream` counts changes per hour of ``changed_at`` under an
   event-time watermark: an hour's count is final once the watermark passes its end, and
-  changes arriving after that are dropped, which keeps the state bounded.
+  changes arriving after that are dropped, which keeps the state bounded. A change also
+  counts as late by its own ``arrived_at``, so the result does not depend on how the feed is
+  cut into files.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def daily_change_counts_stream(spark: SparkSession, data_dir: str, state_dir: st
                                max_files_per_trigger: int | None = None,
                                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per UTC day of change: distinct changes, distinct reports and deletes."""
-    root = job_state_dir(spark, "daily_change_counts_stream", data_dir, state_dir)
+    root = job_state_dir(spark, "daily_change_counts_stream", data_dir, state_dir, ("incident_updates",))
     log = BatchLog(spark, f"{root}/partials", combine_day_partials, compact_every)
     feed = (read_table_stream(spark, data_dir, "incident_updates", max_files_per_trigger)
             .select("change_id", "report_id", "op", "changed_at")
@@ -69,13 +71,16 @@ HOUR_SCHEMA = T.StructType([
 def late_change_drop_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                             max_files_per_trigger: int | None = None,
                             allowed_lateness: str = "1 hour") -> DataFrame:
-    """Hourly distinct change counts; changes later than ``allowed_lateness`` are dropped.
+    """Hourly distinct change counts; changes that arrive later than ``allowed_lateness`` after their hour are dropped.
 
     Hours are emitted to a Parquet sink once final (append mode). Returns the hours
     written so far: ``hour_start, hour_end, changes, deletes``.
     """
-    root = job_state_dir(spark, "late_change_drop_stream", data_dir, state_dir)
+    root = job_state_dir(spark, "late_change_drop_stream", data_dir, state_dir, ("incident_updates",))
+    hour_end = F.timestamp_seconds((F.floor(F.unix_seconds("changed_at") / 3600) + 1) * 3600)
+    late = F.col("arrived_at") > hour_end + F.expr(f"INTERVAL '{allowed_lateness}'")
     feed = (read_table_stream(spark, data_dir, "incident_updates", max_files_per_trigger)
+            .where(~F.coalesce(late, F.lit(False)))
             .select("change_id", "op", "changed_at")
             .withWatermark("changed_at", allowed_lateness)
             .dropDuplicatesWithinWatermark(["change_id"]))

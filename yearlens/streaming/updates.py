@@ -1,11 +1,12 @@
 """Applying the records system's change feed as it arrives.
 
-Each micro-batch of the feed is reduced, after dropping changes that are not newer than
-their report's base version, to one summary row per report (latest change, latest delete,
-latest upsert, latest status and offense code set). Summaries are maxima, so combining
+Each micro-batch of the feed is reduced to one summary row per report (latest change, latest
+delete, latest upsert, latest status and offense code set). Summaries are maxima, so combining
 them across batches in any order, or twice, gives the same result: late changes apply in
 ``changed_at`` order and redelivered changes apply once. The batch summaries go to an
-epoch-keyed log; the current table is the base merged with the combined summaries.
+epoch-keyed log; the current table is the base merged with the combined summaries. Which
+changes are newer than their report's base version is decided at that merge, so published
+versions that appear between two runs are taken into account.
 
 The stream's checkpoint records which feed files were processed, so a restart continues
 where the last completed batch ended.
@@ -16,14 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearlens.plans.updates import (CHANGE_COLUMNS, change_summary_aggs, counted_changes,
-                                    current_base, merge_summary)
+from yearlens.plans.updates import (CHANGE_COLUMNS, SUMMARY_COLUMNS, change_summary_aggs, current_base,
+                                    merge_summary)
 from yearlens.sources.streams import BatchLog, job_state_dir, read_table_stream, run_available
 from yearlens.sources.tables import read_table
 
-SUMMARY_COLUMNS = ("last_change", "last_delete", "last_upsert", "last_status", "last_code")
-
-
 COMPACT_EVERY = 50
 
 
@@ -36,14 +34,11 @@ def stream_incident_updates(spark: SparkSession, data_dir: str, state_dir: str |
                             max_files_per_trigger: int | None = None,
                             compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every feed file not yet processed, then return the current report table."""
-    root = job_state_dir(spark, "stream_incident_updates", data_dir, state_dir)
-    # The base is fixed for the run; materialise it once instead of per batch.
-    base = current_base(spark, data_dir).checkpoint(eager=True)
+    root = job_state_dir(spark, "stream_incident_updates", data_dir, state_dir, ("incident_updates",))
     log = BatchLog(spark, f"{root}/summaries", combine_summaries, compact_every)
 
     def summarise(changes: DataFrame) -> DataFrame:
-        return (counted_changes(base, changes.select(*CHANGE_COLUMNS))
-                .groupBy("report_id").agg(*change_summary_aggs()))
+        return changes.groupBy("report_id").agg(*change_summary_aggs())
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         log.write(summarise(batch), epoch_id)
@@ -52,4 +47,4 @@ def stream_incident_updates(spark: SparkSession, data_dir: str, state_dir: str |
     run_available(feed.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
 
     schema = summarise(read_table(spark, data_dir, "incident_updates", CHANGE_COLUMNS).limit(0)).schema
-    return merge_summary(base, combine_summaries(log.read(schema)))
+    return merge_summary(current_base(spark, data_dir), combine_summaries(log.read(schema)))
