@@ -7,13 +7,15 @@ Each chunk is therefore indexed once for every choice of ``errors`` positions to
 and sets that share an index key are candidates. Candidates are confirmed on full sets.
 
 No step pairs up all members of a group. Equal sets are one node from the start. Sharers of
-a key are first compared with single members of that key; what those links connect needs no
-further comparison, and all pairs between different components are compared afterwards.
+a key are first compared with single members of that key, then each with the sharer whose
+sketch is closest; what those links connect needs no further comparison, and all pairs
+between different components are compared afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -122,8 +124,11 @@ def _columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     return out
 
 
-def _similar_sharers(group: dict[str, np.ndarray]) -> tuple[list, list]:
-    """Pairs of one key in different components that look similar, each at its first key only."""
+def _similar_sharers(group: dict[str, np.ndarray], closest: bool) -> tuple[list, list]:
+    """Pairs of one key in different components that look similar, each at its first key only.
+
+    With ``closest``, each set is paired with the most similar looking of those after it.
+    """
     key, low, high = group["mark"][0]
     size, component, block, sketch = (group[c] for c in ("n_shingles", "component", "block", "sketch"))
     left, right = [], []
@@ -136,22 +141,26 @@ def _similar_sharers(group: dict[str, np.ndarray]) -> tuple[list, list]:
         if len(j):
             filled = ((sketch[j] | sketch[i]) != 0).sum(1)
             equal = ((sketch[j] == sketch[i]) & (sketch[i] != 0)).sum(1)
-            j = j[equal >= LEAST_ESTIMATE * filled]
+            alike = equal / filled
+            j, alike = j[alike >= LEAST_ESTIMATE], alike[alike >= LEAST_ESTIMATE]
         if len(j):
-            j = j[group["keys"][i][(group["keys"][j] == group["keys"][i]).argmax(1)] == key]
+            here = group["keys"][i][(group["keys"][j] == group["keys"][i]).argmax(1)] == key
+            j, alike = j[here], alike[here]
+            if closest and len(j):
+                j = j[[alike.argmax()]]
             left += [group["set_id"][i]] * len(j)
             right += group["set_id"][j].tolist()
     return left, right
 
 
-def _compare_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sharers(batches: Iterator[pa.RecordBatch], closest: bool = False) -> Iterator[pa.RecordBatch]:
     """Compare sharers of each key, block by block; rows come sorted by key and blocks."""
     held: list[dict[str, np.ndarray]] = []
     left, right = [], []
 
     def compare() -> None:
         group = held[0] if len(held) == 1 else {c: np.concatenate([x[c] for x in held]) for c in held[0]}
-        a, b = _similar_sharers(group)
+        a, b = _similar_sharers(group, closest)
         left.extend(a)
         right.extend(b)
         held.clear()
@@ -230,6 +239,20 @@ def _stars(labelled: DataFrame, turn: int) -> DataFrame:
             .groupBy("a").agg(F.max_by("b", F.struct("count", F.xxhash64("b"))).alias("b")))
 
 
+def _still_apart(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sharers of keys that span several components, in pairs of blocks of bounded size."""
+    split = (labelled.groupBy("key").agg(F.count("*").alias("sharers"), F.min("component").alias("low"),
+                                         F.max("component").alias("high"))
+             .filter("low < high").select("key", F.ceil(F.col("sharers") / BLOCK_SETS).cast("int").alias("blocks")))
+    across = (labelled.join(split, "key")
+              .join(sets.select("set_id", "signature", "sketch"), "set_id")
+              .withColumn("block", F.pmod("set_id", "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return (across.select("key", "low", "high", "block", "set_id", "n_shingles", "component", "signature", "sketch")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles are similar by 0.75 or more.
 
@@ -262,21 +285,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links, scratch, f"groups-{turn}")
 
-    # Then compare all that share a key but still lie in different components.
-    labelled = _labelled(shared, groups)
-    split = (labelled.groupBy("key").agg(F.count("*").alias("sharers"), F.min("component").alias("low"),
-                                         F.max("component").alias("high"))
-             .filter("low < high").select("key", F.ceil(F.col("sharers") / BLOCK_SETS).cast("int").alias("blocks")))
-    across = (labelled.join(split, "key")
-              .join(sets.select("set_id", "signature", "sketch"), "set_id")
-              .withColumn("block", F.pmod("set_id", "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    rest = (across.select("key", "low", "high", "block", "set_id", "n_shingles", "component", "signature", "sketch")
-            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(_compare_sharers, "a long, b long"))
-    links = links.unionByName(_confirmed(rest, docs, sets, scratch, "rest"))
-    groups = connected_components(links, scratch, "all")
+    # Then compare those that share a key but still lie in different components: first each
+    # with the closest one, which connects most of what belongs together, then all.
+    for name, compare in (("closest", partial(_compare_sharers, closest=True)), ("all", _compare_sharers)):
+        rest = _still_apart(_labelled(shared, groups), sets).mapInArrow(compare, "a long, b long")
+        links = links.unionByName(_confirmed(rest, docs, sets, scratch, f"{name}-sharers"))
+        groups = connected_components(links, scratch, name)
 
     members = (sets.select("set_id", "holder").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
