@@ -28,21 +28,31 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.filter("node > low").distinct()
 
 
-def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge down, to a node that has none: nothing is left to do."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("node").alias("at"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+        F.struct(F.col("low").alias("at"), F.lit(0).alias("down"), F.lit(1).alias("up")))).alias("end")).select("end.*")
+    return (ends.groupBy("at").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+            .agg(F.max(F.col("down") + F.when(F.col("down") > 0, F.col("up")).otherwise(0))).first()[0] or 0) < 2
+
+
+def connected_components(links: DataFrame, scratch: Scratch, name: str, known: DataFrame | None = None) -> DataFrame:
     """Label linked nodes with the smallest node they reach.
 
     ``links`` has two integer columns ``a`` and ``b``. Returns ``(node, component)`` for
     every node with a link to another one except the smallest of each component; nodes
-    missing from the result are their own component.
+    missing from the result are their own component. ``known`` is an earlier result, which
+    stands for all links that it came from.
     """
+    if known is not None:
+        links = links.select("a", "b").unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     edges = scratch.save(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
         .filter("node > low").distinct(), f"{name}-0")
-    before, step = None, 0
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.withColumnRenamed("low", "component")
-        before, step = state, step + 1
+    step = 0
+    while not _are_stars(edges):
+        step += 1
         edges = scratch.save(_star(_star(edges, large=True), large=False), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
+    return edges.withColumnRenamed("low", "component")

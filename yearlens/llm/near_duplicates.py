@@ -279,18 +279,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = scratch.save(index.join(repeated, "key"), "shared")
 
     # Compare each set with one sharer of its keys, in a few rounds with other choices.
-    links, groups = None, None
+    groups = None
     for turn in range(STAR_ROUNDS):
         found = _confirmed(_stars(_labelled(shared, groups), turn), docs, sets, scratch, f"stars-{turn}")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, scratch, f"groups-{turn}")
+        groups = connected_components(found, scratch, f"groups-{turn}", groups)
 
     # Then compare those that share a key but still lie in different components: first each
     # with the closest one, which connects most of what belongs together, then all.
     for name, compare in (("closest", partial(_compare_sharers, closest=True)), ("all", _compare_sharers)):
         rest = _still_apart(_labelled(shared, groups), sets).mapInArrow(compare, "a long, b long")
-        links = links.unionByName(_confirmed(rest, docs, sets, scratch, f"{name}-sharers"))
-        groups = connected_components(links, scratch, name)
+        found = _confirmed(rest, docs, sets, scratch, f"{name}-sharers")
+        groups = connected_components(found, scratch, name, groups)
 
     members = (sets.select("set_id", "holder").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
