@@ -1,102 +1,35 @@
-"""Catalogue of the named jobs, for the command line and for callers that pick jobs by name."""
+"""Catalogue of the named jobs, for the command line and for callers that pick jobs by name.
+
+A job is any public function of the modules below that needs only a session and a folder of
+tables, and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
 from yearlens.plans import (attendance, compare, export_lines, incidents, ingest, models,
                             sketches, typed_series, updates)
 from yearlens.streaming import change_counts
 from yearlens.streaming import updates as stream_updates
 from yearlens.streaming import yearly_report as stream_report
 
-JOBS = {
-    # The yearly comparison over the raw export lines, and its steps.
-    "yearly_report": export_lines.yearly_report,
-    "yearly_report_strict": export_lines.strict_yearly_report,
-    "yearly_report_positional": export_lines.yearly_report_by_position,
-    "yearly_chart_series": export_lines.yearly_chart_table,
-    "yearly_correlation": export_lines.yearly_line_correlation,
-    "write_report_csv": export_lines.report_csv_lines,
-    "scan_text_lines": export_lines.scan_lines,
-    "drop_header_lines": export_lines.drop_headers,
-    "extract_field": export_lines.occurrence_date_field,
-    "year_from_slash_date": export_lines.incident_line_years,
-    "year_from_dash_date": export_lines.attendance_line_years,
-    "parse_number": export_lines.attendance_cells,
-    "row_total": export_lines.attendance_line_totals,
-    "project_keyed_rows": export_lines.keyed_rows,
-    "filter_year_range": export_lines.incident_lines_in_period,
-    "scan_quoted_csv": export_lines.quoted_incident_records,
-    "validate_incident_lines": export_lines.incident_line_problems,
-    "validate_attendance_lines": export_lines.attendance_line_problems,
-    "distinct_incident_reports_by_year": export_lines.distinct_reports_by_year,
-    # The same comparison over the typed tables.
-    "count_by_year": typed_series.incident_rows_by_year,
-    "sum_by_year": typed_series.visitor_rows_by_year,
-    "sort_by_year": typed_series.sorted_visitor_totals,
-    "scale_values": typed_series.scaled_visitor_totals,
-    "missing_years": typed_series.area_missing_years,
-    "align_series": typed_series.aligned_series,
-    "align_series_positional": typed_series.positionally_aligned_series,
-    "chart_series": typed_series.stacked_chart_series,
-    "filter_both_periods": typed_series.chart_series_in_period,
-    "series_correlation": typed_series.aligned_series_correlation,
-    "yearly_report_typed": typed_series.yearly_report_typed,
-    # Crime reports.
-    "current_incidents": incidents.current_incidents_table,
-    "incidents_by_area_year": incidents.incidents_by_area_year,
-    "incident_rate_per_100k": incidents.incident_rate_per_100k,
-    "offense_category_by_year": incidents.offense_category_by_year,
-    "top_offenses_per_area": incidents.top_offenses_per_area,
-    "monthly_incident_counts": incidents.monthly_incident_counts,
-    "year_over_year_change": incidents.year_over_year_change,
-    "rolling_three_year_mean": incidents.rolling_three_year_mean,
-    "reporting_delay_by_year": incidents.reporting_delay_by_year,
-    "weekday_hour_profile": incidents.weekday_hour_profile,
-    "clearance_rate_by_area": incidents.clearance_rate_by_area,
-    "incident_rollup": incidents.incident_rollup,
-    "incident_cube": incidents.incident_cube,
-    "location_hotspots": incidents.location_hotspots,
-    "geo_grid_counts": incidents.geo_grid_counts,
-    "museum_incident_rate": incidents.museum_incident_rate,
-    "modus_code_frequency": incidents.modus_code_frequency,
-    "victim_age_bands": incidents.victim_age_bands,
-    "duplicate_report_audit": incidents.duplicate_report_audit,
-    "status_transitions": incidents.status_transitions,
-    # Visitor figures.
-    "current_attendance": attendance.current_attendance,
-    "venue_attendance_by_year": attendance.venue_attendance_by_year,
-    "attendance_by_area_year": attendance.attendance_by_area_year,
-    "attendance_channel_mix": attendance.attendance_channel_mix,
-    "venue_rank_by_year": attendance.venue_rank_by_year,
-    "attendance_gaps": attendance.attendance_gaps,
-    "attendance_outliers": attendance.attendance_outliers,
-    "seasonal_index": attendance.seasonal_index,
-    "attendance_trend_fit": attendance.attendance_trend_fit,
-    # Both sides together.
-    "area_incidents_vs_attendance": compare.area_incidents_vs_attendance,
-    "correlation_by_area": compare.correlation_by_area,
-    "monthly_correlation": compare.monthly_correlation,
-    "lagged_correlation": compare.lagged_correlation,
-    "visitors_incident_regression": compare.visitors_incident_regression,
-    # Change feed, loading and reconciliation.
-    "apply_incident_updates": updates.merge_incident_updates,
-    "update_arrival_lag": updates.update_arrival_lag,
-    "ingest_incident_lines": ingest.ingest_incident_lines,
-    "ingest_attendance_lines": ingest.ingest_attendance_lines,
-    "reconcile_attendance": ingest.reconcile_attendance,
-    "area_report_from_exports": ingest.area_report_from_exports,
-    # Sketches, sampling and models.
-    "approx_distinct_locations": sketches.approx_distinct_locations,
-    "approx_delay_quantiles": sketches.approx_delay_quantiles,
-    "approx_top_locations": sketches.approx_top_locations,
-    "stratified_incident_sample": sketches.stratified_incident_sample,
-    "incident_hotspot_clusters": models.incident_hotspot_clusters,
-    "clearance_model": models.clearance_model,
-    "attendance_forecast": models.attendance_forecast,
-    "incident_count_forecast": models.incident_count_forecast,
-    # Streaming.
-    "stream_incident_updates": stream_updates.stream_incident_updates,
-    "daily_change_counts_stream": change_counts.daily_change_counts_stream,
-    "late_change_drop_stream": change_counts.late_change_drop_stream,
-    "incremental_yearly_report": stream_report.incremental_yearly_report,
-}
+MODULES = (export_lines, typed_series, incidents, attendance, compare, updates, ingest, sketches,
+           models, stream_updates, change_counts, stream_report)
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The jobs that a module defines, by function name."""
+    found = {}
+    for name, function in vars(module).items():
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
+            signature = inspect.signature(function)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                found[name] = function
+    return found
+
+
+JOBS = {name: job for module in MODULES for name, job in jobs_of(module).items()}

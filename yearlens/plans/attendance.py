@@ -58,11 +58,10 @@ def _venues(spark, data_dir, cols=("venue_id", "area_id")):
 def attendance_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors to the venues of each police area, per calendar year."""
     figures = current_attendance_figures(spark, data_dir).join(
-        broadcast_if_small(_venues(spark, data_dir), materialize=False), "venue_id")
+        _venues(spark, data_dir), "venue_id")
     sums = (figures.groupBy("area_id", F.year("month_start").alias("year"))
             .agg(F.count_distinct("venue_id").alias("venues"), _sum_visitors()))
-    names = broadcast_if_small(read_table(spark, data_dir, "areas", ["area_id", "area_name"]),
-                               materialize=False)
+    names = read_table(spark, data_dir, "areas", ["area_id", "area_name"])
     return sums.join(names, "area_id", "left").select("area_id", "area_name", "year", "venues",
                                                       "visitors")
 
@@ -92,8 +91,7 @@ def venue_rank_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
               .withColumn("rank", F.col("rank").cast("int"))
               .join(totals, F.col("year") == F.col("_year"))
               .withColumn("share", F.try_divide(F.col("visitors").cast("double"), "_total")))
-    names = broadcast_if_small(_venues(spark, data_dir, ("venue_id", "venue_name")),
-                               materialize=False)
+    names = _venues(spark, data_dir, ("venue_id", "venue_name"))
     return ranked.join(names, "venue_id", "left").select("year", "venue_id", "venue_name",
                                                          "visitors", "rank", "share")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.stats import (ols_intercept, ols_slope, pair_count, pearson_r,
                                       r_squared)
 from yearlens.plans.attendance import current_attendance_figures
@@ -22,8 +21,7 @@ LAGS = (-2, -1, 0, 1, 2)
 
 
 def _area_year_visitors(spark, data_dir):
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]),
-                                materialize=False)
+    venues = read_table(spark, data_dir, "venues", ["venue_id", "area_id"])
     return (current_attendance_figures(spark, data_dir).join(venues, "venue_id")
             .groupBy("area_id", F.year("month_start").cast("int").alias("year"))
             .agg(F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("visitors")))

@@ -3,7 +3,7 @@
 Most jobs start from :func:`current_incident_reports`: the ``incidents`` table keeps every
 published version of a report plus exact resends, and only the latest version counts.
 Aggregations then run with partial aggregation (one row per group and task crosses the
-shuffle), small code lists are joined after their size is checked, and top-k ranks are
+shuffle), code lists are joined as plain tables whose size Spark knows, and top-k ranks are
 filtered right after the window so Spark can cut each group to k rows before shuffling.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearlens.functions import text as tx
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.versions import current_reports
 from yearlens.plans.outputs import output_base, write_table_version
 from yearlens.sources.tables import read_table
@@ -61,7 +60,8 @@ def current_incidents_table(spark: SparkSession, data_dir: str, output: str | No
     """
     cols = ["report_id", "reported_on", "occurred_on", "area_id", "offense_code", "status",
             "location", "updated_at"]
-    incidents = read_table(spark, data_dir, "incidents", cols)
+    # One shuffle by report serves both the removal of resends and the ranking.
+    incidents = read_table(spark, data_dir, "incidents", cols).repartition("report_id")
     versions = incidents.dropDuplicates(["report_id", "updated_at"])
     w = Window.partitionBy("report_id")
     ranked = (versions
@@ -76,8 +76,7 @@ def incidents_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports per police area and year of occurrence, with the area's name."""
     counts = (current_incident_reports(spark, data_dir, ["area_id"])
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents")))
-    names = broadcast_if_small(_areas(spark, data_dir, ("area_id", "area_name")),
-                               materialize=False)
+    names = _areas(spark, data_dir, ("area_id", "area_name"))
     return counts.join(names, "area_id", "left").select("area_id", "area_name", "year", "incidents")
 
 
@@ -85,15 +84,14 @@ def incident_rate_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports per 100,000 residents, per known area and year of occurrence."""
     counts = (current_incident_reports(spark, data_dir, ["area_id"])
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents")))
-    pop = broadcast_if_small(_areas(spark, data_dir, ("area_id", "population")), materialize=False)
+    pop = _areas(spark, data_dir, ("area_id", "population"))
     return (counts.join(pop, "area_id")
             .select("area_id", "year", "incidents", "population",
                     F.try_divide(F.col("incidents") * F.lit(100000.0), F.col("population")).alias("rate")))
 
 
 def _with_category(spark, data_dir, reports):
-    codes = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "category")),
-                               materialize=False)
+    codes = _offense_codes(spark, data_dir, ("offense_code", "category"))
     return (reports.join(codes, "offense_code", "left")
             .withColumn("category", F.coalesce("category", F.lit("UNKNOWN"))))
 
@@ -115,8 +113,7 @@ def top_offenses_per_area(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
               .groupBy("area_id", "offense_code").agg(F.count(F.lit(1)).alias("incidents")))
     rank = F.rank().over(Window.partitionBy("area_id").orderBy(F.col("incidents").desc()))
     top = counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-    desc = broadcast_if_small(_offense_codes(spark, data_dir, ("offense_code", "description")),
-                              materialize=False)
+    desc = _offense_codes(spark, data_dir, ("offense_code", "description"))
     return (top.join(desc, "offense_code", "left")
             .select("area_id", "offense_code", "description", "incidents", "rank"))
 
@@ -187,9 +184,10 @@ def clearance_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report counts by (year, area), by year, and in total, in one result."""
-    reports = current_incident_reports(spark, data_dir, ["area_id"])
-    rolled = reports.rollup("year", "area_id").agg(F.count(F.lit(1)).alias("incidents"),
-                                                   F.grouping_id().alias("_g"))
+    counts = (current_incident_reports(spark, data_dir, ["area_id"])
+              .groupBy("year", "area_id").agg(F.count(F.lit(1)).alias("_n")))
+    rolled = counts.rollup("year", "area_id").agg(F.sum("_n").alias("incidents"),
+                                                  F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, F.lit("year_area"))
              .when(F.col("_g") == 1, F.lit("year")).otherwise(F.lit("total")))
     return rolled.select(level.alias("level"), "year", "area_id", "incidents")
@@ -197,14 +195,15 @@ def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report counts for every combination of year, bureau and offense category."""
-    reports = _with_category(spark, data_dir,
-                             current_incident_reports(spark, data_dir, ["area_id", "offense_code"]))
-    bureaus = broadcast_if_small(_areas(spark, data_dir, ("area_id", "bureau")), materialize=False)
-    reports = (reports.join(bureaus, "area_id", "left")
-               .withColumn("bureau", F.coalesce("bureau", F.lit("UNKNOWN"))))
-    return (reports.cube("year", "bureau", "category")
+    counts = (current_incident_reports(spark, data_dir, ["area_id", "offense_code"])
+              .groupBy("year", "area_id", "offense_code").agg(F.count(F.lit(1)).alias("_n")))
+    counts = _with_category(spark, data_dir, counts)
+    bureaus = _areas(spark, data_dir, ("area_id", "bureau"))
+    counts = (counts.join(bureaus, "area_id", "left")
+              .withColumn("bureau", F.coalesce("bureau", F.lit("UNKNOWN"))))
+    return (counts.cube("year", "bureau", "category")
             .agg(F.grouping_id().cast("int").alias("grouping_id"),
-                 F.count(F.lit(1)).alias("incidents"))
+                 F.sum("_n").alias("incidents"))
             .select("grouping_id", "year", "bureau", "category", "incidents"))
 
 
@@ -230,8 +229,10 @@ def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def modus_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per modus operandi code: current reports listing it, and total appearances."""
     reports = current_incident_reports(spark, data_dir, ["modus_codes"])
-    per_report = (reports.select("report_id", F.explode("modus_codes").alias("code"))
-                  .groupBy("code", "report_id").agg(F.count(F.lit(1)).alias("n")))
+    # Repeats are counted inside each report's list, so only one total per code is shuffled.
+    per_report = reports.select(F.inline(F.transform(F.array_distinct("modus_codes"), lambda code: F.struct(
+        code.alias("code"),
+        F.size(F.filter("modus_codes", lambda other: other.eqNullSafe(code))).alias("n")))))
     return per_report.groupBy("code").agg(F.count(F.lit(1)).alias("reports"),
                                           F.sum("n").cast("bigint").alias("occurrences"))
 
@@ -246,12 +247,15 @@ def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports with more than one row: versions, exact resends and status changes."""
     incidents = read_table(spark, data_dir, "incidents", ["report_id", "updated_at", "status"])
-    audit = incidents.groupBy("report_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("updated_at").alias("versions"),
+    # Grouped by version first, distinct versions are plain rows; status codes are few.
+    versions = incidents.groupBy("report_id", "updated_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_set("status")).alias("_statuses"))
+    audit = versions.groupBy("report_id").agg(
+        F.sum("_n").alias("rows"),
+        F.count("updated_at").alias("versions"),
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
-        F.count_distinct("status").alias("statuses"))
+        F.size(F.array_distinct(F.flatten(F.collect_set("_statuses")))).cast("bigint").alias("statuses"))
     return (audit.where(F.col("rows") > 1)
             .select("report_id", "rows", "versions",
                     (F.col("rows") - F.col("versions")).alias("resends"),
@@ -262,6 +266,7 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes between successive versions of a report."""
     versions = (read_table(spark, data_dir, "incidents", ["report_id", "updated_at", "status"])
+                .repartition("report_id")
                 .dropDuplicates(["report_id", "updated_at", "status"]))
     prev = F.lag("status").over(Window.partitionBy("report_id").orderBy("updated_at"))
     first = F.row_number().over(Window.partitionBy("report_id").orderBy("updated_at"))
@@ -279,8 +284,7 @@ def museum_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     crimes = (reports.where(F.col("premise") == "MUSEUM")
               .groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("museum_incidents")))
     venues = read_table(spark, data_dir, "venues", ["venue_id", "area_id", "kind"])
-    museums = broadcast_if_small(venues.where(F.col("kind") == "museum").drop("kind"),
-                                 materialize=False)
+    museums = venues.where(F.col("kind") == "museum").drop("kind")
     visitors = (current_attendance_figures(spark, data_dir).join(museums, "venue_id")
                 .groupBy("area_id", F.year("month_start").alias("year"))
                 .agg(F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("museum_visitors"))

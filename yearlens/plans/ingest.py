@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from yearlens.functions.fields import DECIMAL_PATTERN, cells_after_first
 from yearlens.operators.headers import attach_file_header, drop_header_lines, file_headers
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.versions import latest_per_key
 from yearlens.plans.attendance import current_attendance_figures
 from yearlens.plans.export_lines import INCIDENT_EXPORT_COLUMNS
@@ -170,8 +169,7 @@ def daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gate counts beside monthly published figures per venue, with the difference."""
-    codes = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "venue_code"]),
-                               materialize=False)
+    codes = read_table(spark, data_dir, "venues", ["venue_id", "venue_code"])
     gate = (daily_gate_counts(spark, data_dir).join(codes, "venue_code")
             .groupBy("venue_id", F.trunc("day", "month").alias("month_start"))
             .agg(F.sum("visitors").alias("gate_visitors")))
@@ -200,8 +198,7 @@ def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())
                .groupBy("area_id", F.year("date_occurred").alias("year"))
                .agg(F.count_distinct("report_no").alias("incident_reports")))
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_code", "area_id"]),
-                                materialize=False)
+    venues = read_table(spark, data_dir, "venues", ["venue_code", "area_id"])
     visitors = (daily_gate_counts(spark, data_dir).join(venues, "venue_code")
                 .groupBy("area_id", F.year("day").alias("year"))
                 .agg(F.sum("visitors").alias("gate_visitors")))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from yearlens.functions import text as tx
 from yearlens.operators.forecast import fit_trend_and_season, forecast_months, month_index
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.sampling import uniform_hash
 from yearlens.plans.attendance import monthly_venue_totals
 from yearlens.plans.incidents import current_incident_reports
+from yearlens.session import work_root
 from yearlens.sources.tables import read_table
 
 HOTSPOT_CLUSTERS = 20
@@ -82,8 +82,7 @@ def clearance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = current_incident_reports(
         spark, data_dir, ["area_id", "offense_code", "premise", "weapon_code", "victim_age",
                           "victim_sex", "occurred_time", "status"])
-    codes = broadcast_if_small(read_table(spark, data_dir, "offense_codes",
-                                          ["offense_code", "category", "severity"]), materialize=False)
+    codes = read_table(spark, data_dir, "offense_codes", ["offense_code", "category", "severity"])
     age_ok = F.coalesce(F.col("victim_age").between(1, 110), F.lit(False))
     hour = tx.hour_of_hhmm()
     return (reports.join(codes, "offense_code", "left").select(
@@ -147,6 +146,8 @@ def monthly_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = current_incident_reports(spark, data_dir, ["area_id"]).select(
         "area_id", F.trunc("occurred_on", "month").alias("month_start"))
     counts = reports.groupBy("area_id", "month_start").agg(F.count(F.lit(1)).alias("value"))
+    work_root(spark)  # makes sure of a checkpoint folder
+    counts = counts.checkpoint()  # small, and read many times by the fit
     first = counts.select(F.min("month_start")).scalar()
     last = counts.select(F.max("month_start")).scalar()
     areas = read_table(spark, data_dir, "areas", ["area_id"])

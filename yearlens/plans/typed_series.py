@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearlens.operators import series as S
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.attendance import current_attendance_figures, sum_visitors_by_year
 from yearlens.plans.incidents import current_incident_reports
@@ -102,8 +101,7 @@ def area_missing_years(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
                      & (F.col("occurred_on") < F.make_date(F.lit(hi + 1), F.lit(1), F.lit(1))))
               .select("area_id", F.year("occurred_on").cast("int").alias("year"))
               .distinct())
-    venues = broadcast_if_small(read_table(spark, data_dir, "venues", ["venue_id", "area_id"]),
-                                materialize=False)
+    venues = read_table(spark, data_dir, "venues", ["venue_id", "area_id"])
     measures = (read_table(spark, data_dir, "attendance", ["venue_id", "month_start"])
                 .join(venues, "venue_id")
                 .select("area_id", F.year("month_start").cast("int").alias("year"))
