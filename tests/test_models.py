@@ -41,6 +41,16 @@ def test_clearance_model_is_calibrated_on_held_out_reports(spark, sf001):
     assert scored.count() == scored.select("report_id").distinct().count()
 
 
+def test_clearance_model_finds_a_planted_signal(spark):
+    # Made-up reports: eight of ten with weapon w1 are cleared, two of ten with w0.
+    rows = [(f"a{i % 3}", "none", "OTHER", f"w{i % 2}", "F", 1.0, 40.0, 1.0, float(i % 24), float(i % 7 + 1), 1.0,
+             float((i % 2 == 1) != (i % 10 in (0, 1)))) for i in range(1500)]
+    frame = spark.createDataFrame(rows, [*models.CATEGORICAL, *models.NUMERIC, "cleared"])
+    fitted = models.clearance_pipeline().fit(frame.limit(1000))
+    right = fitted.transform(frame).agg(F.avg((F.col("prediction") == F.col("cleared")).cast("int"))).first()[0]
+    assert right > 0.75
+
+
 def test_attendance_forecast_beats_the_mean_on_a_held_out_year(spark, sf001):
     monthly = monthly_venue_totals(spark, sf001).withColumnRenamed("visitors", "value")
     train = monthly.where(F.col("month_start") < "2024-01-01")
@@ -61,6 +71,9 @@ def test_forecasts_cover_twelve_following_months(spark, sf001):
     att = models.attendance_forecast(spark, sf001).collect()
     venues = {r.venue_id for r in att}
     assert len(att) == 12 * len(venues)
+    last = monthly_venue_totals(spark, sf001).agg(F.max("month_start")).first()[0]
+    ahead = {12 * (r.month_start.year - last.year) + r.month_start.month - last.month for r in att}
+    assert ahead == set(range(1, 13))
     inc = models.incident_count_forecast(spark, sf001).collect()
     months = sorted({r.month_start for r in inc})
     assert len(months) == 12 and str(months[0]) == "2025-01-01"
