@@ -4,11 +4,11 @@ A word scores the log of how often it follows the word before it, relative to th
 count. Where only this document has the pair, the word scores 0.4 times its share of all
 words instead. A document's first word follows a start mark.
 
-Word counts are one table, partitioned by hash. Pairs are exploded from the texts and sent,
-packed into arrays, to the partition of their rarer word, where pair counts and that word's
-count are complete. Counts of frequent words are known everywhere: at most ``FREQUENT`` words
-can each make up one ``FREQUENT``th of the corpus. What is left, the count of a rare first
-word, is joined from the count table.
+Words and pairs each have a count table. Pairs are counted within each document before they
+leave its task, and summed again before they are shuffled. Whether other documents have a pair
+does not depend on which of its documents asks, so each pair has one score; the table of scores
+is joined back to the pairs of the documents. Both sides of that join are plain shuffles, which
+Spark can split where a pair is in very many documents.
 """
 
 from __future__ import annotations
@@ -19,12 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from yearlens.llm.scratch import Scratch
-from yearlens.llm.words import find_words, mix, text_slices, word_hashes
+from yearlens.llm.scratch import Scratch, broadcast_when_small
+from yearlens.llm.words import find_words, text_slices, word_hashes
 
 BACKOFF = 0.4
-FREQUENT = 100_000
-PAIRS_PER_PART = 500_000
 SLICE_BYTES = 4 << 20
 
 
@@ -44,13 +42,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["word", "n"])
 
 
-def _look_up(words: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Counts of frequent words; 0 for others."""
-    keys, counts = table
-    if not len(keys):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-    return np.where(keys[at] == words, counts[at], 0)
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each pair; the first word is in the upper half of ``pair``."""
+    for batch in batches:
+        for piece in text_slices(batch, slice_bytes=SLICE_BYTES):
+            word, text = _words(piece.column("text"))
+            before = np.zeros_like(word)
+            before[1:] = np.where(text[1:] == text[:-1], word[:-1], 0)
+            pair = (before.astype(np.uint64) << np.uint64(32) | word).view(np.int64)
+            order = np.lexsort((pair, text))
+            pair, text = pair[order], text[order]
+            fresh = np.ones(len(pair), bool)
+            fresh[1:] = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
+            start = np.flatnonzero(fresh)
+            yield pa.record_batch([piece.column("doc_id").take(pa.array(text[start])), pa.array(pair[start]),
+                                   pa.array(np.diff(np.append(start, len(pair))))], names=["doc_id", "pair", "n"])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -61,76 +67,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``score`` (their mean, null without words). Rows that repeat a ``doc_id``, or have none,
     are scored together. Words are told apart by 32-bit hashes.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "language-model")
+    scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select("doc_id", "text")
-    counts = scratch.save(docs.select("text").mapInArrow(_count_words, "word long, n long")
-                          .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = counts.filter("word <> 0").agg(F.sum("n")).first()[0] or 1
-    top = counts.filter((F.col("n") > total / FREQUENT) | (F.col("word") == 0)).toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((top["word"].to_numpy(), top["n"].to_numpy()))
-    parts = total // PAIRS_PER_PART + 1
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of a slice for each partition: documents, their numbers of pairs, both words."""
-        for batch in batches:
-            for piece in text_slices(batch, slice_bytes=SLICE_BYTES):
-                word, text = _words(piece.column("text"))
-                before = np.zeros_like(word)
-                before[1:] = np.where(text[1:] == text[:-1], word[:-1], 0)
-                common = _look_up(word, shared.value) > 0
-                route = word.astype(np.uint64) + np.where(common, before.astype(np.uint64) << np.uint64(32), np.uint64(0))
-                part = (mix(route + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                part, text, word, before = part[order], text[order], word[order], before[order]
-                ids = piece.column("doc_id").fill_null(0).to_numpy()
-                known = piece.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-                cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                rows = []
-                for start, stop in zip(cuts, cuts[1:]):
-                    of, first = np.unique(text[start:stop], return_index=True)
-                    sizes = np.diff(np.append(first, stop - start)).astype(np.int32)
-                    rows.append((int(part[start]), ids[of].tobytes(), known[of].tobytes(), sizes.tobytes(),
-                                 before[start:stop].tobytes(), word[start:stop].tobytes()))
-                yield pa.record_batch([pa.array(list(column), kind) for column, kind in
-                                       zip(zip(*rows) if rows else [[]] * 6, [pa.int64(), *[pa.binary()] * 5])],
-                                      names=["part", "ids", "known", "sizes", "before", "word"])
-
-    def score(table: pa.Table) -> pa.Table:
-        """Sums for each document, and for each rare first word whose count is still to come."""
-        def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-        ids, known, sizes = column("ids", np.int64), column("known", bool), column("sizes", np.int32)
-        before, word = column("before", np.uint32), column("word", np.uint32)
-        _, doc = np.unique(np.stack([ids, known], axis=1), axis=0, return_inverse=True)
-        doc = np.repeat(doc.ravel(), sizes)
-        where = np.zeros(doc.max() + 1, np.int64)
-        where[doc] = np.repeat(np.arange(len(ids)), sizes)
-        _, pair, pairs = np.unique(before.astype(np.uint64) << np.uint64(32) | word, return_inverse=True, return_counts=True)
-        _, own, owned = np.unique(pair * (doc.max() + 1) + doc, return_inverse=True, return_counts=True)
-        _, single, singles = np.unique(word, return_inverse=True, return_counts=True)
-        frequent = _look_up(word, shared.value)
-        of_word = np.where(frequent > 0, frequent, singles[single])
-        of_before = _look_up(before, shared.value)
-        seen = pairs[pair] > owned[own]
-        logs = np.where(seen, np.log(pairs[pair]) - np.log(np.maximum(of_before, 1)), np.log(BACKOFF * of_word / total))
-        missing = np.where(seen & (of_before == 0), before, 0).astype(np.int64)
-        order = np.lexsort((missing, doc))
-        start = np.flatnonzero((np.diff(doc[order], prepend=-1) != 0) | (np.diff(missing[order], prepend=-1) != 0))
-        at = where[doc[order][start]]
-        return pa.table({
-            "doc_id": pa.array(ids[at], mask=~known[at]),
-            "missing": pa.array(missing[order][start], mask=missing[order][start] == 0),
-            "n_words": np.diff(np.append(start, len(order))), "n_backed_off": np.add.reduceat((~seen[order]).astype(np.int64), start),
-            "log_score": np.add.reduceat(logs[order], start)})
-
-    sums = scratch.save(
-        docs.mapInArrow(explode, "part long, ids binary, known binary, sizes binary, before binary, word binary")
-        .groupBy("part").applyInArrow(score, "doc_id long, missing long, n_words long, n_backed_off long, log_score double"), "sums")
-    late = (sums.filter("missing is not null").join(counts, F.col("missing") == F.col("word"))
-            .withColumn("log_score", F.col("log_score") - F.col("n_words") * F.log("n")).select(*sums.columns))
-    whole = (sums.filter("missing is null").unionByName(late).groupBy("doc_id")
-             .agg(*(F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score"))).withColumnRenamed("doc_id", "_id"))
+    words = scratch.save(docs.select("text").mapInArrow(_count_words, "word long, n long")
+                         .groupBy("word").agg(F.sum("n").alias("word_n")), "words")
+    total = words.filter("word <> 0").agg(F.sum("word_n")).first()[0] or 1
+
+    counted = docs.mapInArrow(_count_pairs, "doc_id long, pair long, n long")
+    pairs = counted.groupBy("pair").agg(F.sum("n").alias("pair_n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                        F.max(F.isnull("doc_id")).alias("unnamed"))
+    shared = F.coalesce((F.col("low") < F.col("high")) | F.col("unnamed"), F.lit(False)) & F.col("low").isNotNull()
+    needed = F.when(F.col("shared"), F.shiftrightunsigned("pair", 32)).otherwise(F.col("pair").bitwiseAND(0xFFFFFFFF))
+    log = F.when(F.col("shared"), F.log("pair_n") - F.log("word_n")).otherwise(F.log(F.lit(BACKOFF) * F.col("word_n") / total))
+    scores = scratch.save(
+        pairs.select("pair", "pair_n", shared.alias("shared")).join(broadcast_when_small(words), needed == F.col("word"))
+        .select("pair", "shared", log.alias("log")), "pairs")
+    scratch.drop("words")
+
+    whole = (counted.join(scores, "pair").groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.sum("n").alias("n_words"), F.sum(F.when(F.col("shared"), 0).otherwise(F.col("n"))).alias("n_backed_off"),
+                  F.sum(F.col("n") * F.col("log")).alias("log_score")))
     return (docs.select("doc_id").distinct().join(whole, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
             .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n_backed_off", F.lit(0)).alias("n_backed_off"),
                     F.coalesce("log_score", F.lit(0.0)).alias("log_score"), (F.col("log_score") / F.col("n_words")).alias("score")))
