@@ -41,7 +41,6 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.by_decimal = {str(rank): token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.trie: list[dict[int, int]] = [{}]   # node: byte -> node
         self.ending: list[int | None] = [None]    # node: the token that ends there
@@ -189,7 +188,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode every whole text, decode the ids again, and return digests of both.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one
-    space) and ``decoded_sha256`` (of the decoded bytes), one row per input row. A null text
+    space) and ``decoded_sha256`` (of the text as it is decoded, piece by piece), one row per input row. A null text
     counts as empty: no tokens, and the digests of nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -205,7 +204,10 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     parts = ids.split()
                     counts.append(len(parts))
                     coded.append(hashlib.sha256(ids.encode()).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join(map(bpe.by_decimal.__getitem__, parts))).hexdigest())
+                    digest = hashlib.sha256()
+                    for part in bpe.decode_stream(map(int, parts)):
+                        digest.update(part.encode())
+                    decoded.append(digest.hexdigest())
                 yield pa.record_batch([piece.column("doc_id"), pa.array(counts, pa.int64()), pa.array(coded, pa.string()),
                                        pa.array(decoded, pa.string())],
                                       names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
