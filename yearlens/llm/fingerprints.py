@@ -21,7 +21,7 @@ PART_DIGESTS = 14
 #: Where a paragraph ends: at a line's end, and after sentences that end in one of these
 #: letters, about every third. Long lines have several parts that way, wherever they begin.
 PARAGRAPH_END = r"\n|(?<=[a-eg-k][.!?]) "
-BUCKET_ROWS = 2_000
+BUCKET_ROWS, MOST_RANGES = 2_000, 20_000
 _LOW = 0xFFFF
 
 
@@ -129,21 +129,36 @@ def differences(pairs: DataFrame, scratch: Scratch) -> DataFrame:
         pending = _split(stuck, level)
 
 
+def id_ranges(docs: DataFrame) -> Column:
+    """The range of each row's ``doc_id``: higher for higher ids, below 0 without an id.
+
+    Bounds are quantiles of the ids, so ranges are even however the ids are spread. Rows without
+    an id are dealt to ranges by a hash of their text, the lowest hashes to the highest range.
+    """
+    named, rows = docs.agg(F.count("doc_id"), F.count("*")).first()
+    ranges, nameless = (min(MOST_RANGES, n // BUCKET_ROWS + 1) for n in (named, rows - named))
+    shares = [k / ranges for k in range(1, ranges)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * ranges))).first()[0] if shares else []
+    bounds = F.split(F.lit(",".join(map(str, sorted(set(found))))), ",").cast("array<bigint>")
+    # Binary search: how many bounds are not above the id. Beyond the last bound, get() is null.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(found).bit_length())))) if found else F.array().cast("array<int>")
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    part = F.shiftright((F.shiftright(F.xxhash64("text"), 44) + (1 << 19)) * F.lit(nameless), 20)
+    return F.when(F.col("doc_id").isNull(), -1 - part).otherwise(place).cast("long")
+
+
 def with_next_text(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``next_text``: that of the next row by descending ``doc_id``, after the last the first.
 
     Rows without an id come last; equal ids are ordered by a hash of their text. Documents are
-    dealt to ranges of ids, and each range also gets the first document of the one below it,
-    so every text is moved once and no task sees more than its range. Ranges have the same
-    width, so they are as even as the ids are.
+    dealt to ranges of about as many rows each, and each range also gets the first document of
+    the one below it, so every text is moved once and no task sees more than its range.
     """
-    lowest = -(1 << 63)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("doc_id", F.lit(lowest)).alias("_key"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // max(1, rows // BUCKET_ROWS)))
-    docs = docs.withColumn("_range", F.when(F.col("doc_id").isNull(), -1).otherwise(
-        F.floor((F.col("doc_id") - F.lit(low or 0)) / width)).cast("long"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    without = F.col("doc_id").isNull()
+    docs = docs.withColumn("_range", id_ranges(docs)).withColumn("_key", F.struct(
+        (~without).alias("named"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.when(without, F.bitwise_not(F.xxhash64("text"))).otherwise(F.lit(0)).alias("hash")))
     # One row for every range, a few thousandths of the documents.
     tops = docs.groupBy("_range").agg(F.max("_key").alias("_top"))
     downward = Window.orderBy(F.desc("_range"))
