@@ -15,6 +15,7 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -146,14 +147,15 @@ class ByteBPE:
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Decode ids one by one; characters appear once their last byte has come.
+    def decode_stream(self, ids: Iterable[int], at_once: int = 1) -> Iterator[str]:
+        """Decode ids, ``at_once`` for each piece; characters appear once their last byte has come.
 
         Bytes that are not UTF-8 become the replacement character.
         """
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            if part := machine.decode(self.tokens[token]):
+        ids = iter(ids)
+        while some := list(islice(ids, at_once)):
+            if part := machine.decode(self.decode_bytes(some)):
                 yield part
         if part := machine.decode(b"", final=True):
             yield part
@@ -205,7 +207,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     counts.append(len(parts))
                     coded.append(hashlib.sha256(ids.encode()).hexdigest())
                     digest = hashlib.sha256()
-                    for part in bpe.decode_stream(map(int, parts)):
+                    for part in bpe.decode_stream(map(int, parts), 1000):
                         digest.update(part.encode())
                     decoded.append(digest.hexdigest())
                 yield pa.record_batch([piece.column("doc_id"), pa.array(counts, pa.int64()), pa.array(coded, pa.string()),
