@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yearlens.llm import (byte_pairs, embeddings, fingerprints, language_model, main_text, mixing,
-                          near_duplicates, quality, secrets, toxicity)
+                          near_duplicates, personal_data, quality, search, secrets, toxicity)
 from yearlens.sources.tables import read_table
 
 
@@ -72,3 +72,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual every document's words are, given the whole corpus."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, to find leaked test passages."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, as counts and spans."""
+    return personal_data.personal_data_report(read_table(spark, data_dir, "documents"))

@@ -58,8 +58,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def find_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Find the words of every text; a null text has none."""
+def find_words(texts: pa.Array, lower: bool = True, gaps: np.ndarray | None = None) -> Words:
+    """Find the words of every text; a null text has none.
+
+    ``gaps`` tells for each of the 256 byte values whether it separates words, where this is
+    not white space.
+    """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
@@ -69,7 +73,7 @@ def find_words(texts: pa.Array, lower: bool = True) -> Words:
     ends = offsets - low
     if lower:
         data = data + ((data - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
-    space = (data == 32) | ((data - np.uint8(9)) < 5)
+    space = (data == 32) | ((data - np.uint8(9)) < 5) if gaps is None else gaps[data]
     inside = ~space
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
