@@ -1,40 +1,40 @@
 """Near-duplicate documents by a multi-index Hamming join over MinHash signatures.
 
 Every distinct shingle set gets a signature of 16-bit MinHash values. Signatures are cut
-into chunks; two signatures that differ in fewer than ``chunks * (errors + 1)`` positions
-have, by the pigeonhole principle, a chunk with at most ``errors`` differing positions.
-Each chunk is therefore indexed once for every choice of ``errors`` positions to leave out,
-and sets that share an index key are candidates. Candidates are confirmed on full sets.
-
-No step pairs up all members of a group. Equal sets are one node from the start. Sharers of
-a key are first compared with single members of that key, then each with the sharer whose
-sketch is closest; what those links connect needs no further comparison, and all pairs
-between different components are compared afterwards.
+into chunks; two signatures that differ in fewer than ``CHUNKS * (ERRORS + 1)`` positions
+have, by the pigeonhole principle, a chunk with at most ``ERRORS`` differing positions.
+Each chunk is therefore indexed once for every choice of ``ERRORS`` positions to leave out.
+Sets that share an index key are candidates, and every candidate is settled on full sets.
+
+No step pairs up all members of a group. Equal sets are one node from the start, and keys
+that the same sets share count once. Each set is first compared with a few leaders: those of
+its sharers that have the most sharers themselves, as the original of many copies does. Sets
+with the same leader are connected. What is left are sharers of a key with different leaders;
+these meet in blocks of bounded size, where a found link makes further comparisons between
+the same two groups needless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from yearlens.llm.arrays import spare_name
 from yearlens.llm.components import connected_components
 from yearlens.llm.scratch import Scratch, broadcast_when_small
 from yearlens.llm.words import find_words, mix, shingles, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-CHUNKS, CHUNK_SIZE, ERRORS = 12, 7, 1
-STAR_ROUNDS = 3
-
-# A sketch estimates a similarity of 0.75 with a standard error of at most 0.02; pairs that
-# it puts three such errors lower are not worth confirming.
-BINS, LEAST_ESTIMATE = 512, 0.69
-BLOCK_SETS = 1024
+#: A pair of similarity 0.75 shares a key with a chance of 0.99998.
+CHUNKS, CHUNK_SIZE, ERRORS = 14, 6, 1
+LEADERS = 3
+#: Members of all sets in one block, about.
+BLOCK_MEMBERS = 1 << 19
 
 _SEEDS = mix(np.arange(1, 2 * CHUNKS * CHUNK_SIZE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -61,20 +61,6 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One byte of the smallest member in each of ``BINS`` hash ranges; 0 where there is none.
-
-    The share of equal bytes among bins that either set fills estimates their similarity.
-    """
-    out = np.zeros((len(first) - 1, BINS), np.uint8)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    cell = (values >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
-    least = np.ones(len(values), bool)  # members are sorted within each set
-    least[1:] = (cell[1:] != cell[:-1]) | (row[1:] != row[:-1])
-    out[row[least], cell[least]] = (mix(values[least]) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-    return out
-
-
 def _set_ids(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One identifier per non-empty set, equal for equal sets."""
     return mix(np.add.reduceat(mix(values + np.uint64(1)), first[:-1])).view(np.int64)
@@ -88,16 +74,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = np.diff(first)
             full = np.flatnonzero(count)
             ids = np.zeros(len(count), np.int64)
-            blobs, marks = np.full(len(count), None, object), np.full(len(count), None, object)
+            blobs = np.full(len(count), None, object)
             if len(full):
                 starts = np.append(first[full], len(values))
                 ids[full] = _set_ids(values, starts)
                 blobs[full] = [row.tobytes() for row in signatures(values, starts)]
-                marks[full] = [row.tobytes() for row in sketches(values, starts)]
             yield pa.record_batch([piece.column("doc_id"), pa.array(count, pa.int64()),
-                                   pa.array(ids, mask=count == 0), pa.array(blobs, pa.binary()),
-                                   pa.array(marks, pa.binary())],
-                                  names=["doc_id", "n_shingles", "set_id", "signature", "sketch"])
+                                   pa.array(ids, mask=count == 0), pa.array(blobs, pa.binary())],
+                                  names=["doc_id", "n_shingles", "set_id", "signature"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,83 +89,13 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), 2000):
             piece = batch.slice(start, 2000)
             if len(piece):
-                keys = index_keys(_matrix(piece.column("signature"), np.uint16))
+                keys = index_keys(np.frombuffer(b"".join(piece.column("signature").to_pylist()), np.uint16).reshape(len(piece), -1))
                 repeat = np.repeat(np.arange(len(piece)), keys.shape[1])
                 yield pa.record_batch([pa.array(keys.ravel()), piece.column("set_id").take(pa.array(repeat)),
                                        piece.column("n_shingles").take(pa.array(repeat))],
                                       names=["key", "set_id", "n_shingles"])
 
 
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
-
-
-def _columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    out = {c: batch.column(c).to_numpy() for c in ("set_id", "n_shingles", "component", "block")}
-    out["mark"] = np.stack([batch.column(c).to_numpy() for c in ("key", "low", "high")], axis=1)
-    out["sketch"] = _matrix(batch.column("sketch"), np.uint8)
-    out["keys"] = index_keys(_matrix(batch.column("signature"), np.uint16))
-    return out
-
-
-def _similar_sharers(group: dict[str, np.ndarray], closest: bool) -> tuple[list, list]:
-    """Pairs of one key in different components that look similar, each at its first key only.
-
-    With ``closest``, each set is paired with the most similar looking of those after it.
-    """
-    key, low, high = group["mark"][0]
-    size, component, block, sketch = (group[c] for c in ("n_shingles", "component", "block", "sketch"))
-    left, right = [], []
-    for i in range(len(size) - 1):
-        fits = ((component[i + 1:] != component[i])
-                & (np.minimum(size[i + 1:], size[i]) * 100 >= SIMILARITY_PERCENT * np.maximum(size[i + 1:], size[i])))
-        if low != high:
-            fits &= block[i + 1:] != block[i]
-        j = i + 1 + np.flatnonzero(fits)
-        if len(j):
-            filled = ((sketch[j] | sketch[i]) != 0).sum(1)
-            equal = ((sketch[j] == sketch[i]) & (sketch[i] != 0)).sum(1)
-            alike = equal / filled
-            j, alike = j[alike >= LEAST_ESTIMATE], alike[alike >= LEAST_ESTIMATE]
-        if len(j):
-            here = group["keys"][i][(group["keys"][j] == group["keys"][i]).argmax(1)] == key
-            j, alike = j[here], alike[here]
-            if closest and len(j):
-                j = j[[alike.argmax()]]
-            left += [group["set_id"][i]] * len(j)
-            right += group["set_id"][j].tolist()
-    return left, right
-
-
-def _compare_sharers(batches: Iterator[pa.RecordBatch], closest: bool = False) -> Iterator[pa.RecordBatch]:
-    """Compare sharers of each key, block by block; rows come sorted by key and blocks."""
-    held: list[dict[str, np.ndarray]] = []
-    left, right = [], []
-
-    def compare() -> None:
-        group = held[0] if len(held) == 1 else {c: np.concatenate([x[c] for x in held]) for c in held[0]}
-        a, b = _similar_sharers(group, closest)
-        left.extend(a)
-        right.extend(b)
-        held.clear()
-
-    for whole in batches:
-        for start in range(0, len(whole), 4096):
-            batch = _columns(whole.slice(start, 4096))
-            mark = batch["mark"]
-            cuts = [0, *(np.flatnonzero((mark[1:] != mark[:-1]).any(1)) + 1).tolist(), len(mark)]
-            for first, stop in zip(cuts, cuts[1:]):
-                if held and (mark[first] != held[0]["mark"][0]).any():
-                    compare()
-                held.append({c: x[first:stop] for c, x in batch.items()})
-            yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
-            left.clear()
-            right.clear()
-    if held:
-        compare()
-    yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
-
-
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_slices(batch):
@@ -195,62 +109,102 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       names=["set_id", "members"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """Pairs ``(a, b)`` of sets whose Jaccard similarity reaches the threshold on full sets."""
-    pairs = scratch.save(pairs, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = scratch.save(wanted.join(sets.select("set_id", "holder"), "set_id").select("holder").distinct(),
-                           f"{name}-holders")
-    texts = docs.select("doc_id", "text").join(
-        broadcast_when_small(holders), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    members = scratch.save(texts.mapInArrow(_full_sets, "set_id long, members array<long>")
-                           .dropDuplicates(["set_id"]), f"{name}-sets")
-    both = (pairs.join(members.withColumnsRenamed({"set_id": "a", "members": "left"}), "a")
-            .join(members.withColumnsRenamed({"set_id": "b", "members": "right"}), "b")
-            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
-    links = scratch.save(both.filter(
-        F.col("shared") * 100 >= SIMILARITY_PERCENT * (F.size("left") + F.size("right") - F.col("shared")))
-        .select("a", "b"), f"{name}-links")
-    scratch.drop(f"{name}-pairs", f"{name}-holders", f"{name}-sets")
-    return links
-
-
-def _sizes_fit(a: str, b: str) -> Column:
-    """Sets of too different sizes cannot be similar enough."""
-    return F.least(a, b) * 100 >= SIMILARITY_PERCENT * F.greatest(a, b)
-
-
-def _labelled(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Index rows with the component that their set belongs to so far."""
-    if groups is None:
-        return shared.withColumn("component", F.col("set_id"))
-    return (shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")))
-
-
-def _stars(labelled: DataFrame, turn: int) -> DataFrame:
-    """For each set, the most frequent among one pseudo-random sharer of each of its keys."""
-    leaders = labelled.groupBy("key").agg(
-        F.min_by(F.struct("set_id", "n_shingles", "component"),
-                 F.xxhash64("set_id", "key", F.lit(turn))).alias("leader"))
-    return (labelled.join(leaders, "key")
-            .filter((F.col("component") != F.col("leader.component")) & _sizes_fit("n_shingles", "leader.n_shingles"))
-            .groupBy(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).count()
-            .groupBy("a").agg(F.max_by("b", F.struct("count", F.xxhash64("b"))).alias("b")))
-
-
-def _still_apart(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sharers of keys that span several components, in pairs of blocks of bounded size."""
-    split = (labelled.groupBy("key").agg(F.count("*").alias("sharers"), F.min("component").alias("low"),
-                                         F.max("component").alias("high"))
-             .filter("low < high").select("key", F.ceil(F.col("sharers") / BLOCK_SETS).cast("int").alias("blocks")))
-    across = (labelled.join(split, "key")
-              .join(sets.select("set_id", "signature", "sketch"), "set_id")
-              .withColumn("block", F.pmod("set_id", "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return (across.select("key", "low", "high", "block", "set_id", "n_shingles", "component", "signature", "sketch")
-            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+def _similar(shared: Column, left: Column, right: Column) -> Column:
+    """Whether sets of two sizes with so many shared members reach the threshold."""
+    return shared * 100 >= SIMILARITY_PERCENT * (left + right - shared)
+
+
+def _leader_links(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """For each set the most shared of its leaders that it is similar to: ``set_id``, ``leader``."""
+    fame = shared.groupBy("set_id").agg(F.sum(F.col("sharers") * F.col("weight")).alias("fame"))
+    famous = shared.select("key", "set_id").join(fame, "set_id").groupBy("key").agg(
+        F.max(F.struct("fame", "set_id")).alias("leader"))
+    pairs = (shared.select("key", "set_id").join(famous, "key").filter("leader.set_id <> set_id")
+             .groupBy("set_id").agg(F.slice(F.sort_array(F.collect_set("leader"), asc=False), 1, LEADERS).alias("leaders"))
+             .select("set_id", F.explode("leaders").alias("leader")).select("set_id", "leader.fame", F.col("leader.set_id").alias("leader")))
+    compared = (pairs.join(members, "set_id").withColumnRenamed("members", "own")
+                .join(members.withColumnRenamed("set_id", "leader"), "leader"))
+    return (compared.filter(_similar(F.size(F.array_intersect("own", "members")), F.size("own"), F.size("members")))
+            .groupBy("set_id").agg(F.max_by("leader", F.struct("fame", "leader")).alias("leader")))
+
+
+def _still_apart(shared: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
+    """Sharers of keys that lie in different groups, dealt to pairs of blocks of bounded size.
+
+    The members of a key's largest group need no comparison with each other, only with the
+    rest; so there are pairs of blocks of the rest, and of the rest with the largest group.
+    """
+    rows = (shared.select("key", "set_id", "n_shingles").join(labels, "set_id", "left")
+            .withColumn("label", F.coalesce("label", "set_id")))
+    by_label = rows.groupBy("key", "label").agg(F.sum("n_shingles").alias("size"))
+    size = F.struct("size", "label")
+    keys = (by_label.groupBy("key").agg(F.count("*").alias("labels"), F.max(size).alias("largest"), F.sum("size").alias("total"))
+            .filter("labels > 1")
+            .select("key", F.col("largest.label").alias("largest"),
+                    F.ceil((F.col("total") - F.col("largest.size")) / BLOCK_MEMBERS).alias("rest_blocks"),
+                    F.ceil(F.col("largest.size") / BLOCK_MEMBERS).alias("blocks")))
+    rest = F.col("label") != F.col("largest")
+    own = F.pmod("set_id", F.when(rest, F.col("rest_blocks")).otherwise(F.col("blocks")))
+    # Blocks of the rest have numbers from 0, those of the largest group from -1 down.
+    met = F.when(rest, F.sequence(-F.col("blocks"), F.col("rest_blocks") - 1)).otherwise(F.sequence(F.lit(0), F.col("rest_blocks") - 1))
+    dealt = (rows.join(keys, "key").withColumn("block", F.when(rest, own).otherwise(-1 - own))
+             .withColumn("other", F.explode(met))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "label",
+                     (~rest).alias("largest")))
+    return (dealt.join(members, "set_id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different groups in each pair of blocks; rows come sorted by these."""
+    held: list[pa.RecordBatch] = []
+    mark = None
+    parent: dict[int, int] = {}  # groups that links found in this task connect
+
+    def root(label: int) -> int:
+        while label in parent:
+            label = parent[label]
+        return label
+
+    def links() -> pa.RecordBatch:
+        block = pa.Table.from_batches(held).combine_chunks()
+        sets, members = block["set_id"].to_numpy(), block["members"].combine_chunks()
+        roots = np.array([root(label) for label in block["label"].to_pylist()])
+        first = np.append(0, np.cumsum(block["members"].combine_chunks().value_lengths().to_numpy()))
+        size = np.diff(first)
+        holder = np.repeat(np.arange(len(size)), size)
+        _, value = np.unique(members.flatten().to_numpy(), return_inverse=True)
+        order = np.argsort(value, kind="stable")
+        posting, start = holder[order], np.append(0, np.cumsum(np.bincount(value)))
+        a, b = [], []
+        for row in np.flatnonzero(~block["largest"].to_numpy(zero_copy_only=False)):
+            if (roots == roots[row]).all():
+                continue
+            own = value[first[row]:first[row + 1]]
+            count = start[own + 1] - start[own]
+            place = np.arange(count.sum()) + np.repeat(start[own] - np.append(0, np.cumsum(count)[:-1]), count)
+            shared = np.bincount(posting[place], minlength=len(size))
+            similar = (shared * 100 >= SIMILARITY_PERCENT * (size + size[row] - shared)) & (roots != roots[row])
+            for other in np.unique(np.where(similar, roots, roots[row])):
+                if other != roots[row]:
+                    a.append(sets[row])
+                    b.append(sets[np.argmax(similar & (roots == other))])
+                    parent[int(other)] = int(roots[row])
+            roots[similar | np.isin(roots, np.unique(roots[similar]))] = roots[row]
+        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    for batch in batches:
+        marks = np.stack([batch.column(c).to_numpy() for c in ("key", "low", "high")], axis=1)
+        cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1).tolist(), len(marks)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if begin == end:
+                continue
+            if held and (marks[begin] != mark).any():
+                yield links()
+                held.clear()
+            mark = marks[begin].copy()
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield links()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -266,37 +220,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
-    rows = scratch.save(docs.mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_id long, signature binary, sketch binary"), "rows")
-    sets = scratch.save(rows.filter("set_id is not null").groupBy("set_id", "n_shingles", "signature", "sketch")
-                        .agg(F.min("doc_id").alias("holder")), "distinct")
-
-    # Keys that two or more sets share.
-    index = sets.select("set_id", "n_shingles", "signature").mapInArrow(
-        _index, "key long, set_id long, n_shingles long")
-    repeated = (index.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                .filter("low < high").select("key"))
-    shared = scratch.save(index.join(repeated, "key"), "shared")
-
-    # Compare each set with one sharer of its keys, in a few rounds with other choices.
-    groups = None
-    for turn in range(STAR_ROUNDS):
-        found = _confirmed(_stars(_labelled(shared, groups), turn), docs, sets, scratch, f"stars-{turn}")
-        groups = connected_components(found, scratch, f"groups-{turn}", groups)
-
-    # Then compare those that share a key but still lie in different components: first each
-    # with the closest one, which connects most of what belongs together, then all.
-    for name, compare in (("closest", partial(_compare_sharers, closest=True)), ("all", _compare_sharers)):
-        rest = _still_apart(_labelled(shared, groups), sets).mapInArrow(compare, "a long, b long")
-        found = _confirmed(rest, docs, sets, scratch, f"{name}-sharers")
-        groups = connected_components(found, scratch, name, groups)
-
-    members = (sets.select("set_id", "holder").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    names = members.groupBy("component").agg(F.min("holder").alias("component_id"))
-    named = members.join(names, "component").select("set_id", "component_id")
-    scratch.drop("shared")
-    return (rows.drop("signature", "sketch").join(named, "set_id", "left")
+    rows = scratch.save(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, signature binary"), "rows")
+    sets = rows.filter("set_id is not null").groupBy("set_id", "n_shingles", "signature").agg(F.min("doc_id").alias("holder"))
+
+    # Index keys with two or more sets; of keys with the same sets, one.
+    index = sets.mapInArrow(_index, "key long, set_id long, n_shingles long")
+    keys = (index.groupBy("key").agg(F.count("*").alias("sharers"), F.bit_xor(F.xxhash64("set_id")).alias("sum"),
+                                     F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+            .filter("low < high").groupBy("sharers", "sum", "low", "high").agg(F.min("key").alias("key"), F.count("*").alias("weight")))
+    shared = scratch.save(index.join(keys.select("key", "sharers", "weight"), "key"), "shared")
+
+    # Full sets of all that share a key, from one document each.
+    wanted = shared.select("set_id").distinct()
+    holders = scratch.save(sets.select("set_id", "holder").join(wanted, "set_id").select("holder").distinct(), "holders")
+    texts = docs.join(broadcast_when_small(holders), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    members = scratch.save(texts.mapInArrow(_full_sets, "set_id long, members array<long>").dropDuplicates(["set_id"]), "members")
+
+    led = scratch.save(_leader_links(shared, members), "led")
+    # A leader's followers carry its name, and so does the leader itself.
+    labels = (led.select("set_id", F.col("leader").alias("label"), F.lit(0).alias("leads"))
+              .unionByName(led.select(F.col("leader").alias("set_id"), F.col("leader").alias("label"), F.lit(1).alias("leads")))
+              .groupBy("set_id").agg(F.max_by("label", "leads").alias("label")))
+    found = _still_apart(shared, labels, members).mapInArrow(_compare, "a long, b long")
+    links = found.unionByName(led.select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
+    groups = connected_components(links, scratch, "groups")
+
+    named = (rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    names = scratch.save(named.groupBy("component").agg(F.min("holder").alias("component_id")), "names")
+    named = named.join(names, "component").select("set_id", "component_id")
+    scratch.drop("shared", "members", "holders", "led")
+    return (rows.drop("signature").join(named, "set_id", "left")
             .withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
@@ -309,7 +263,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     texts, all stay. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs)
-    dropped = groups.filter("not kept").select("doc_id").distinct()
+    name = spare_name(docs, "dropped")
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias(name)).distinct()
     # Joined by doc_id, rows are already where repeated ones meet.
-    return (docs.join(dropped.withColumnRenamed("doc_id", "_id").hint("merge"), F.col("doc_id") == F.col("_id"), "left_anti")
+    return (docs.join(dropped.hint("merge"), F.col("doc_id") == F.col(name), "left_anti")
             .dropDuplicates())
