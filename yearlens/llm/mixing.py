@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from yearlens.llm.arrays import spare_name
 from yearlens.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -117,8 +118,8 @@ def source_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Repeat or leave out rows as the mix says; all columns of ``docs`` stay."""
-    copies = (source_mix(docs).groupBy("source", "doc_id").agg(F.max("copies").alias("_copies"))
-              .withColumnsRenamed({"source": "_source", "doc_id": "_id"}).filter("_copies > 0"))
-    on = docs["source"].eqNullSafe(F.col("_source")) & docs["doc_id"].eqNullSafe(F.col("_id"))
-    return (docs.join(copies, on).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    source, doc_id, copies = (spare_name(docs, name) for name in ("of_source", "of_id", "copies"))
+    taken = (source_mix(docs).groupBy(F.col("source").alias(source), F.col("doc_id").alias(doc_id))
+             .agg(F.max("copies").alias(copies)).filter(F.col(copies) > 0))
+    on = F.col("source").eqNullSafe(F.col(source)) & F.col("doc_id").eqNullSafe(F.col(doc_id))
+    return docs.join(taken, on).select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias(copies)).select(*docs.columns)

@@ -156,7 +156,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """
     labels = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select("doc_id", label)
     share = min(1.0, most / max(labels.count(), 1))
-    picked = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = labels.filter(F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= share)
     picked = picked.groupBy("doc_id").agg(F.max(label).alias("label"))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label")
 

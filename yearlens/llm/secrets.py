@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from yearlens.llm.arrays import in_blocks, let, spare_name, walk
 from yearlens.llm.scratch import Scratch
 
 
@@ -38,6 +39,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 PLACEHOLDER = "[secret]"
+_SPAN = "struct<start:int,end:int,kind:int>"
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -90,23 +92,20 @@ def _spans(text: Column, rule: Rule) -> Column:
 
     The parts between the matches and the matches themselves add up to their positions.
     """
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,kind:int>>")
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["between"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["between"])
         end = start + F.length(part["match"])
         fits = part["match"].isNotNull()
         if rule.least:
             fits &= F.length(F.regexp_extract(part["match"], rule.pattern, rule.group)) >= rule.least
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(RULES.index(rule)).alias("kind"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(fits, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return F.coalesce(end, start), F.when(fits, span)
 
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("between"), found.alias("match"))
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
+    walked = let(parts, lambda parts: walk(parts, F.lit(0), step, _SPAN))
+    return F.when(text.rlike(rule.pattern), walked).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def candidates(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -135,17 +134,18 @@ def find_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "secrets")
     docs = docs.drop(column)
-    allowed = candidates(docs, scratch).withColumnsRenamed({"doc_id": "_id", "rules": "_rules"})
+    id_name, rules = spare_name(docs, "candidate"), spare_name(docs, "rules")
+    allowed = candidates(docs, scratch).withColumnsRenamed({"doc_id": id_name, "rules": rules})
     text = F.coalesce("text", F.lit(""))
-    none = F.array().cast("array<struct<start:int,end:int,kind:int>>")
+    none = F.array().cast(f"array<{_SPAN}>")
     found = []
     for i, rule in enumerate(RULES):
         if trigram_query(rule.pattern):
-            found.append(F.when(F.col("doc_id").isNull() | F.array_contains("_rules", i), _spans(text, rule)).otherwise(none))
+            found.append(F.when(F.col("doc_id").isNull() | F.array_contains(rules, i), _spans(text, rule)).otherwise(none))
         else:
             found.append(_spans(text, rule))
     # Texts are shuffled at every size: how many candidates there are decides nothing.
-    return (docs.join(allowed.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
+    return (docs.join(allowed.hint("merge"), F.col("doc_id") == F.col(id_name), "left")
             .withColumn(column, F.array_sort(F.concat(*found)))
             .select(*docs.columns, column))
 
@@ -155,18 +155,24 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     Keeps all rows and columns; an ``n_chars`` column follows the new text.
     """
-    found = find_secrets(docs, "_secrets")
-
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["out"], before, F.lit(PLACEHOLDER))).otherwise(done["out"]).alias("out"))
-
-    clean = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    changed = F.size("_secrets") > 0
-    out = found.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
+    secrets = spare_name(docs, "secrets")
+    found = find_secrets(docs, secrets)
+    text, end = F.col("text"), F.length("text")
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.struct(at.alias("start"), span["start"].alias("end")))
+
+    def cut(block: Column) -> Column:
+        """Texts of neighbouring pieces, looked up in the part of the text that holds them."""
+        first = block[0]["start"]
+        return let(F.substring(text, first + 1, F.element_at(block, -1)["end"] - first), lambda part: F.transform(
+            block, lambda piece: F.substring(part, piece["start"] - first + 1, piece["end"] - piece["start"])))
+
+    ended = F.concat(F.col(secrets), F.array(F.struct(end.alias("start"), end.alias("end"), F.lit(0).alias("kind"))))
+    pieces = let(ended, lambda spans: walk(spans, F.lit(0), step, "struct<start:int,end:int>"))
+    clean = let(pieces, lambda pieces: F.array_join(F.flatten(F.transform(in_blocks(pieces), cut)), PLACEHOLDER))
+    changed = F.size(secrets) > 0
+    out = found.withColumn("text", F.when(changed, clean).otherwise(text))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

@@ -9,9 +9,11 @@ matches, in total and by length.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -108,8 +110,10 @@ class ToxicityModel:
         matches = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)] if len(automaton) else []
         if not matches:
             return 0.0, 0.0
-        spared = [(start, end) for start, end, weight in matches if not weight]
-        total = sum(weight for start, end, weight in matches if not any(a <= start and end <= b for a, b in spared))
+        spared = sorted((start, end) for start, end, weight in matches if not weight)
+        begins, reach = [-1, *(start for start, _ in spared)], [-1, *accumulate((end for _, end in spared), max)]
+        # The exceptions that begin before a match cover it if one of them reaches its end.
+        total = sum(weight for start, end, weight in matches if reach[bisect_right(begins, start) - 1] < end)
         return math.log1p(total), math.log1p(100 * total / (len(text) / 6 + 10))
 
     def probability(self, measures: np.ndarray) -> np.ndarray:
