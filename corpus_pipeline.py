@@ -1,4 +1,10 @@
-"""Prepare a training corpus: drop junk and near-duplicates, redact secrets, mix, tokenise."""
+"""Prepare a training corpus: drop junk and near-duplicates, redact secrets, mix, tokenise.
+
+Every stage keeps all columns, whatever their names. A null text counts as an empty one, which
+the quality classifier scores like any other. Exactly repeated rows are one document from the
+second stage on. Rows without ``doc_id`` are never near-duplicates of others, and a missing
+source is a source of its own. An empty table passes through.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yearlens.llm import byte_pairs, mixing, near_duplicates, quality, secrets
+from yearlens.llm.arrays import spare_name
 from yearlens.llm.scratch import Scratch
 from yearlens.sources.tables import read_table
 
@@ -14,8 +21,8 @@ from yearlens.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the folder's labels, rejects."""
     model = quality.train_quality(docs, read_table(spark, data_dir, "labels"))
-    scored = quality.score_quality(docs, model, "_score")
-    return scored.filter(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
+    score = spare_name(docs, "score")
+    return quality.score_quality(docs, model, score).filter(F.col(score) >= quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
