@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "areas", "offense_codes", "venues", "incidents", "incident_lines", "incident_updates",
-    "attendance", "attendance_lines",
+    "attendance", "attendance_lines", "venue_locations",
 )
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import compare_query, duck
-from yearlens.plans import attendance, compare, export_lines, incidents, typed_series, updates
+from yearlens.plans import attendance, compare, export_lines, history, incidents, nearby, typed_series, updates
 from yearlens.streaming import change_counts
 from yearlens.streaming import updates as stream_updates
 from yearlens.streaming import yearly_report as stream_report
@@ -61,6 +61,16 @@ CASES = [
     (incidents.victim_age_bands, incidents.VICTIM_AGE_BANDS_SQL),
     (incidents.duplicate_report_audit, incidents.DUPLICATE_REPORT_AUDIT_SQL),
     (incidents.status_transitions, incidents.STATUS_TRANSITIONS_SQL),
+    (incidents.repeat_location_incidents, incidents.REPEAT_LOCATION_INCIDENTS_SQL),
+    (incidents.incident_report_lag_by_area, incidents.INCIDENT_REPORT_LAG_BY_AREA_SQL),
+    (incidents.public_incident_release, incidents.PUBLIC_INCIDENT_RELEASE_SQL),
+    (export_lines.archive_exports, export_lines.ARCHIVE_EXPORTS_SQL),
+    (export_lines.profile_incident_fields, export_lines.PROFILE_INCIDENT_FIELDS_SQL),
+    (history.yearly_report_revisions, history.YEARLY_REPORT_REVISIONS_SQL),
+    (history.open_report_backlog, history.OPEN_REPORT_BACKLOG_SQL),
+    (nearby.venue_nearby_incidents, nearby.VENUE_NEARBY_INCIDENTS_SQL),
+    (nearby.venue_opening_effect, nearby.VENUE_OPENING_EFFECT_SQL),
+    (nearby.near_repeat_incidents, nearby.NEAR_REPEAT_INCIDENTS_SQL),
     (attendance.current_attendance, attendance.CURRENT_ATTENDANCE_SQL),
     (attendance.venue_attendance_by_year, attendance.VENUE_ATTENDANCE_BY_YEAR_SQL),
     (attendance.attendance_by_area_year, attendance.ATTENDANCE_BY_AREA_YEAR_SQL),

@@ -10,14 +10,14 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from yearlens.plans import (attendance, compare, export_lines, incidents, ingest, models,
+from yearlens.plans import (attendance, compare, export_lines, history, incidents, ingest, models, nearby,
                             sketches, typed_series, updates)
 from yearlens.streaming import change_counts
 from yearlens.streaming import updates as stream_updates
 from yearlens.streaming import yearly_report as stream_report
 
 MODULES = (export_lines, typed_series, incidents, attendance, compare, updates, ingest, sketches,
-           models, stream_updates, change_counts, stream_report)
+           models, nearby, history, stream_updates, change_counts, stream_report)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable]:

@@ -7,7 +7,7 @@ and the statistics run on a few thousand rows however large the inputs are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearlens.operators.stats import (ols_intercept, ols_slope, pair_count, pearson_r,
@@ -94,6 +94,68 @@ def visitors_incident_regression(spark: SparkSession, data_dir: str) -> DataFram
                       r_squared("incidents", "visitors").alias("r2"))
 
 
+def circular_shift_test(series: DataFrame, key: str) -> DataFrame:
+    """Is the correlation of two monthly series more than chance? One row per ``key``.
+
+    ``series`` has ``month_start``, ``visitors`` and ``reports``, one row per key and month.
+    Turning one series against the other keeps the shape of both and breaks only what ties
+    them together in time, so the share of turns that correlate as strongly as the real
+    pairing is the chance of such a result. Each turn costs one pass over a key's months.
+    """
+    def centred(name):
+        values = F.transform("points", lambda point: point[name].cast("double"))
+        mean = F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size("points")
+        return F.transform(F.arrays_zip(values.alias("v"), F.array_repeat(mean, F.size("points")).alias("mean")),
+                           lambda pair: pair["v"] - pair["mean"])
+
+    def dot(left, right):
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, value: total + value)
+
+    n = F.size("points")
+    points = (series.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("month_start", "visitors", "reports"))).alias("points"),
+                                      (F.min("visitors") < F.max("visitors")).alias("_v"),
+                                      (F.min("reports") < F.max("reports")).alias("_r"))
+              .withColumn("n_months", n.cast("bigint"))
+              .withColumn("_usable", (n >= 3) & F.col("_v") & F.col("_r"))
+              .withColumn("visitors", centred("visitors")).withColumn("reports", centred("reports")))
+    turn = F.col("shift")
+    turned = F.concat(F.slice("visitors", turn + 1, F.size("visitors")), F.slice("visitors", F.lit(1), turn))
+    scale = F.sqrt(dot(F.col("visitors"), F.col("visitors")) * dot(F.col("reports"), F.col("reports")))
+    shifts = (points.select(key, "n_months", "_usable", "visitors", "reports", F.explode(F.sequence(F.lit(0), n - 1)).alias("shift"))
+              .select(key, "n_months", "shift", F.when(F.col("_usable"), F.try_divide(dot(F.col("reports"), turned), scale)).alias("r")))
+    real = F.max(F.when(F.col("shift") == 0, F.col("r"))).over(Window.partitionBy(key))
+    return (shifts.withColumn("real", real).groupBy(F.col(key), "n_months", "real")
+            .agg(F.avg((F.abs("r") >= F.abs("real") - 1e-9).cast("int")).alias("p_value"))
+            .select(key, "n_months", F.round("real", 6).alias("pearson_r"), "p_value"))
+
+
+def correlation_shift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significance of the monthly correlation of reports with visitors, per area and for the city.
+
+    The city is the row without an area. Months without any visitor figure are left out.
+    """
+    venues = read_table(spark, data_dir, "venues", ["venue_id", "area_id"])
+    areas = read_table(spark, data_dir, "areas", ["area_id"]).withColumn("series", F.col("area_id").cast("string"))
+    visitors = (current_attendance_figures(spark, data_dir)
+                .where(F.col("visitors").isNotNull()
+                       & F.col("month_start").between(F.lit(f"{GRID_FIRST_YEAR}-01-01"), F.lit(f"{GRID_LAST_YEAR}-12-31")))
+                .join(venues, "venue_id", "left")
+                .groupBy("area_id", "month_start").agg(F.sum("visitors").alias("visitors")))
+    reports = (current_incident_reports(spark, data_dir, ["area_id"])
+               .groupBy("area_id", F.trunc("occurred_on", "month").alias("month_start")).agg(F.count("*").alias("reports")))
+
+    def with_city(counts, name):
+        """Counts of the listed areas, and of everything under the name ``city``."""
+        return (counts.join(areas, "area_id").select("series", "month_start", name)
+                .unionByName(counts.groupBy("month_start").agg(F.sum(name).alias(name)).withColumn("series", F.lit("city"))))
+
+    series = (with_city(visitors, "visitors").join(with_city(reports, "reports"), ["series", "month_start"], "left")
+              .fillna(0, ["reports"]))
+    wanted = areas.unionByName(spark.range(1).select(F.lit(None).cast("bigint").alias("area_id"), F.lit("city").alias("series")))
+    return (wanted.join(circular_shift_test(series, "series"), "series", "left")
+            .select("area_id", F.coalesce("n_months", F.lit(0)).alias("n_months"), "pearson_r", "p_value"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements of what the jobs above return, over views named after the tables.

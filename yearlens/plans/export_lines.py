@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from yearlens.functions import fields as ff
 from yearlens.operators import series as S
-from yearlens.operators.headers import drop_header_lines
+from yearlens.operators.headers import drop_header_lines, file_headers
 from yearlens.operators.lines import (ATTENDANCE_SOURCE, INCIDENT_SOURCE,
                                       parse_attendance_lines, parse_incident_lines)
 from yearlens.operators.stats import pair_count, pearson_r
-from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
+from yearlens.plans.outputs import new_version_dir, output_base, write_quarantine, write_table_version
+from yearlens.sources.archive import archive_files
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
                                     read_line_table, read_text_lines, scan_text_lines)
 from yearlens.session import PARSING_CONF, session_conf, work_root
@@ -338,6 +339,38 @@ def report_csv_lines(spark: SparkSession, data_dir: str, lo: int = FIRST_YEAR,
     return read_report_lines(spark, version)
 
 
+def archive_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore every export file byte for byte and list sizes and checksums to verify them by."""
+    return archive_files(scan_text_lines(spark, data_dir), new_version_dir(output_base(spark, "archives", "exports", output)))
+
+
+def profile_incident_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each field of the incident exports holds, to find the date field and judge the data.
+
+    Lines are split on every comma, as the yearly report does. Equal texts in a field are
+    counted first, so the patterns run once per text and distinct texts are exact.
+    """
+    lines = read_line_table(spark, data_dir, INCIDENT_LINES)
+    headers = file_headers(lines)
+    names = (headers.agg(F.min_by("header", "file_name").alias("header"))
+             .select(F.posexplode(ff.split_fields("header")).alias("at", "name")))
+    texts = (drop_header_lines(lines, headers).where(F.col("line") != "")
+             .select(F.posexplode(ff.split_fields("line")).alias("at", "text"))
+             .groupBy("at", "text").agg(F.count("*").alias("n")))
+
+    def lines_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    text = F.col("text")
+    usable = ff.strict_year_int(ff.year_from_slash_date("text")).isNotNull()
+    return (texts.groupBy("at")
+            .agg(F.sum("n").alias("lines"), lines_where(text == "").alias("empty"),
+                 F.count_if(text != "").alias("distinct_values"),
+                 lines_where(text.rlike(ff.YEAR_PATTERN)).alias("integers"), lines_where(usable).alias("usable_dates"))
+            .join(names, "at", "left")
+            .select((F.col("at") + 1).alias("position"), "name", "lines", "empty", "distinct_values", "integers", "usable_dates"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements of what the jobs above return, over views named after the tables.
@@ -474,3 +507,21 @@ FROM inc_p WHERE reason IS NULL AND year_int BETWEEN 2014 AND 2018 GROUP BY year
 # The incremental report converges to the yearly report, with a null total for a year
 # whose visitor figures are missing instead of an error.
 INCREMENTAL_YEARLY_REPORT_SQL = YEARLY_REPORT_SQL
+
+ARCHIVE_EXPORTS_SQL = """
+WITH l AS (
+  SELECT 'incidents' AS source, * FROM incident_lines UNION ALL SELECT 'attendance', * FROM attendance_lines
+), f AS (
+  SELECT source, file_name, count(*) AS lines, string_agg(line || chr(10), '' ORDER BY line_no) AS content FROM l GROUP BY 1, 2
+)
+SELECT source, file_name, lines, octet_length(encode(content)) AS bytes, sha256(content) AS sha256 FROM f"""
+
+PROFILE_INCIDENT_FIELDS_SQL = EXPORT_LINE_PARSING_SQL + """
+, h AS (SELECT string_split(arg_min(header, file_name), ',') AS names FROM inc_hdr),
+x AS (SELECT unnest(f) AS text, generate_subscripts(f, 1) AS position FROM inc WHERE line <> '')
+SELECT position, any_value(h.names[position]) AS name, count(*) AS lines, count(*) FILTER (WHERE text = '') AS empty,
+       count(DISTINCT text) FILTER (WHERE text <> '') AS distinct_values,
+       count(*) FILTER (WHERE regexp_full_match(text, '[+-]?[0-9]+')) AS integers,
+       count(*) FILTER (WHERE regexp_full_match(string_split(text, '/')[3], '[+-]?[0-9]+')
+                        AND TRY_CAST(string_split(text, '/')[3] AS INTEGER) IS NOT NULL) AS usable_dates
+FROM x, h GROUP BY position"""

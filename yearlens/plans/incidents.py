@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yearlens.functions import text as tx
 from yearlens.operators.versions import current_reports
 from yearlens.plans.outputs import output_base, write_table_version
+from yearlens.sources.reports import read_report, write_report_csv
 from yearlens.sources.tables import read_table
 
 GRID_FIRST_YEAR = 2010
@@ -296,6 +298,74 @@ def museum_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("per_100k"))
 
 
+
+REPEAT_DAYS = 30
+
+
+def repeat_location_incidents(spark: SparkSession, data_dir: str, days: int = REPEAT_DAYS) -> DataFrame:
+    """Per year, reports at a street location that had another report 1 to ``days`` days before.
+
+    Reports are counted per location and day first. The day before that with reports at the
+    location then decides for all of them, however busy the address is.
+    """
+    location = tx.normalise_location("location")
+    per_day = (current_incident_reports(spark, data_dir, ["location"])
+               .groupBy(location.alias("location"), "occurred_on").agg(F.count("*").alias("reports"))
+               .where(F.col("location").isNotNull()))
+    last = F.lag("occurred_on").over(Window.partitionBy("location").orderBy("occurred_on"))
+    repeats = F.when(F.datediff("occurred_on", last) <= days, F.col("reports")).otherwise(0)
+    return (per_day.withColumn("repeats", repeats).groupBy(tx.occurrence_year().alias("year"))
+            .agg(F.sum("reports").alias("reports"), F.sum("repeats").alias("repeats"))
+            .withColumn("share", F.col("repeats") / F.col("reports")))
+
+
+def incident_report_lag_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of the days from occurrence to report, per area and year.
+
+    Both are delays that occur: the smallest that at least half, or nine tenths, of the
+    reports do not exceed. Reports are counted per delay, so only counts are sorted.
+    """
+    delay = F.datediff("reported_on", "occurred_on").alias("delay")
+    counts = (current_incident_reports(spark, data_dir, ["area_id", "reported_on"])
+              .groupBy("area_id", "year", delay).agg(F.count("*").alias("n")))
+    group = Window.partitionBy("area_id", "year")
+    so_far, total = F.sum("n").over(group.orderBy("delay")), F.sum("n").over(group)
+    return (counts.withColumn("so_far", so_far).withColumn("total", total)
+            .groupBy("area_id", "year")
+            .agg(F.sum("n").alias("reports"),
+                 F.min(F.when(F.col("so_far") * 2 >= F.col("total"), F.col("delay"))).alias("median_days"),
+                 F.min(F.when(F.col("so_far") * 10 >= F.col("total") * 9, F.col("delay"))).alias("p90_days")))
+
+
+LEAST_PUBLISHED = 5
+RELEASE_LEVELS = (("area_id", "year", "category", "age_band", "sex"), ("area_id", "year", "category"), ("area_id", "year"))
+RELEASE_SCHEMA = T.StructType([
+    T.StructField("level", T.IntegerType()), T.StructField("area_id", T.LongType()), T.StructField("year", T.IntegerType()),
+    T.StructField("category", T.StringType()), T.StructField("age_band", T.StringType()),
+    T.StructField("sex", T.StringType()), T.StructField("reports", T.LongType())])
+
+
+def public_incident_release(spark: SparkSession, data_dir: str, least: int = LEAST_PUBLISHED,
+                            output: str | None = None) -> DataFrame:
+    """Report counts that are safe to publish: no group has fewer than ``least`` reports.
+
+    Groups too small for one level are merged at the next, coarser one; what is too small
+    even there is withheld. The release is written as one CSV file and returned as read back.
+    """
+    reports = _with_category(spark, data_dir, current_incident_reports(
+        spark, data_dir, ["area_id", "offense_code", "victim_age", "victim_sex"]))
+    left = (reports.withColumn("age_band", tx.age_band()).withColumn("sex", F.coalesce("victim_sex", F.lit("unknown")))
+            .withColumn("reports", F.lit(1)))
+    release = spark.createDataFrame([], RELEASE_SCHEMA)
+    for level, keys in enumerate(RELEASE_LEVELS, 1):
+        groups = left.groupBy(*keys).agg(F.sum("reports").alias("reports"))
+        release = release.unionByName(groups.where(F.col("reports") >= least).withColumn("level", F.lit(level)),
+                                      allowMissingColumns=True)
+        left = groups.where(F.col("reports") < least)
+    version = write_report_csv(release, output_base(spark, "reports", "public_incident_release", output), tuple(release.columns))
+    return read_report(spark, version, RELEASE_SCHEMA)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements of what the jobs above return, over views named after the tables.
@@ -449,3 +519,35 @@ m AS (SELECT area_id, year, count(*) AS n FROM cur WHERE premise = 'MUSEUM' GROU
 SELECT v.area_id, v.year, coalesce(m.n, 0) AS museum_incidents, museum_visitors,
        coalesce(m.n, 0) * 100000.0 / museum_visitors AS per_100k
 FROM v LEFT JOIN m USING (area_id, year) WHERE museum_visitors > 0"""
+
+
+REPEAT_LOCATION_INCIDENTS_SQL = CURRENT_REPORTS_SQL + r"""
+, n AS (SELECT report_id, year, occurred_on, upper(trim(regexp_replace(location, '[\s\x{00A0}]+', ' ', 'g'))) AS location
+        FROM cur),
+r AS (SELECT year, EXISTS (SELECT 1 FROM n o WHERE o.location = n.location
+                           AND n.occurred_on - o.occurred_on BETWEEN 1 AND 30) AS again
+      FROM n WHERE location <> '')
+SELECT year, count(*) AS reports, count(*) FILTER (WHERE again) AS repeats,
+       count(*) FILTER (WHERE again) / count(*) AS share
+FROM r GROUP BY year"""
+
+INCIDENT_REPORT_LAG_BY_AREA_SQL = CURRENT_REPORTS_SQL + """
+SELECT area_id, year, count(*) AS reports,
+       quantile_disc(reported_on - occurred_on, 0.5) AS median_days,
+       quantile_disc(reported_on - occurred_on, 0.9) AS p90_days
+FROM cur GROUP BY 1, 2"""
+
+PUBLIC_INCIDENT_RELEASE_SQL = CURRENT_REPORTS_SQL + """
+, r AS (
+  SELECT area_id, year, coalesce(o.category, 'UNKNOWN') AS category, coalesce(victim_sex, 'unknown') AS sex,
+         CASE WHEN victim_age BETWEEN 1 AND 17 THEN '1-17' WHEN victim_age BETWEEN 18 AND 24 THEN '18-24'
+              WHEN victim_age BETWEEN 25 AND 34 THEN '25-34' WHEN victim_age BETWEEN 35 AND 44 THEN '35-44'
+              WHEN victim_age BETWEEN 45 AND 54 THEN '45-54' WHEN victim_age BETWEEN 55 AND 64 THEN '55-64'
+              WHEN victim_age BETWEEN 65 AND 110 THEN '65+' ELSE 'unknown' END AS age_band
+  FROM cur LEFT JOIN offense_codes o USING (offense_code)
+), a AS (SELECT *, count(*) OVER (PARTITION BY area_id, year, category, age_band, sex) AS n FROM r),
+b AS (SELECT *, count(*) OVER (PARTITION BY area_id, year, category) AS m FROM a WHERE n < 5),
+c AS (SELECT *, count(*) OVER (PARTITION BY area_id, year) AS k FROM b WHERE m < 5)
+SELECT 1 AS level, area_id, year, category, age_band, sex, count(*) AS reports FROM a WHERE n >= 5 GROUP BY ALL
+UNION ALL SELECT 2, area_id, year, category, NULL, NULL, count(*) FROM b WHERE m >= 5 GROUP BY ALL
+UNION ALL SELECT 3, area_id, year, NULL, NULL, NULL, count(*) FROM c WHERE k >= 5 GROUP BY ALL"""

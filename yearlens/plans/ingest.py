@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearlens.functions.fields import DECIMAL_PATTERN, cells_after_first
@@ -205,3 +205,30 @@ def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return (reports.join(visitors, ["area_id", "year"], "full_outer")
             .select("area_id", F.col("year").cast("int").alias("year"), "incident_reports",
                     "gate_visitors"))
+
+
+def visitors_with_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly visitors per venue, with days whose gate count was lost estimated.
+
+    A day without a figure is lost if the venue reported before and after it, and reported
+    the same weekday in the same month; its estimate is the mean of those figures. Other days
+    without a figure are days off. The rows without a venue add up all venues.
+
+    How many days are lost follows from the calendar, so no row per missing day is made.
+    """
+    weekdays = (daily_gate_counts(spark, data_dir)
+                .groupBy("venue_code", F.trunc("day", "month").alias("month"), F.weekday("day").alias("weekday"))
+                .agg(F.count("*").alias("days"), F.sum("visitors").alias("counted"), F.min("day").alias("first"),
+                     F.max("day").alias("last")))
+    venue = Window.partitionBy("venue_code")
+    begin = F.greatest("month", F.min("first").over(venue))
+    end = F.least(F.last_day("month"), F.max("last").over(venue))
+    # Days of one weekday are whole weeks away from any of them.
+    due = F.floor(F.datediff(end, "first") / 7) - F.floor((F.datediff(begin, "first") - 1) / 7)
+    filled = (weekdays.withColumn("lost", due - F.col("days"))
+              .withColumn("estimate", F.col("lost") * F.col("counted") / F.col("days"))
+              .withColumn("year", F.year("month")))
+    sums = {"counted_days": "days", "counted": "counted", "lost_days": "lost", "estimated": "estimate"}
+    return (filled.groupingSets([["year", "venue_code"], ["year"]], "year", "venue_code")
+            .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+            .select("venue_code", "year", *sums, (F.col("counted") + F.col("estimated")).alias("visitors")))

@@ -54,6 +54,11 @@ def change_summary_aggs() -> list[Column]:
     ]
 
 
+def _is_later(change: str, than: str) -> Column:
+    c, t = F.col(change), F.col(than)
+    return F.struct(c["changed_at"], c["change_id"]) > F.struct(t["changed_at"], t["change_id"])
+
+
 def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
     """Combine base versions with per-report change summaries into the current table.
 
@@ -64,6 +69,9 @@ def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
     counts = {c: F.when(F.col("b_updated_at").isNull() | (F.col(c)["changed_at"] > F.col("b_updated_at")), F.col(c))
               for c in SUMMARY_COLUMNS}
     j = j.withColumns(counts)
+    # A delete takes the values of earlier upserts with it.
+    j = j.withColumns({c: F.when(F.col("last_delete").isNull() | _is_later(c, "last_delete"), F.col(c))
+                       for c in ("last_status", "last_code")})
     has_base = F.col("b_report_id").isNotNull()
     base_remains = has_base & F.col("last_delete").isNull()
     after_delete = F.col("last_delete").isNull() | (F.col("last_upsert") > F.col("last_delete"))
@@ -122,16 +130,20 @@ WITH base AS (
 ), ch AS (
   SELECT DISTINCT u.* FROM incident_updates u LEFT JOIN base b USING (report_id)
   WHERE b.updated_at IS NULL OR u.changed_at > b.updated_at
+), marked AS (
+  SELECT *, max((changed_at, change_id)) FILTER (WHERE op = 'delete') OVER (PARTITION BY report_id) AS deleted
+  FROM ch
 ), s AS (
   SELECT report_id,
     max(changed_at) AS last_at,
     max((changed_at, change_id)) FILTER (WHERE op = 'delete') AS last_delete,
     max((changed_at, change_id)) FILTER (WHERE op = 'upsert') AS last_upsert,
-    arg_max(status, (changed_at, change_id)) FILTER (WHERE op = 'upsert' AND status IS NOT NULL)
-      AS last_status,
+    arg_max(status, (changed_at, change_id)) FILTER (WHERE op = 'upsert' AND status IS NOT NULL
+                AND (deleted IS NULL OR (changed_at, change_id) > deleted)) AS last_status,
     arg_max(offense_code, (changed_at, change_id))
-      FILTER (WHERE op = 'upsert' AND offense_code IS NOT NULL) AS last_code
-  FROM ch GROUP BY report_id
+      FILTER (WHERE op = 'upsert' AND offense_code IS NOT NULL
+                AND (deleted IS NULL OR (changed_at, change_id) > deleted)) AS last_code
+  FROM marked GROUP BY report_id
 ), j AS (
   SELECT coalesce(b.report_id, s.report_id) AS report_id, b.report_id IS NOT NULL AS has_base,
          b.reported_on, b.occurred_on, b.area_id, b.offense_code, b.status, b.updated_at,

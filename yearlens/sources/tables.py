@@ -11,11 +11,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The city's tables: police areas, offense code list, venues, versioned crime reports,
+# The city's tables: police areas, offense code list, venues and where they stand, versioned crime reports,
 # raw incident export lines, the records system's change feed, monthly visitor figures
 # and raw gate-count lines.
 CITY_TABLES = (
-    "areas", "offense_codes", "venues", "incidents", "incident_lines",
+    "areas", "offense_codes", "venues", "venue_locations", "incidents", "incident_lines",
     "incident_updates", "attendance", "attendance_lines",
 )
 
