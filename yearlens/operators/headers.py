@@ -4,12 +4,10 @@ An export file starts with a header line, and some files repeat it further down.
 header is its first line (lowest ``line_no``); every line of the same file that equals it
 exactly is a header too. A line equal to another file's header is data.
 
-Finding the headers takes the lowest line number per file with a hash aggregate over the
-two narrow columns (partial aggregation, so a very large file does not become one large
-task), then fetches those lines' text with a broadcast join. Removing them is
-an anti-join on ``(file_name, line)``: the header table is broadcast when its measured size
-allows, otherwise both sides shuffle on the pair, which spreads a large file over many
-partitions because its lines differ.
+One pass finds the first line of every file, each task forwarding one line per file. The
+headers are written as a small table of their own, so Spark broadcasts them while they are
+few. Removing them is an anti-join on ``(file_name, line)``: should there ever be too many to
+broadcast, it spreads a large file over many partitions, because its lines differ.
 """
 
 from __future__ import annotations
@@ -17,43 +15,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearlens.operators.joins import broadcast_if_small
+from yearlens.sources.tables import written
 
 
-def file_headers(lines: DataFrame, materialize: bool = True) -> DataFrame:
-    """One row per file: ``file_name`` and ``header``, the text of its first line.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: ``file_name`` and ``header``, the text of its first line."""
+    return written(lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header")))
 
-    ``materialize=False`` measures the small intermediate frames without caching them,
-    for callers (such as streaming micro-batches) that must not leave cached data behind.
-    """
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    firsts = lines.join(broadcast_if_small(first, materialize=materialize), ["file_name", "line_no"])
-    # Rows with the same file and line number are copies; keep one per file.
-    return firsts.select("file_name", F.col("line").alias("header")).dropDuplicates(["file_name"])
 
-
-def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None,
-                      materialize: bool = True) -> DataFrame:
+def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Remove every line equal to its own file's first line; all other lines stay."""
     if headers is None:
-        headers = file_headers(lines, materialize)
-    small = broadcast_if_small(headers.select("file_name", F.col("header").alias("line")),
-                               materialize=materialize)
-    return lines.join(small, ["file_name", "line"], "left_anti").select(*lines.columns)
+        headers = file_headers(lines)
+    return lines.join(headers.withColumnRenamed("header", "line"), ["file_name", "line"], "left_anti").select(*lines.columns)
 
 
 def mark_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Add ``is_header``: whether the line equals its file's first line."""
-    if headers is None:
-        headers = file_headers(lines)
-    small = broadcast_if_small(
-        headers.select("file_name", F.col("header").alias("line"), F.lit(True).alias("is_header")))
-    return (lines.join(small, ["file_name", "line"], "left")
-            .select(*lines.columns, F.coalesce("is_header", F.lit(False)).alias("is_header")))
+    return (attach_file_header(lines, headers)
+            .select(*lines.columns, F.coalesce(F.col("line") == F.col("header"), F.lit(False)).alias("is_header")))
 
 
 def attach_file_header(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Add ``header``, the text of the line's file header, to every line."""
     if headers is None:
         headers = file_headers(lines)
-    return lines.join(broadcast_if_small(headers), "file_name", "left")
+    return lines.join(headers, "file_name", "left")

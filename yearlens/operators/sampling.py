@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearlens.operators.joins import broadcast_if_small
+from yearlens.sources.tables import written
 
 _MANTISSA = (1 << 53) - 1
 
@@ -41,7 +41,7 @@ def stratified_sample(rows: DataFrame, strata, key_cols, fraction: float = 0.01,
     bounds = (sizes
               .withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_k") - margin) / F.col("_n")))
               .withColumn("_hi", F.least(F.lit(1.0), (F.col("_k") + margin) / F.col("_n"))))
-    bounds = broadcast_if_small(bounds)
+    bounds = written(bounds)
     joined = ranked.join(bounds, strata)
     zoned = (joined.where(F.col("_u") <= F.col("_hi"))
              .withColumn("_sure", F.col("_u") < F.col("_lo")))
@@ -51,7 +51,7 @@ def stratified_sample(rows: DataFrame, strata, key_cols, fraction: float = 0.01,
                     F.count(F.when(F.col("_u") < F.col("_lo"), 1)).alias("_m"),
                     F.count(F.when(F.col("_u") <= F.col("_hi"), 1)).alias("_c")))
     failed = checked.where((F.col("_m") > F.col("_k")) | (F.col("_c") < F.col("_k")))
-    needs = broadcast_if_small(checked.select(*strata, (F.col("_k") - F.col("_m")).alias("_need")))
+    needs = written(checked.select(*strata, (F.col("_k") - F.col("_m")).alias("_need")))
     band = zoned.where(~F.col("_sure")).join(needs, strata)
     w = Window.partitionBy(*strata).orderBy("_u", *key_cols)
     picked = band.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need"))
@@ -60,7 +60,7 @@ def stratified_sample(rows: DataFrame, strata, key_cols, fraction: float = 0.01,
     failed_rows = failed.select(*strata).collect()
     if failed_rows:
         # Rare: rank the affected strata in full.
-        bad = broadcast_if_small(failed.select(*strata, "_k"))
+        bad = written(failed.select(*strata, "_k"))
         redo = (ranked.join(bad, strata)
                 .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k")))
         result = (result.join(bad.select(*strata), strata, "left_anti")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearlens.operators.joins import broadcast_if_small
 from yearlens.operators.stats import ols_intercept, ols_slope, pair_count
 from yearlens.operators.versions import FIGURE_KEY, current_figures
 from yearlens.sources.tables import read_table
@@ -125,7 +124,7 @@ def attendance_outliers(spark: SparkSession, data_dir: str, threshold: float = 3
              .agg(F.avg("visitors").alias("mean"), F.stddev_samp("visitors").alias("std"))
              .where(F.col("std").isNotNull() & (F.col("std") > 0)))
     z = (F.col("visitors") - F.col("mean")) / F.col("std")
-    return (monthly.join(broadcast_if_small(stats), "venue_id")
+    return (monthly.join(stats, "venue_id")
             .select("venue_id", "month_start", "visitors", "mean", "std", z.alias("z"))
             .where(F.abs(F.col("z")) > threshold))
 
@@ -136,7 +135,7 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = (monthly.groupBy("venue_id", F.month("month_start").alias("month"))
                 .agg(F.avg("visitors").alias("mean_visitors")))
     overall = monthly.groupBy("venue_id").agg(F.avg("visitors").alias("_overall"))
-    return (by_month.join(broadcast_if_small(overall), "venue_id")
+    return (by_month.join(overall, "venue_id")
             .select("venue_id", F.col("month").cast("int").alias("month"), "mean_visitors",
                     F.when(F.col("_overall") != 0, F.col("mean_visitors") / F.col("_overall"))
                     .alias("index")))

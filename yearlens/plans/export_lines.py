@@ -23,6 +23,7 @@ from yearlens.operators.lines import (ATTENDANCE_SOURCE, INCIDENT_SOURCE,
 from yearlens.operators.stats import pair_count, pearson_r
 from yearlens.plans.outputs import new_version_dir, output_base, write_quarantine, write_table_version
 from yearlens.sources.archive import archive_files
+from yearlens.sources.tables import written
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
                                     read_line_table, read_text_lines, scan_text_lines)
 from yearlens.session import PARSING_CONF, session_conf, work_root
@@ -41,11 +42,6 @@ class EmptyInputError(ValueError):
     """A line table without a single line, so it has no header either."""
 
 
-def _require_lines(lines, name):
-    if lines.select("line_no").isEmpty():
-        raise EmptyInputError(f"{name} holds no lines")
-
-
 def _incident_lines(spark, data_dir, keep_headers=False):
     lines = read_line_table(spark, data_dir, INCIDENT_LINES)
     return lines if keep_headers else drop_header_lines(lines)
@@ -204,6 +200,13 @@ def _yearly_series(inc, att, lo, hi):
     return counts, totals
 
 
+def _summary(parsed: DataFrame, total) -> DataFrame:
+    """One row per year of good lines, with their ``total``, and one per bad line, in one pass."""
+    kept = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_name", "line_no", "line")]
+    good = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in ("year", "year_int")]
+    return written(parsed.groupBy(*good, "reason", *kept).agg(total.alias("total")))
+
+
 def _bad_lines(inc, att):
     return (inc.where(F.col("reason").isNotNull())
             .select(F.lit(INCIDENT_SOURCE).alias("source"), "file_name", "line_no", "line",
@@ -256,11 +259,14 @@ def report_on_lines(incident_lines: DataFrame, attendance_lines: DataFrame, lo:
     ``date_field`` is the 1-based position of the occurrence date in an incident line.
     """
     spark = incident_lines.sparkSession
-    _require_lines(incident_lines, INCIDENT_LINES)
-    _require_lines(attendance_lines, ATTENDANCE_LINES)
-    inc = parse_incident_lines(drop_header_lines(incident_lines), date_field)
-    att = parse_attendance_lines(drop_header_lines(attendance_lines))
-    counts, totals = _yearly_series(inc, att, lo, hi)
+    first_lines = [file_headers(incident_lines), file_headers(attendance_lines)]
+    for found, name in zip(first_lines, (INCIDENT_LINES, ATTENDANCE_LINES)):
+        if found.isEmpty():
+            raise EmptyInputError(f"{name} holds no lines")
+    inc = _summary(parse_incident_lines(drop_header_lines(incident_lines, first_lines[0]), date_field), F.count("*").cast("double"))
+    att = _summary(parse_attendance_lines(drop_header_lines(attendance_lines, first_lines[1])), F.sum("row_total"))
+    counts = S.filter_year_range(inc.where("reason is null"), lo, hi).select("year", F.col("total").alias("event_count"))
+    totals = att.where("reason is null").select("year", F.col("total").alias("measure_total"))
     S.require_coverage(counts, totals)
     write_quarantine(spark, _bad_lines(inc, att), "yearly_report", quarantine_dir)
     if by == "year":

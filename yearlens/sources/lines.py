@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearlens.operators.joins import broadcast_if_small
-from yearlens.sources.tables import read_table
+from yearlens.sources.tables import read_table, written
 
 INCIDENT_LINES = "incident_lines"
 ATTENDANCE_LINES = "attendance_lines"
@@ -56,7 +55,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                                                F.min("_row").alias("_first_row"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    small = broadcast_if_small(offsets.select("_path", "_block", "_offset", "_first_row"))
+    small = written(offsets.select("_path", "_block", "_offset", "_first_row"))
     return (raw.join(small, ["_path", "_block"])
             .select("file_name",
                     (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),

@@ -73,7 +73,7 @@ class _Report:
         log = self.headers_of[name]
         log.write(_one_per_file(batch.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))), epoch_id)
         known = _one_per_file(log.read(HEADER_SCHEMA).select("file_name", "header"))
-        return drop_header_lines(batch.select(*LINE_COLUMNS), known, materialize=False)
+        return drop_header_lines(batch.select(*LINE_COLUMNS), known)
 
     def incident_batch(self, batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_incident_lines(self.without_headers(batch, INCIDENT_LINES, epoch_id))
