@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Entries kept in each worker: transitions and pairs, and words.
 KEPT_STATES, KEPT_WORDS = 800_000, 400_000
+#: Longest word that is kept, in characters; longer ones are encoded each time.
+LONGEST_KEPT = 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -137,9 +139,11 @@ class ByteBPE:
         if len(words) > KEPT_WORDS:  # keep what was used since the last such change
             self.older, self.words = words, {}
             words = self.words
+        long = {}
         for piece in set(pieces).difference(words):
-            words[piece] = self.older.get(piece) or " ".join(map(str, self.encode_bytes(piece.encode())))
-        return " ".join([words[piece] for piece in pieces])
+            kept = words if len(piece) <= LONGEST_KEPT else long
+            kept[piece] = self.older.get(piece) or " ".join(map(str, self.encode_bytes(piece.encode())))
+        return " ".join([words.get(piece) or long[piece] for piece in pieces])
 
     def encode(self, text: str) -> list[int]:
         return [int(i) for i in self.encode_decimal(text).split()]
