@@ -181,7 +181,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     from the start of the next document by descending ``doc_id``. Returns ``doc_id``,
     ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
     and ``near_next``, one row per input row; the last two are the shared share of paragraphs
-    with the edited text and with the next document. A null text counts as empty. Texts with
+    with the edited text and with the next document. A fingerprint lists its table's cells as
+    ``count:key`` in hexadecimal, so that two of them can be subtracted. A null text counts as empty. Texts with
     the same set of paragraphs have the same fingerprint.
     """
     scratch = Scratch(docs.sparkSession, "fingerprints")
@@ -209,7 +210,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         return F.when(F.size("own") + right == 0, 1.0).otherwise((F.size("own") - left) / (F.size("own") + right))
 
     def text_of(digests: str) -> Column:
-        return F.array_join(F.transform(f"{digests}_table", lambda c: F.lpad(F.lower(F.hex(c["key"])), 16, "0")), "")
+        return F.array_join(F.transform(f"{digests}_table", lambda c: F.concat(
+            F.lower(F.hex(c["n"])), F.lit(":"), F.lower(F.hex(c["key"])))), ",")
 
     return compared.join(larger, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"), text_of("changed").alias("edited_fingerprint"),
