@@ -1,92 +1,142 @@
-"""Stupid-backoff scores of documents under a bigram model of the corpus itself.
-
-A word scores the log of how often it follows the word before it, relative to that word's
-count. Where only this document has the pair, the word scores 0.4 times its share of all
-words instead. A document's first word follows a start mark.
-
-Words and pairs each have a count table. Pairs are counted within each document before they
-leave its task, and summed again before they are shuffled. Whether other documents have a pair
-does not depend on which of its documents asks, so each pair has one score; the table of scores
-is joined back to the pairs of the documents. Both sides of that join are plain shuffles, which
-Spark can split where a pair is in very many documents.
+"""Stupid-backoff scores of documents under a trigram model of all other documents.
+
+A word scores the log of how often it follows the two words before it, relative to how often
+those two occur. If no other document has the three, 0.4 times the same share for one word
+before it counts instead, and failing that, 0.16 times the word's share of all words. A
+document's own occurrences are always left out, so that long texts do not explain themselves.
+
+Texts are dealt to slices of a few megabytes. A slice sends each of its n-grams once, with its
+count, to the part of the count table that the n-gram's hash names. There the counts of all
+slices are added up and joined to every slice's n-grams; the totals go back in the same order,
+without the n-grams. The slice then scores its texts. An n-gram that is in every text takes
+one entry a slice, so frequent words make no part much larger than others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from yearlens.llm.scratch import Scratch, broadcast_when_small
-from yearlens.llm.words import find_words, text_slices, word_hashes
+from yearlens.llm.scratch import Scratch
+from yearlens.llm.words import find_words, mix, word_hashes
 
 BACKOFF = 0.4
+ORDERS = 3
 SLICE_BYTES = 4 << 20
+#: Text behind one part of the count table; each of its words stands for up to three n-grams.
+PART_BYTES = 2 << 20
+#: Bits of a hash beyond those that number the corpus's bytes: two n-grams in a million share one.
+SPARE_BITS = 20
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all words, never 0, and the index of each word's text."""
-    words = find_words(texts)
-    return np.maximum(word_hashes(words) >> np.uint64(32), np.uint64(1)).astype(np.uint32), words.text
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers as eight runs of bytes, lowest first; runs of zeros compress to nothing."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in text_slices(batch, slice_bytes=SLICE_BYTES):
-            hashes, text = _words(piece.column("text"))
-            words, counts = np.unique(hashes, return_counts=True)
-            starts = len(np.unique(text))
-            yield pa.record_batch([pa.array(np.append(words, 0).astype(np.int64)), pa.array(np.append(counts, starts))],
-                                  names=["word", "n"])
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text has each pair; the first word is in the upper half of ``pair``."""
-    for batch in batches:
-        for piece in text_slices(batch, slice_bytes=SLICE_BYTES):
-            word, text = _words(piece.column("text"))
-            before = np.zeros_like(word)
-            before[1:] = np.where(text[1:] == text[:-1], word[:-1], 0)
-            pair = (before.astype(np.uint64) << np.uint64(32) | word).view(np.int64)
-            order = np.lexsort((pair, text))
-            pair, text = pair[order], text[order]
-            fresh = np.ones(len(pair), bool)
-            fresh[1:] = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
-            start = np.flatnonzero(fresh)
-            yield pa.record_batch([piece.column("doc_id").take(pa.array(text[start])), pa.array(pair[start]),
-                                   pa.array(np.diff(np.append(start, len(pair))))], names=["doc_id", "pair", "n"])
+def _ngrams(texts: pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every word its text's index, and hashes of the n-grams that end there, one row for each n.
+
+    An n-gram that would begin before its text has the hash -1.
+    """
+    words = find_words(texts.cast(pa.large_string()).combine_chunks())
+    text, hashes = words.text, word_hashes(words)
+    found = np.full((ORDERS, len(text)), -1, np.int64)
+    value = hashes
+    for before in range(min(ORDERS, len(text))):
+        if before:  # the n-gram that ended one word earlier, and this word
+            value = mix(value[:-1]) + hashes[before:]
+        whole = text[before:] == text[:len(text) - before]
+        found[before, before:] = np.where(whole, (mix(value + np.uint64(before)) >> np.uint64(64 - bits)).astype(np.int64), -1)
+    return text, found
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every whole text by the mean log probability of its words.
 
     Returns one row for each distinct ``doc_id``: ``doc_id``, ``n_words``, ``n_backed_off``
-    (words scored without the one before them), ``log_score`` (sum of natural logs) and
-    ``score`` (their mean, null without words). Rows that repeat a ``doc_id``, or have none,
-    are scored together. Words are told apart by 32-bit hashes.
+    (words scored with less context than their text has before them), ``log_score`` (sum of
+    natural logs) and ``score`` (their mean, null without words). The scores of rows that repeat
+    a ``doc_id``, or have none, are added up; each is scored by all other rows. A word that no
+    other row has counts as if it were there once. N-grams are told apart by hashes whose length
+    grows with the corpus.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    docs = docs.select("doc_id", "text")
-    words = scratch.save(docs.select("text").mapInArrow(_count_words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("word_n")), "words")
-    total = words.filter("word <> 0").agg(F.sum("word_n")).first()[0] or 1
-
-    counted = docs.mapInArrow(_count_pairs, "doc_id long, pair long, n long")
-    pairs = counted.groupBy("pair").agg(F.sum("n").alias("pair_n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                        F.max(F.isnull("doc_id")).alias("unnamed"))
-    shared = F.coalesce((F.col("low") < F.col("high")) | F.col("unnamed"), F.lit(False)) & F.col("low").isNotNull()
-    needed = F.when(F.col("shared"), F.shiftrightunsigned("pair", 32)).otherwise(F.col("pair").bitwiseAND(0xFFFFFFFF))
-    log = F.when(F.col("shared"), F.log("pair_n") - F.log("word_n")).otherwise(F.log(F.lit(BACKOFF) * F.col("word_n") / total))
-    scores = scratch.save(
-        pairs.select("pair", "pair_n", shared.alias("shared")).join(broadcast_when_small(words), needed == F.col("word"))
-        .select("pair", "shared", log.alias("log")), "pairs")
-    scratch.drop("words")
-
-    whole = (counted.join(scores, "pair").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.sum("n").alias("n_words"), F.sum(F.when(F.col("shared"), 0).otherwise(F.col("n"))).alias("n_backed_off"),
-                  F.sum(F.col("n") * F.col("log")).alias("log_score")))
-    return (docs.select("doc_id").distinct().join(whole, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n_backed_off", F.lit(0)).alias("n_backed_off"),
-                    F.coalesce("log_score", F.lit(0.0)).alias("log_score"), (F.col("log_score") / F.col("n_words")).alias("score")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(size.bit_length() + SPARE_BITS, 63)
+    shift = bits - (size // PART_BYTES).bit_length()
+
+    def count(table: pa.Table) -> pa.Table:
+        """A slice's n-grams in ascending order, cut where the hashes' upper bits change."""
+        text, found = _ngrams(table.column("text"), bits)
+        weights = np.broadcast_to(table.column("copies").to_numpy()[text], found.shape)[found >= 0]
+        hashes = found[found >= 0]
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        start = np.flatnonzero(np.diff(hashes, prepend=-1))
+        values, counts = hashes[start], np.add.reduceat(weights[order], start) if len(start) else weights
+        parts, first = np.unique(values >> shift, return_index=True)
+        ends = np.append(first, len(values))[1:]
+        steps = [_pack(np.diff(values[a:b], prepend=part << shift)) for part, a, b in zip(parts, first, ends)]
+        return pa.table({"slice": pa.array(np.full(len(parts), table.column("slice")[0].as_py())), "part": pa.array(parts, pa.int64()),
+                         "steps": pa.array(steps, pa.binary()),
+                         "counts": pa.array([_pack(counts[a:b]) for a, b in zip(first, ends)], pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """Totals of one part's n-grams, for each slice in the order in which it sent them."""
+        sent = [np.cumsum(_unpack(steps)) for steps in table.column("steps").to_pylist()]
+        counts = np.concatenate([_unpack(data) for data in table.column("counts").to_pylist()])
+        _, place = np.unique(np.concatenate(sent), return_inverse=True)
+        sums = np.bincount(place, counts).astype(np.int64)
+        totals = np.split(sums[place], np.cumsum([len(values) for values in sent])[:-1])
+        return pa.table({"slice": table.column("slice"), "part": table.column("part"),
+                         "totals": pa.array([_pack(values) for values in totals], pa.binary())})
+
+    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        text, found = _ngrams(texts.column("text"), bits)
+        n_texts, copies = len(texts), texts.column("copies").to_numpy()
+        others = np.zeros(found.shape, np.int64)  # occurrences of each n-gram outside of its text
+        if len(text):
+            totals = np.concatenate([_unpack(data) for data in replies.sort_by("part").column("totals").to_pylist()])
+            values = np.unique(found[found >= 0])
+            for row, hashes in zip(others, found):
+                there = np.flatnonzero(hashes >= 0)
+                place = np.searchsorted(values, hashes[there])
+                _, own, n_own = np.unique(text[there] * len(values) + place, return_inverse=True, return_counts=True)
+                row[there] = totals[place] - n_own[own]
+        log = np.log(np.maximum(others[0], 1))
+        used = np.zeros(len(text), np.int64)
+        for before in range(1, ORDERS):
+            known = np.flatnonzero(others[before] > 0)
+            log[known] = np.log(others[before, known]) - np.log(others[before - 1, known - 1])
+            used[known] = before
+        context = (found[1:] >= 0).sum(axis=0)
+        log += (context - used) * np.log(BACKOFF)
+
+        def per_text(weights: np.ndarray) -> np.ndarray:
+            return np.bincount(text, weights, n_texts) * copies
+
+        return pa.table({"doc_id": texts.column("doc_id"), "n_words": per_text(np.ones(len(text))).astype(np.int64),
+                         "n_alone": per_text(used == 0).astype(np.int64), "n_backed_off": per_text(used < context).astype(np.int64),
+                         "log_score": per_text(log), "length": pa.array(np.bincount(text, minlength=n_texts))})
+
+    # Rows without an id may be many copies of one text: they become one row with a count.
+    named = docs.filter("doc_id is not null").select("doc_id", "text", F.lit(1).cast("long").alias("copies"))
+    unnamed = docs.filter("doc_id is null").groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    slices = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(size // SLICE_BYTES + 1))
+    texts = named.unionByName(unnamed).withColumn("slice", slices)
+    replies = (texts.groupBy("slice").applyInArrow(count, "slice long, part long, steps binary, counts binary")
+               .groupBy("part").applyInArrow(add_up, "slice long, part long, totals binary"))
+    scored = scratch.save(texts.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(
+        score, "doc_id long, n_words long, n_alone long, n_backed_off long, log_score double, length long"), "scores")
+
+    total = scored.agg(F.sum("n_words")).first()[0] or 0
+    shares = F.col("log_score") - F.col("n_alone") * F.log(F.greatest(total - F.col("length"), F.lit(1)))
+    return (scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("n_backed_off").alias("n_backed_off"),
+                                         F.sum(shares).alias("log_score"))
+            .withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
