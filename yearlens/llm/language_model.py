@@ -103,12 +103,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
         others = np.zeros(found.shape, np.int64)  # occurrences of each n-gram outside of its text
         if len(text):
             totals = np.concatenate([_unpack(data) for data in replies.sort_by("part").column("totals").to_pylist()])
-            values = np.unique(found[found >= 0])
-            for row, hashes in zip(others, found):
-                there = np.flatnonzero(hashes >= 0)
-                place = np.searchsorted(values, hashes[there])
-                _, own, n_own = np.unique(text[there] * len(values) + place, return_inverse=True, return_counts=True)
-                row[there] = totals[place] - n_own[own]
+            # A stable sort leaves the occurrences of an n-gram in the order of their texts.
+            there = np.flatnonzero(found >= 0)
+            there = there[np.argsort(found.ravel()[there], kind="stable")]
+            fresh = np.diff(found.ravel()[there], prepend=-1) != 0
+            first = np.flatnonzero(fresh | (np.diff(text[there % len(text)], prepend=-1) != 0))
+            own = np.diff(np.append(first, len(there)))
+            others.ravel()[there] = np.repeat(totals[np.cumsum(fresh)[first] - 1] - own, own)
         log = np.log(np.maximum(others[0], 1))
         used = np.zeros(len(text), np.int64)
         for before in range(1, ORDERS):
