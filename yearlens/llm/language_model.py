@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from yearlens.llm.scratch import Scratch
-from yearlens.llm.words import find_words, mix, word_hashes
+from yearlens.llm.words import find_words, mix, text_slices, word_hashes
 
 BACKOFF = 0.4
 ORDERS = 3
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+#: Text whose words are found at once.
+PIECE_BYTES = 1 << 19
 #: Text behind one part of the count table; each of its words stands for up to three n-grams.
 PART_BYTES = 2 << 20
 #: Bits of a hash beyond those that number the corpus's bytes: two n-grams in a million share one.
@@ -31,12 +33,16 @@ SPARE_BITS = 20
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers as eight runs of bytes, lowest first; runs of zeros compress to nothing."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers as runs of their lowest bytes, the next ones and so on, as far as any has them."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    runs = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((runs.shape[1], 8), np.uint8)
+    values[:, :data[0]] = runs.T
+    return values.view("<i8").ravel()
 
 
 def _ngrams(texts: pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,16 +50,22 @@ def _ngrams(texts: pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
     An n-gram that would begin before its text has the hash -1.
     """
-    words = find_words(texts.cast(pa.large_string()).combine_chunks())
-    text, hashes = words.text, word_hashes(words)
-    found = np.full((ORDERS, len(text)), -1, np.int64)
-    value = hashes
-    for before in range(min(ORDERS, len(text))):
-        if before:  # the n-gram that ended one word earlier, and this word
-            value = mix(value[:-1]) + hashes[before:]
-        whole = text[before:] == text[:len(text) - before]
-        found[before, before:] = np.where(whole, (mix(value + np.uint64(before)) >> np.uint64(64 - bits)).astype(np.int64), -1)
-    return text, found
+    texts = pa.record_batch([texts.cast(pa.large_string()).combine_chunks()], names=["text"])
+    all_text, all_found, n_texts = [np.zeros(0, np.int64)], [np.zeros((ORDERS, 0), np.int64)], 0
+    for piece in text_slices(texts, slice_bytes=PIECE_BYTES):
+        words = find_words(piece.column("text"))
+        text, hashes = words.text, word_hashes(words)
+        found = np.full((ORDERS, len(text)), -1, np.int64)
+        value = hashes
+        for before in range(min(ORDERS, len(text))):
+            if before:  # the n-gram that ended one word earlier, and this word
+                value = mix(value[:-1]) + hashes[before:]
+            whole = text[before:] == text[:len(text) - before]
+            found[before, before:] = np.where(whole, (mix(value + np.uint64(before)) >> np.uint64(64 - bits)).astype(np.int64), -1)
+        all_text.append(text + n_texts)
+        all_found.append(found)
+        n_texts += len(piece)
+    return np.concatenate(all_text), np.concatenate(all_found, axis=1)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
