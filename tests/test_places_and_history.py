@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
-from yearlens.operators.nearby import near_pairs
+from yearlens.operators.nearby import count_near_pairs, near_pairs
 from yearlens.plans import compare, ingest, nearby
 from yearlens.plans.incidents import current_incident_reports
 from yearlens.plans.updates import BASE_COLUMNS, change_summary_aggs, merge_summary
@@ -31,6 +33,27 @@ def test_near_pairs_at_the_pole_and_the_date_line(spark):
     assert {(0, 1), (2, 3), (5, 6)} <= found and (5, 7) not in found
 
 
+def _crowd(size):
+    """Made-up positions in a small town, at the pole and at the date line, with repeats, a day and a count each."""
+    rng = random.Random(5)
+    spots = [(36 + rng.random() / 50, -119 + rng.random() / 50) for _ in range(size)]
+    spots += [(90 - rng.random() / 100, rng.uniform(-180, 180)) for _ in range(size // 10)]
+    spots += [(rng.random() / 100, rng.choice((-1, 1)) * (180 - rng.random() / 100)) for _ in range(size // 10)]
+    spots += spots[:size // 10]
+    return [(rng.choice("ab"), *spot, dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(60)), rng.randrange(1, 4)) for spot in spots]
+
+
+@pytest.mark.parametrize("days", [None, 14])
+def test_near_pairs_are_counted_without_listing_them(spark, days):
+    rows = _crowd(900)
+    expected = defaultdict(int)
+    for a, b in combinations(rows, 2):
+        if a[0] == b[0] and (days is None or abs((a[3] - b[3]).days) <= days) and _metres(a[1:3], b[1:3]) <= 200:
+            expected[a[0]] += a[4] * b[4]
+    points = spark.createDataFrame([*rows, ("a", None, 1.0, rows[0][3], 1)], "kind string, lat double, lon double, day date, n bigint")
+    assert {r.kind: r.pairs for r in count_near_pairs(points, 200.0, "kind", days).collect()} == expected
+
+
 def _figures(spark, folder):
     figures = defaultdict(dict)
     for row in ingest.daily_gate_counts(spark, folder).collect():

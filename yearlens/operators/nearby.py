@@ -4,13 +4,19 @@ Space is cut into cubes as wide as the distance. A point lies in one cube, and e
 within the distance of a place lies in the place's cube or one next to it, so an ordinary
 join on the cube finds all candidates, and the exact distance settles them. Cubes work the
 same everywhere on the globe, at the poles and at 180 degrees of longitude too.
+
+Where only the number of near pairs is wanted, :func:`count_near_pairs` counts them without a
+row per pair. Its cubes are several distances wide, so few rows are
+needed in more than one, and each cube's rows are compared in small blocks as they stream by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +61,106 @@ def near_pairs(places: DataFrame, points: DataFrame, metres: float, on: Sequence
     return (around.join(located, [*on, *names])
             .where(distance_metres(F.col("place_lat"), F.col("place_lon"), F.col("lat"), F.col("lon")) <= metres)
             .drop(*names))
+
+
+# Rows compared at a time: a block's distances fit into a processor's cache.
+_BLOCK_ROWS, _BLOCK_PAIRS = 64, 131_072
+
+
+def _axes(lat: str, lon: str) -> list[Column]:
+    """A position in space, in metres from the centre of the earth."""
+    across = F.cos(F.radians(lat)) * EARTH_RADIUS_METRES
+    return [across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), F.sin(F.radians(lat)) * EARTH_RADIUS_METRES]
+
+
+def _wide_cube(axes: Sequence[Column], width: float) -> Column:
+    """The cube of a position in one whole number; cubes are at least 100 metres wide."""
+    numbers = [F.floor(axis / width) + 2 ** 17 for axis in axes]
+    return (numbers[0] * 2 ** 18 + numbers[1]) * 2 ** 18 + numbers[2]
+
+
+def _cubes_around(axes: Sequence[Column], width: float, metres: float) -> Column:
+    """All cubes that hold a point within the distance of a position.
+
+    The corners of the box around it tell them, as cubes are more than twice the distance wide.
+    """
+    reach = metres * 1.0001
+    return F.array_distinct(F.array(*[_wide_cube([axis + step for axis, step in zip(axes, steps)], width)
+                                      for steps in product((-reach, reach), repeat=3)]))
+
+
+def _runs(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Parts of a sorted batch whose rows are equal in ``names``, with those values."""
+    codes = [batch.column(name).dictionary_encode(null_encoding="encode").indices.to_numpy() for name in names]
+    starts = np.flatnonzero(np.any([np.diff(code, prepend=-1) != 0 for code in codes], axis=0)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield tuple(batch.column(name)[start].as_py() for name in names), batch.slice(start, end - start)
+
+
+def _numbers(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows.column(name).to_numpy(zero_copy_only=False).astype("float64") for name in names])
+
+
+def _squares(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared straight distances between all of two sets of positions close to the origin."""
+    left = np.column_stack([-2 * some, (some * some).sum(axis=1), np.ones(len(some))])
+    right = np.column_stack([others, np.ones(len(others)), (others * others).sum(axis=1)])
+    return left @ right.T
+
+
+def _straight(metres: float) -> float:
+    """Square of the straight line under a great-circle distance."""
+    return float((2 * EARTH_RADIUS_METRES * np.sin(metres / (2 * EARTH_RADIUS_METRES))) ** 2)
+
+
+def count_near_pairs(points: DataFrame, metres: float, on: str, days: int | None = None) -> DataFrame:
+    """Pairs of rows at most ``metres`` apart and equal in ``on``: that column and ``pairs``.
+
+    ``points`` has ``lat``, ``lon`` and ``n``, how many it stands for: two rows make n times n
+    pairs, and a row makes none with itself. With ``days``, rows also have a ``day`` and must be
+    at most so many days apart. Rows with a null position or day are in no pair.
+    """
+    width, limit = max(8 * metres, 100.0), _straight(metres)
+    xyz = ["x", "y", "z"]
+    # Rows stream by in order of time or latitude; only those within reach are kept for comparison.
+    order = F.radians("lat") * EARTH_RADIUS_METRES if days is None else F.unix_date("day").cast("double")
+    reach = metres * 1.0001 if days is None else days
+    home = _wide_cube([F.col(name) for name in xyz], width)
+    placed = (points.withColumn("order", order).dropna(subset=["lat", "lon", "order"])
+              .withColumns(dict(zip(xyz, _axes("lat", "lon"))))
+              .select(F.col(on).alias("key"), F.explode(_cubes_around([F.col(name) for name in xyz], width, metres)).alias("cube"),
+                      home.alias("home"), "order", *xyz, "n")
+              .select("key", "cube", "order", *xyz, F.col("n").cast("double").alias("n"),
+                      F.when(F.col("cube") == F.col("home"), F.col("n")).otherwise(0).cast("double").alias("own")))
+    key_type = placed.schema["key"].dataType.simpleString()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, kept, origin = None, None, None
+        for batch in batches:
+            totals: dict = {}
+            for key, rows in _runs(batch, ["key", "cube"]):
+                new = _numbers(rows, [*xyz, "order", "n", "own"])
+                if key != group:
+                    group, kept, origin = key, new[:0], new[0, :3].copy()
+                new[:, :3] -= origin
+                held = np.concatenate([kept, new])
+                for start in range(len(kept), len(held), _BLOCK_ROWS):
+                    some = held[start:start + _BLOCK_ROWS]
+                    end = start + len(some)
+                    step = _BLOCK_PAIRS // _BLOCK_ROWS
+                    for low in range(np.searchsorted(held[:, 3], some[0, 3] - reach), end, step):
+                        others = held[low:min(low + step, end)]
+                        near = _squares(some[:, :3], others[:, :3]) <= limit
+                        near &= some[:, 3, None] - others[:, 3] <= reach
+                        if low + len(others) > start:  # each pair once, and no row with itself
+                            near &= np.arange(start, end)[:, None] > np.arange(low, low + len(others))
+                        # A pair counts once for each of its rows that the cube owns, so twice in all.
+                        sums = near.astype("float64") @ others[:, 4:]
+                        totals[key[0]] = totals.get(key[0], 0) + int(some[:, 4] @ sums[:, 1]) + int(some[:, 5] @ sums[:, 0])
+                kept = held[np.searchsorted(held[:, 3], held[-1, 3] - reach):]
+            yield pa.record_batch([pa.array(list(totals), batch.schema.field("key").type), pa.array(list(totals.values()), pa.int64())],
+                                  names=["key", "twice"])
+
+    return (placed.repartition("key", "cube").sortWithinPartitions("key", "cube", "order")
+            .mapInArrow(counted, f"key {key_type}, twice bigint")
+            .groupBy(F.col("key").alias(on)).agg(F.expr("sum(twice) div 2").alias("pairs")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearlens.operators.nearby import near_pairs
+from yearlens.operators.nearby import count_near_pairs, near_pairs
 from yearlens.plans.attendance import current_attendance_figures
 from yearlens.plans.incidents import (CURRENT_FIGURES_CTE, CURRENT_REPORTS_SQL, GRID_FIRST_YEAR,
                                       GRID_LAST_YEAR, current_incident_reports)
@@ -157,22 +157,12 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str, metres: float = NE
         """Pairs within each group of ``counts``."""
         return counts.groupBy("category").agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name))
 
-    def total(pairs, name):
-        return pairs.groupBy("category").agg(F.sum(F.col("n") * F.col("m")).alias(name))
-
-    elsewhere = F.struct("place_lat", "place_lon") < F.struct("lat", "lon")
-    near = total(near_pairs(places.withColumnRenamed("n", "m"), places, metres, ["category"]).where(elsewhere), "near")
+    near = count_near_pairs(places, metres, "category").withColumnRenamed("pairs", "near")
     later = dates.select("category", F.col("n").alias("m"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("after"), "day")
-    soon = total(later.select("category", "m", F.date_add("day", F.col("after")).alias("day"))
-                 .join(dates, ["category", "day"]), "soon")
-
-    # Blocks of days: what follows a report within the time lies in its block or the next one.
-    block = F.floor(F.unix_date("day") / F.lit(days + 1))
-    first = (reports.withColumn("block", F.explode(F.array(block, block + 1)))
-             .withColumnsRenamed({"n": "m", "day": "first_day"}))
-    gap = F.datediff("day", "first_day")
-    both = total(near_pairs(first, reports.withColumn("block", block), metres, ["category", "block"])
-                 .where(gap.between(1, days) | ((gap == 0) & elsewhere)), "both")
+    soon = (later.select("category", "m", F.date_add("day", F.col("after")).alias("day")).join(dates, ["category", "day"])
+            .groupBy("category").agg(F.sum(F.col("n") * F.col("m")).alias("soon")))
+
+    both = count_near_pairs(reports, metres, "category", days).withColumnRenamed("pairs", "both")
 
     sizes = reports.groupBy("category").agg(F.sum("n").alias("reports"))
     counted = sizes
