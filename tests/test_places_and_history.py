@@ -6,12 +6,13 @@ import datetime as dt
 import math
 import os
 import random
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from yearlens.operators.nearby import count_near_pairs, near_pairs
+from yearlens.operators.nearby import count_near, count_near_pairs, near_pairs
 from yearlens.plans import compare, ingest, nearby
 from yearlens.plans.incidents import current_incident_reports
 from yearlens.plans.updates import BASE_COLUMNS, change_summary_aggs, merge_summary
@@ -54,6 +55,30 @@ def test_near_pairs_are_counted_without_listing_them(spark, days):
     assert {r.kind: r.pairs for r in count_near_pairs(points, 200.0, "kind", days).collect()} == expected
 
 
+def test_points_near_places_are_counted_per_slot(spark):
+    rows, places = _crowd(900), [(n % 50, *row[1:3]) for n, row in enumerate(_crowd(900)[::17])]
+    expected = defaultdict(int)
+    for place, *spot in places:
+        for row in rows:
+            if _metres(spot, row[1:3]) <= 300:
+                expected[place, row[3].day] += row[4]
+    points = spark.createDataFrame([(*row[1:3], row[3].day, row[4]) for row in rows] + [(None, 1.0, 1, 1), (*places[0][1:], None, 1)],
+                                   "lat double, lon double, slot int, n bigint")
+    found = count_near(spark.createDataFrame([*places, (7, None, None)], "place bigint, lat double, lon double"), points, 300.0)
+    assert {(r.place, r.slot): r.n for r in found.collect()} == expected
+
+
+def test_no_cube_around_a_place_is_missed(spark):
+    # A made-up place with points in all of its surroundings, some of them just within the distance.
+    lats = [36 + n * 1e-6 for n in range(0, 60_000, 7)]
+    points = spark.createDataFrame([(lat, -119.0, 1, 1) for lat in lats], "lat double, lon double, slot int, n bigint")
+    places = [(n, lat) for n, lat in enumerate(lats[2000:6000])]
+    found = count_near(spark.createDataFrame([(n, lat, -119.0) for n, lat in places], "place bigint, lat double, lon double"), points, 1000.0)
+    reach = math.degrees(1000 / 6_371_000)
+    expected = {n: bisect_right(lats, lat + reach) - bisect_left(lats, lat - reach) for n, lat in places}
+    assert {r.place: r.n for r in found.collect()} == expected
+
+
 def _figures(spark, folder):
     figures = defaultdict(dict)
     for row in ingest.daily_gate_counts(spark, folder).collect():

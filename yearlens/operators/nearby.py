@@ -5,8 +5,8 @@ within the distance of a place lies in the place's cube or one next to it, so an
 join on the cube finds all candidates, and the exact distance settles them. Cubes work the
 same everywhere on the globe, at the poles and at 180 degrees of longitude too.
 
-Where only the number of near pairs is wanted, :func:`count_near_pairs` counts them without a
-row per pair. Its cubes are several distances wide, so few rows are
+Where only the number of near points is wanted, :func:`count_near` and :func:`count_near_pairs`
+count them without a row per pair. Their cubes are several distances wide, so few rows are
 needed in more than one, and each cube's rows are compared in small blocks as they stream by.
 """
 
@@ -65,6 +65,8 @@ def near_pairs(places: DataFrame, points: DataFrame, metres: float, on: Sequence
 
 # Rows compared at a time: a block's distances fit into a processor's cache.
 _BLOCK_ROWS, _BLOCK_PAIRS = 64, 131_072
+# Points around one place are spread over so many groups, whole slots each.
+_SLOT_GROUPS = 16
 
 
 def _axes(lat: str, lon: str) -> list[Column]:
@@ -113,6 +115,58 @@ def _straight(metres: float) -> float:
     return float((2 * EARTH_RADIUS_METRES * np.sin(metres / (2 * EARTH_RADIUS_METRES))) ** 2)
 
 
+def count_near(places: DataFrame, points: DataFrame, metres: float) -> DataFrame:
+    """Points at most ``metres`` from each place, per slot: ``place, slot, n``, without empty slots.
+
+    ``places`` has ``place`` (bigint), ``lat`` and ``lon``; ``points`` has ``lat``, ``lon``, ``slot``
+    (an int, such as a day or a year) and ``n``, how many it stands for. A place that comes more
+    than once counts its points as often. Rows with a null position or slot count nowhere.
+    """
+    width, limit = max(2.5 * metres, 100.0), _straight(metres)
+    xyz = ["x", "y", "z"]
+    spots = (places.dropna(subset=["lat", "lon"]).withColumns(dict(zip(xyz, _axes("lat", "lon"))))
+             .withColumn("cube", F.explode(_cubes_around([F.col(name) for name in xyz], width, metres)))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SLOT_GROUPS - 1))))
+             .select("cube", "part", F.lit(None).cast("int").alias("slot"), F.col("place").cast("bigint"), *xyz,
+                     F.lit(0).cast("bigint").alias("n")))
+    located = (points.dropna(subset=["lat", "lon", "slot"]).withColumns(dict(zip(xyz, _axes("lat", "lon"))))
+               .select(_wide_cube([F.col(name) for name in xyz], width).alias("cube"),
+                       F.pmod("slot", F.lit(_SLOT_GROUPS)).cast("int").alias("part"), F.col("slot").cast("int"),
+                       F.lit(None).cast("bigint").alias("place"), *xyz, F.col("n").cast("bigint")))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, around, origin = None, [], [], None
+        for batch in batches:
+            for (*key, is_place), rows in _runs(batch.append_column("is_place", batch.column("slot").is_null()),
+                                                ["cube", "part", "is_place"]):
+                if key != group:
+                    group, ids, around, origin = key, [], [], None
+                at = _numbers(rows, xyz)
+                if is_place:
+                    origin = at[0] if origin is None else origin
+                    ids.append(rows.column("place"))
+                    around.append(at - origin)
+                    continue
+                if not ids:
+                    continue
+                if len(ids) > 1:
+                    ids, around = [pa.concat_arrays(ids)], [np.concatenate(around)]
+                slots, n = rows.column("slot").to_numpy(), rows.column("n").to_numpy()
+                step = max(1, _BLOCK_PAIRS // len(around[0]))
+                for start in range(0, len(at), step):
+                    block = slice(start, start + step)
+                    near = (_squares(at[block] - origin, around[0]) <= limit) * n[block, None]
+                    first = np.flatnonzero(np.diff(slots[block], prepend=slots[start] - 1))
+                    sums = np.add.reduceat(near, first, axis=0)
+                    row, column = np.nonzero(sums)
+                    if len(row):
+                        yield pa.record_batch([ids[0].take(pa.array(column)), pa.array(slots[block][first][row], pa.int32()),
+                                               pa.array(sums[row, column], pa.int64())], names=["place", "slot", "n"])
+
+    return (spots.unionByName(located).repartition("cube", "part").sortWithinPartitions("cube", "part", F.col("slot").asc_nulls_first())
+            .mapInArrow(counted, "place bigint, slot int, n bigint").groupBy("place", "slot").agg(F.sum("n").alias("n")))
+
+
 def count_near_pairs(points: DataFrame, metres: float, on: str, days: int | None = None) -> DataFrame:
     """Pairs of rows at most ``metres`` apart and equal in ``on``: that column and ``pairs``.
 

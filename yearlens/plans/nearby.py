@@ -1,16 +1,16 @@
 """Crime reports around the venues, and around each other.
 
-Reports are counted per position and day before anything is joined, so a busy address is a
-few rows. The jobs on venues share one table: reports near each venue per day, which has at
-most one row per venue and day however many reports there are.
+Reports are counted per position and day before any are compared, so a busy address is a few
+rows. Near reports are counted where they are found: a venue gets at most a row per day or
+year and part of its surroundings, however many reports there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearlens.operators.nearby import count_near_pairs, near_pairs
+from yearlens.operators.nearby import count_near, count_near_pairs
 from yearlens.plans.attendance import current_attendance_figures
 from yearlens.plans.incidents import (CURRENT_FIGURES_CTE, CURRENT_REPORTS_SQL, GRID_FIRST_YEAR,
                                       GRID_LAST_YEAR, current_incident_reports)
@@ -35,12 +35,16 @@ def _venue_places(spark, data_dir):
     return read_table(spark, data_dir, "venue_locations", ["venue_id", "lat", "lon"]).dropna()
 
 
+def _reports_near_venues(reports: DataFrame, venues: DataFrame, metres: float, slot: Column) -> DataFrame:
+    """Reports at most ``metres`` from each venue, per ``slot`` of time: ``place, slot, n``."""
+    counts = reports.where(_has_place()).groupBy("lat", "lon", slot.alias("slot")).agg(F.count("*").alias("n"))
+    return count_near(venues.select(F.col("venue_id").alias("place"), "lat", "lon"), counts, metres)
+
+
 def daily_reports_near_venues(reports: DataFrame, venues: DataFrame, metres: float = NEAR_VENUE_METRES) -> DataFrame:
     """Reports at most ``metres`` from each venue: ``venue_id, day, reports``, without empty days."""
-    counts = (reports.where(_has_place()).groupBy("lat", "lon", F.col("occurred_on").alias("day"))
-              .agg(F.count("*").alias("reports")))
-    return (near_pairs(venues.select("venue_id", "lat", "lon"), counts, metres)
-            .groupBy("venue_id", "day").agg(F.sum("reports").alias("reports")))
+    return (_reports_near_venues(reports, venues, metres, F.unix_date("occurred_on"))
+            .select(F.col("place").alias("venue_id"), F.date_from_unix_date("slot").alias("day"), F.col("n").alias("reports")))
 
 
 def venue_nearby_incidents(spark: SparkSession, data_dir: str, metres: float = NEAR_VENUE_METRES) -> DataFrame:
