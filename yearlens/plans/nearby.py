@@ -51,8 +51,8 @@ def venue_nearby_incidents(spark: SparkSession, data_dir: str, metres: float = N
     """Per located venue and year 2010-2024: reports nearby (0 if none) beside its visitors."""
     venues = _venue_places(spark, data_dir)
     reports = current_incident_reports(spark, data_dir, ["lat", "lon"])
-    near = (daily_reports_near_venues(reports, venues, metres)
-            .groupBy("venue_id", F.year("day").alias("year")).agg(F.sum("reports").alias("incidents")))
+    near = (_reports_near_venues(reports, venues, metres, F.year("occurred_on"))
+            .select(F.col("place").alias("venue_id"), F.col("slot").alias("year"), F.col("n").alias("incidents")))
     visitors = (current_attendance_figures(spark, data_dir)
                 .groupBy("venue_id", F.year("month_start").alias("year")).agg(F.sum("visitors").alias("visitors")))
     years = F.explode(F.sequence(F.lit(GRID_FIRST_YEAR), F.lit(GRID_LAST_YEAR)))
