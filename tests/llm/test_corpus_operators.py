@@ -248,6 +248,49 @@ def test_template_is_what_most_pages_share(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"story {i}" if i % 10 else f"odd {i} page" for i in range(40)}
 
 
+def test_template_aligns_articles_too(spark):
+    # Made-up articles of one host with a notice after one to four paragraphs; one story repeats the menu's text once more.
+    def page(i):
+        story = "".join(f"<p>part {i} {part}</p>" for part in range(i % 4 + 1))
+        return f"<body><article><div>Menu</div>{story}{'<div>Menu</div>' * (i == 7)}<p>This is a notice</p></article></body>"
+
+    # Many copies of one long article are no template.
+    copies = [(i, "http://copies.example/", f"<article><p>{'long story ' * 90}</p><p>seen {i} times</p></article>") for i in range(100, 110)]
+    rows = [(i, "http://a.example/", page(i)) for i in range(40)] + copies
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    texts = {i: " ".join(f"part {i} {part}" for part in range(i % 4 + 1)) + " Menu" * (i == 7) for i in range(40)}
+    assert {r.page_id: r.text for r in found.collect()} == texts | {i: "long story " * 90 + f"seen {i} times" for i, _, _ in copies}
+
+
+def best_match(left, right):
+    """Most texts in common, by trying all ways."""
+    if left.label != right.label:
+        return 0
+    if isinstance(left.label, int):
+        return 1
+
+    def best(a, b):
+        return max(best(a[1:], b), best(a, b[1:]), best_match(a[0], b[0]) + best(a[1:], b[1:])) if a and b else 0
+    return best(left.parts, right.parts)
+
+
+def test_tree_matching_finds_the_most_common_texts():
+    rng = random.Random(11)
+
+    def tree(depth):
+        node = main_text.Outline(rng.choice("ab") if depth < 3 else "")
+        node.parts = [tree(depth - 1) if depth > 1 and rng.random() < 0.6 else main_text.Outline(rng.randrange(3)) for _ in range(rng.randrange(1, 5))]
+        return node
+
+    for _ in range(300):
+        left, right = tree(3).measured(), tree(3).measured()
+        found = main_text.match_trees(left, right)
+        assert sum(isinstance(part.label, int) for part in found) == best_match(left, right)
+        assert all(part.label == other.label for part, other in found.items())
+        again = main_text.read_outline(main_text.write_outline(left))
+        assert again.mark == left.mark
+
+
 def test_long_pages_with_open_elements():
     rows = "".join(f"<tr><td>a{i}<td>b{i}" for i in range(3000))
     page = main_text.parse_page(f"<article><table>{rows}</table><dl><dt>t<dd>d<dt>t</dl>{'<b>' * 3000}deep<ul><li>x<ul><li>y</ul><li>z</ul></article>")
