@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from yearlens.plans import ingest
 from yearlens.plans.attendance import current_attendance_figures
-from yearlens.sources.lines import read_text_lines
+from yearlens.sources.lines import csv_fields, read_text_lines
 
 
 def test_raw_text_files_are_numbered_per_file(spark, tmp_path):
@@ -73,3 +73,15 @@ def test_area_report_from_exports_matches_its_parts(spark, sf001):
     for key, (n, v) in got.items():
         assert n == (len(reports[key]) if key in reports else None)
         assert (v is None and key not in visitors) or abs(v - visitors[key]) < 1e-6
+
+
+def test_area_report_parses_the_exports_only_once(spark, sf001):
+    report = ingest.area_report_from_exports(spark, sf001)
+    assert not [path for path in report.inputFiles() if "_lines.parquet" in path]
+
+
+def test_lines_without_quotes_have_the_same_fields(spark):
+    lines = ["", ",", "a", "a,b", ",a,,", " a , b ", 'a,"b,c"', 'a"b,c', '"a""b",', '"a', None]
+    fields = [[""], ["", ""], ["a"], ["a", "b"], ["", "a", "", ""], [" a ", " b "], ["a", '"b,c"'], ['a"b', "c"], ['"a""b"', ""], None, None]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    assert [r[0] for r in frame.orderBy("i").select(csv_fields("line")).collect()] == fields

@@ -24,7 +24,7 @@ from yearlens.plans.export_lines import INCIDENT_EXPORT_COLUMNS
 from yearlens.plans.outputs import output_base, write_quarantine, write_table_version
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, read_line_table,
                                     evaluate_once, unquote_field, with_parsed_fields)
-from yearlens.sources.tables import read_table
+from yearlens.sources.tables import read_table, written
 from yearlens.session import PARSING_CONF, session_conf
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -184,7 +184,7 @@ def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per police area and year, straight from the export files: reports and gate visitors.
 
-    Incident side: distinct good incident lines (parsed as real CSV, as
+    Incident side: good incident lines (parsed as real CSV, as
     :func:`ingest_incident_lines` accepts them), counted as distinct report numbers per
     ``area_id`` and year of ``date_occurred``. Visitor side: the daily gate counts of
     :func:`ingest_attendance_lines`, mapped to areas through ``venues.venue_code`` and
@@ -193,15 +193,17 @@ def area_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = (drop_header_lines(read_line_table(spark, data_dir, INCIDENT_LINES))
              .where(F.col("line") != ""))
-    distinct_lines = lines.select("line").distinct().select(
-        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
-    reports = (typed_incident_lines(distinct_lines).where(F.col("reason").isNull())
+    # Copies of a line hold the same report number, so they need not be removed first.
+    reports = (typed_incident_lines(lines).where(F.col("reason").isNull())
                .groupBy("area_id", F.year("date_occurred").alias("year"))
                .agg(F.count_distinct("report_no").alias("incident_reports")))
     venues = read_table(spark, data_dir, "venues", ["venue_code", "area_id"])
     visitors = (daily_gate_counts(spark, data_dir).join(venues, "venue_code")
                 .groupBy("area_id", F.year("day").alias("year"))
                 .agg(F.sum("visitors").alias("gate_visitors")))
+    with session_conf(spark, PARSING_CONF):
+        # Few rows each; the parsers run here, where their code is compiled.
+        reports, visitors = written(reports), written(visitors)
     return (reports.join(visitors, ["area_id", "year"], "full_outer")
             .select("area_id", F.col("year").cast("int").alias("year"), "incident_reports",
                     "gate_visitors"))

@@ -73,8 +73,10 @@ CSV_RECORD = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+$"
 def csv_fields(line) -> "F.Column":
     """Quote-aware fields of a CSV line, still quoted; null when the quoting is broken."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.when(line.rlike(CSV_RECORD),
-                  F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({CSV_FIELD})"), 1))
+    # Without a quote every comma separates, which is much cheaper than the patterns.
+    return (F.when(~line.contains('"'), F.split(line, ",", -1))
+            .when(line.rlike(CSV_RECORD),
+                  F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({CSV_FIELD})"), 1)))
 
 
 def with_parsed_fields(lines: DataFrame, column: str = "_f") -> DataFrame:
