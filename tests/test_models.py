@@ -78,3 +78,8 @@ def test_forecasts_cover_twelve_following_months(spark, sf001):
     months = sorted({r.month_start for r in inc})
     assert len(months) == 12 and str(months[0]) == "2025-01-01"
     assert all(r.forecast_incidents >= 0 for r in inc)
+
+
+def test_hotspots_find_current_reports_only_once(spark, sf001):
+    clusters = models.incident_hotspot_clusters(spark, sf001)
+    assert not [path for path in clusters.inputFiles() if "incidents.parquet" in path]

@@ -25,7 +25,7 @@ from yearlens.operators.sampling import uniform_hash
 from yearlens.plans.attendance import monthly_venue_totals
 from yearlens.plans.incidents import current_incident_reports
 from yearlens.session import work_root
-from yearlens.sources.tables import read_table
+from yearlens.sources.tables import read_table, written
 
 HOTSPOT_CLUSTERS = 20
 TRAIN_SHARE = 0.8
@@ -41,32 +41,34 @@ def located_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_hotspots(points: DataFrame, k: int = HOTSPOT_CLUSTERS, seed: int = 42):
     """Fit k-means on ``lat, lon``; return the model and the (uncached) feature frame.
 
-    The features are cached only while k-means iterates over them.
+    K-means keeps the points in memory itself while it iterates over them; caching the frame
+    would make it decode every vector anew in each pass.
     """
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
-                       maxIter=40).fit(cached)
-    finally:
-        cached.unpersist()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
+                   maxIter=40).fit(features)
     return model, features
 
 
 def incident_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = HOTSPOT_CLUSTERS,
                               seed: int = 42) -> DataFrame:
     """Twenty spatial clusters of report coordinates: centre, size and mean distance."""
-    model, features = fit_hotspots(located_reports(spark, data_dir), k, seed)
-    centres = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, center_lat double, center_lon double")
-    assigned = model.transform(features).select("cluster", "lat", "lon")
-    # The centre table has exactly k rows, so broadcasting it is bounded by construction.
-    sizes = (assigned.join(F.broadcast(centres), "cluster")
-             .groupBy("cluster", "center_lat", "center_lon")
-             .agg(F.count(F.lit(1)).alias("incidents"),
-                  F.avg(F.sqrt((F.col("lat") - F.col("center_lat")) ** 2
-                               + (F.col("lon") - F.col("center_lon")) ** 2)).alias("mean_distance")))
+    # Current versions are found once, not again for every pass over the points.
+    points = located_reports(spark, data_dir).select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, features = fit_hotspots(points, k, seed)
+        centres = spark.createDataFrame(
+            [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+            "cluster int, center_lat double, center_lon double")
+        assigned = model.transform(features).select("cluster", "lat", "lon")
+        # The centre table has exactly k rows, so broadcasting it is bounded by construction.
+        sizes = written(assigned.join(F.broadcast(centres), "cluster")
+                        .groupBy("cluster", "center_lat", "center_lon")
+                        .agg(F.count(F.lit(1)).alias("incidents"),
+                             F.avg(F.sqrt((F.col("lat") - F.col("center_lat")) ** 2
+                                          + (F.col("lon") - F.col("center_lon")) ** 2)).alias("mean_distance")))
+    finally:
+        points.unpersist()
     return (centres.join(sizes.drop("center_lat", "center_lon"), "cluster", "left")
             .fillna(0, ["incidents"])
             .select(F.col("cluster").cast("int"), "center_lat", "center_lon",
