@@ -55,6 +55,30 @@ def test_near_pairs_are_counted_without_listing_them(spark, days):
     assert {r.kind: r.pairs for r in count_near_pairs(points, 200.0, "kind", days).collect()} == expected
 
 
+def test_near_repeats_among_odd_reports(spark, tmp_path):
+    # Made-up reports: versions and copies, unknown places, days and offenses, and one busy address.
+    rng = random.Random(3)
+    spots = [(36 + rng.random() / 200, -119 + rng.random() / 200) for _ in range(40)] + [(0.0, 0.0), (36.0, 0.0), (None, -119.0)] + [(36.001, -119.001)] * 20
+    days = [dt.date(2020, 1, 1) + dt.timedelta(n) for n in range(40)] + [None] * 5
+    reports = [(n, dt.datetime(2021, 1, 1), rng.choice(days), *rng.choice(spots), rng.choice([1, 2, 3, None])) for n in range(300)]
+    older = [(n, dt.datetime(2020, 6, 1), days[0], *spots[0], 1) for n in range(0, 300, 3)]
+    frame = spark.createDataFrame(reports + older + reports[::5], "report_id bigint, updated_at timestamp, occurred_on date, lat double, lon double, offense_code int")
+    frame.write.parquet(f"{tmp_path}/incidents.parquet")
+    spark.createDataFrame([(1, "a"), (2, "b")], "offense_code int, category string").write.parquet(f"{tmp_path}/offense_codes.parquet")
+
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    placed = [({1: "a", 2: "b"}.get(code, "UNKNOWN"), day, (lat, lon)) for _, _, day, lat, lon, code in reports if lat and lon]
+    for kind, _, _ in placed:
+        expected[kind][0] += 1
+    for (kind, day, spot), (other_kind, other_day, other_spot) in combinations(placed, 2):
+        if kind == other_kind:
+            near = _metres(spot, other_spot) <= 200
+            soon = day == other_day or None not in (day, other_day) and abs((day - other_day).days) <= 14
+            together = near and soon and (day is not None or spot == other_spot)
+            expected[kind] = [a + b for a, b in zip(expected[kind], (0, near, soon, together))]
+    assert {r[0]: list(r[1:5]) for r in nearby.near_repeat_incidents(spark, str(tmp_path)).collect()} == expected
+
+
 def test_points_near_places_are_counted_per_slot(spark):
     rows, places = _crowd(900), [(n % 50, *row[1:3]) for n, row in enumerate(_crowd(900)[::17])]
     expected = defaultdict(int)

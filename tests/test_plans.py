@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from yearlens.plans import export_lines, incidents, typed_series
+from yearlens.plans import export_lines, incidents, nearby, typed_series
 
 
 def plan(df):
@@ -20,6 +20,12 @@ def test_current_versions_limit_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
+def test_near_repeats_find_current_reports_once(spark, sf001):
+    # The pairs are counted from written counts of reports; nothing goes back to the versions.
+    text = plan(nearby.near_repeat_incidents(spark, sf001))
+    assert "FileScan" in text and "incidents.parquet" not in text and "WindowGroupLimit" not in text
+
+
 def test_line_jobs_run_without_python_udfs(spark, sf001):
     for df in (export_lines.keyed_rows(spark, sf001), export_lines.attendance_cells(spark, sf001),
                export_lines.quoted_incident_records(spark, sf001)):

near_repeat_incidents: count reports per place and day once

Symptom: the query shuffled eight times its input, and most of that was the same work done again.
Evidence: the current reports were grouped by place and day four times, and those groups were read seven times; each row compared for distance went to 1.95 cubes on average, with its position as three numbers. Over 0.06 GB: 501 MB of shuffle written, 756 MB read, 1,240 CPU seconds a GB, 0.51 GB of disk.
Fix: the counts per place and day are written once and read from there; pairs close in time come from a window over days instead of a join of each day with the next fourteen; of two rows in neighbouring cubes only one is sent to the other's cube, and rows travel with latitude and longitude only.
Effect: at 1 GB of input CPU 854 -> 720 s, shuffle 4.70 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.52 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4639 -> 3042 s, shuffle 26.06 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 3.03 GB, longest task 21 -> 42 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 917 -> 619 s, shuffle 4.70 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.52 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -176,16 +176,17 @@ def count_near_pairs(points: DataFrame, metres: float, on: str, days: int | None
     """
     width, limit = max(8 * metres, 100.0), _straight(metres)
     xyz = ["x", "y", "z"]
+    home = _wide_cube([F.col(name) for name in xyz], width)
     # Rows stream by in order of time or latitude; only those within reach are kept for comparison.
+    by = "lat" if days is None else "day"
     order = F.radians("lat") * EARTH_RADIUS_METRES if days is None else F.unix_date("day").cast("double")
     reach = metres * 1.0001 if days is None else days
-    home = _wide_cube([F.col(name) for name in xyz], width)
-    placed = (points.withColumn("order", order).dropna(subset=["lat", "lon", "order"])
-              .withColumns(dict(zip(xyz, _axes("lat", "lon"))))
+    # Of two rows in different cubes, the one in the greater cube also visits the other's. Positions
+    # in space follow from latitude and longitude, so they are worked out again where the rows meet.
+    placed = (points.dropna(subset=["lat", "lon", by]).withColumns(dict(zip(xyz, _axes("lat", "lon"))))
               .select(F.col(on).alias("key"), F.explode(_cubes_around([F.col(name) for name in xyz], width, metres)).alias("cube"),
-                      home.alias("home"), "order", *xyz, "n")
-              .select("key", "cube", "order", *xyz, F.col("n").cast("double").alias("n"),
-                      F.when(F.col("cube") == F.col("home"), F.col("n")).otherwise(0).cast("double").alias("own")))
+                      home.alias("home"), *dict.fromkeys(["lat", "lon", by]), "n")
+              .where(F.col("cube") <= F.col("home")).drop("home"))
     key_type = placed.schema["key"].dataType.simpleString()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +194,7 @@ def count_near_pairs(points: DataFrame, metres: float, on: str, days: int | None
         for batch in batches:
             totals: dict = {}
             for key, rows in _runs(batch, ["key", "cube"]):
-                new = _numbers(rows, [*xyz, "order", "n", "own"])
+                new = _numbers(rows, [*xyz, "order", "living", "visiting"])
                 if key != group:
                     group, kept, origin = key, new[:0], new[0, :3].copy()
                 new[:, :3] -= origin
@@ -208,13 +209,17 @@ def count_near_pairs(points: DataFrame, metres: float, on: str, days: int | None
                         near &= some[:, 3, None] - others[:, 3] <= reach
                         if low + len(others) > start:  # each pair once, and no row with itself
                             near &= np.arange(start, end)[:, None] > np.arange(low, low + len(others))
-                        # A pair counts once for each of its rows that the cube owns, so twice in all.
+                        # Two visitors are not counted here: they also meet in a cube where one of them lives.
                         sums = near.astype("float64") @ others[:, 4:]
-                        totals[key[0]] = totals.get(key[0], 0) + int(some[:, 4] @ sums[:, 1]) + int(some[:, 5] @ sums[:, 0])
+                        totals[key[0]] = totals.get(key[0], 0) + int(some[:, 4] @ sums.sum(axis=1)) + int(some[:, 5] @ sums[:, 0])
                 kept = held[np.searchsorted(held[:, 3], held[-1, 3] - reach):]
             yield pa.record_batch([pa.array(list(totals), batch.schema.field("key").type), pa.array(list(totals.values()), pa.int64())],
-                                  names=["key", "twice"])
-
-    return (placed.repartition("key", "cube").sortWithinPartitions("key", "cube", "order")
-            .mapInArrow(counted, f"key {key_type}, twice bigint")
-            .groupBy(F.col("key").alias(on)).agg(F.expr("sum(twice) div 2").alias("pairs")))
+                                  names=["key", "pairs"])
+
+    lives = F.col("cube") == home
+    return (placed.repartition("key", "cube").sortWithinPartitions("key", "cube", by)
+            .withColumns(dict(zip(xyz, _axes("lat", "lon"))))
+            .select("key", "cube", *xyz, order.alias("order"), F.when(lives, F.col("n")).otherwise(0).cast("double").alias("living"),
+                    F.when(lives, 0).otherwise(F.col("n")).cast("double").alias("visiting"))
+            .mapInArrow(counted, f"key {key_type}, pairs bigint")
+            .groupBy(F.col("key").alias(on)).agg(F.sum("pairs").alias("pairs")))

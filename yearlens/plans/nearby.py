@@ -7,6 +7,8 @@ year and part of its surroundings, however many reports there are.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from yearlens.plans.attendance import current_attendance_figures
 from yearlens.plans.incidents import (CURRENT_FIGURES_CTE, CURRENT_REPORTS_SQL, GRID_FIRST_YEAR,
                                       GRID_LAST_YEAR, current_incident_reports)
 from yearlens.plans.ingest import daily_gate_counts
-from yearlens.sources.tables import read_table
+from yearlens.sources.tables import read_table, written
 
 NEAR_VENUE_METRES = 1000.0
 PERIOD_DAYS = 365
@@ -150,31 +152,25 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str, metres: float = NE
     same among pairs close in time as among all pairs.
     """
     codes = read_table(spark, data_dir, "offense_codes", ["offense_code", "category"])
-    reports = (current_incident_reports(spark, data_dir, ["lat", "lon", "offense_code"]).where(_has_place())
-               .join(codes, "offense_code", "left")
-               .groupBy(F.coalesce("category", F.lit("UNKNOWN")).alias("category"), "lat", "lon",
-                        F.col("occurred_on").alias("day")).agg(F.count("*").alias("n")))
-    places = reports.groupBy("category", "lat", "lon").agg(F.sum("n").alias("n"))
-    dates = reports.groupBy("category", "day").agg(F.sum("n").alias("n"))
-
-    def among(counts, name):
-        """Pairs within each group of ``counts``."""
-        return counts.groupBy("category").agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name))
-
-    near = count_near_pairs(places, metres, "category").withColumnRenamed("pairs", "near")
-    later = dates.select("category", F.col("n").alias("m"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("after"), "day")
-    soon = (later.select("category", "m", F.date_add("day", F.col("after")).alias("day")).join(dates, ["category", "day"])
-            .groupBy("category").agg(F.sum(F.col("n") * F.col("m")).alias("soon")))
-
-    both = count_near_pairs(reports, metres, "category", days).withColumnRenamed("pairs", "both")
-
-    sizes = reports.groupBy("category").agg(F.sum("n").alias("reports"))
-    counted = sizes
-    for part in (near, among(places, "same_place"), soon, among(dates, "same_day"), both, among(reports, "same_both")):
-        counted = counted.join(part, "category", "left")
-    counted = counted.fillna(0).select(
-        "category", "reports", (F.col("near") + F.col("same_place")).alias("near_pairs"),
-        (F.col("soon") + F.col("same_day")).alias("soon_pairs"), (F.col("both") + F.col("same_both")).alias("both_pairs"))
+    reports = written(current_incident_reports(spark, data_dir, ["lat", "lon", "offense_code"]).where(_has_place())
+                      .join(codes, "offense_code", "left")
+                      .groupBy(F.coalesce("category", F.lit("UNKNOWN")).alias("category"), "lat", "lon",
+                               F.col("occurred_on").alias("day")).agg(F.count("*").alias("n")))
+    places = written(reports.groupBy("category", "lat", "lon").agg(F.sum("n").alias("n")))
+    within = F.expr("n * (n - 1) div 2")  # pairs of reports that share a row of counts
+    dates = reports.groupBy("category", "day").agg(F.sum("n").alias("n"), F.sum(within).alias("same_place"))
+
+    recent = F.sum("n").over(Window.partitionBy("category").orderBy(F.unix_date("day")).rangeBetween(-days, 0))
+    earlier = F.when(F.col("day").isNotNull(), recent - F.col("n")).otherwise(0)
+    parts = [
+        dates.withColumn("earlier", earlier).groupBy("category")
+        .agg(F.sum("n").alias("reports"), F.sum(F.col("n") * F.col("earlier") + within).alias("soon_pairs"), F.sum("same_place").alias("both_pairs")),
+        places.groupBy("category").agg(F.sum(within).alias("near_pairs")),
+        count_near_pairs(places, metres, "category").withColumnRenamed("pairs", "near_pairs"),
+        count_near_pairs(reports, metres, "category", days).withColumnRenamed("pairs", "both_pairs"),
+    ]
+    counted = (reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("category")
+               .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("reports", "near_pairs", "soon_pairs", "both_pairs")]))
     everything = F.col("reports").cast("double") * (F.col("reports") - 1) / 2
     expected = F.try_divide(F.col("near_pairs").cast("double") * F.col("soon_pairs"), everything)
     return counted.withColumn("expected", expected).withColumn("ratio", F.try_divide("both_pairs", "expected"))

@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Write a small derived table to the shared work folder and return it as read back.
+    """Write a derived table to the shared work folder and return it as read back.
 
     It is then computed once, and Spark knows its real size when it plans joins with it: an
     aggregate of a huge table otherwise counts as huge, and the huge table is shuffled.
