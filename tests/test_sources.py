@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from yearlens.plans import ingest
 from yearlens.plans.attendance import current_attendance_figures
-from yearlens.sources.lines import csv_fields, read_text_lines
+from yearlens.operators.headers import file_headers
+from yearlens.sources.lines import csv_fields, read_text_lines, text_splits
 
 
 def test_raw_text_files_are_numbered_per_file(spark, tmp_path):
@@ -19,6 +20,8 @@ def test_raw_text_files_are_numbered_per_file(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
     try:
         got = read_text_lines(spark, str(folder)).collect()
+        splits = text_splits(spark, str(folder))
+        firsts = splits.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_file = {}
@@ -28,6 +31,8 @@ def test_raw_text_files_are_numbered_per_file(spark, tmp_path):
     assert by_file["big.csv"][1] == "header"
     assert len(by_file["big.csv"]) == 50_001
     assert all(by_file["big.csv"][i + 2] == big[i] for i in range(len(big)))
+    assert len(firsts) > 3 and all(by_file[r.file_name][r.line_no] == r.line for r in firsts)
+    assert {tuple(r) for r in file_headers(splits).collect()} == {("big.csv", "header"), ("small.csv", "h")}
 
 
 def test_reconciliation_matches_a_direct_computation(spark, sf001):

@@ -188,3 +188,24 @@ def test_table_without_lines_is_an_error(spark, line_tables, tmp_path):
     data = line_tables({}, {"measures.csv": MEASURES})
     with pytest.raises(E.EmptyInputError, match="incident_lines"):
         E.yearly_report(spark, data, output=str(tmp_path / "r"))
+
+
+def test_reports_by_several_date_fields_come_from_one_reading(spark, tmp_path):
+    # Made-up exports with odd lines: repeated headers, blank and short lines, bad years, a year without its dash.
+    (tmp_path / "i").mkdir()
+    (tmp_path / "i" / "1.csv").write_text("no,reported,occurred\n1,01/02/2015,12/31/2014\n\n2,01/02/2015\nno,reported,occurred\n3,x,01/01/2015\n")
+    (tmp_path / "i" / "2.csv").write_text("4,01/01/2014,01/01/2014\nno,reported,occurred\n5,01/01/2016,01/01/02015\n5,01/01/2016,01/01/2015\n")
+    (tmp_path / "a.csv").write_text("period,V1,V2\n2014-12-31,1,2\n2015-01-01,,4\n2016-01-01,,\n02015-01-01,1,1\n2015-01-02,x,4\n\n")
+    files = str(tmp_path / "i"), str(tmp_path / "a.csv")
+
+    def report(name, date_field):
+        found = E.yearly_report_from_files(spark, *files, date_field=date_field, output=f"{tmp_path}/{name}",
+                                           quarantine_dir=f"{tmp_path}/{name}-bad")
+        return found.collect(), sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}-bad").drop("version").collect()))
+
+    rows, bad = report("both", (3, 2))
+    alone = {position: report(f"field{position}", position) for position in (3, 2)}
+    assert sorted(map(tuple, rows)) == sorted((position, *row) for position, (own, _) in alone.items() for row in own)
+    assert bad == sorted(line for _, own in alone.values() for line in own)
+    assert {(r.date_field, r.year): (r.event_count, r.measure_total) for r in rows} == {
+        (3, "2014"): (1, 3), (3, "2015"): (2, 4), (3, "02015"): (1, 2), (2, "2015"): (2, 4), (2, "2016"): (2, 0)}

yearly_report_from_files: read the files once for several date fields

Symptom: the report on plain files read every file three times, and all of that again for each position of the date field.
Evidence: one pass numbered the lines, one found each file's header, one parsed; with two date fields that made six passes over each file, and the visitor lines were parsed twice for the same totals. Over 0.03 GB: 7.9 million rows read, 1,026 CPU seconds a GB.
Fix: the pass that numbers the lines also keeps the first line of each input split, which tells the headers; date_field takes several positions, parses the incident lines for all of them in one pass and shares the visitor totals. A report is still checked and written for each position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 387 s, shuffle 1.25 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 2.99 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1745 -> 1382 s, shuffle 7.47 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 44.85 -> 17.88 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 525 -> 365 s, shuffle 1.25 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 2.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,7 +9,7 @@ not a plain 32-bit integer, or, for gate counts, when a non-empty cell is not a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearlens.functions import fields as ff
@@ -19,10 +19,10 @@ INCIDENT_SOURCE = "incidents"
 ATTENDANCE_SOURCE = "attendance"
 
 
-def parse_incident_lines(lines: DataFrame, date_field: int = 3) -> DataFrame:
+def parse_incident_lines(lines: DataFrame, date_field: int | Column = 3) -> DataFrame:
     """Add ``year`` (text), ``year_int`` and ``reason`` (null for a good line).
 
-    ``date_field`` is the 1-based position of the occurrence date.
+    ``date_field`` is the 1-based position of the occurrence date, or a column that holds it.
 
     Reasons: ``no_date`` (fewer fields than that; blank lines too), ``no_year`` (the date has
     fewer than 3 ``/`` parts) and ``bad_year`` (the year is not a sign plus digits within

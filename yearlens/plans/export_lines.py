@@ -12,6 +12,9 @@ Every job takes ``(spark, data_dir)`` and reads ``incident_lines`` and/or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from yearlens.plans.outputs import new_version_dir, output_base, write_quarantin
 from yearlens.sources.archive import archive_files
 from yearlens.sources.tables import written
 from yearlens.sources.lines import (ATTENDANCE_LINES, INCIDENT_LINES, parse_csv_records,
-                                    read_line_table, read_text_lines, scan_text_lines)
+                                    read_line_table, read_text_lines, scan_text_lines, text_splits)
 from yearlens.session import PARSING_CONF, session_conf, work_root
 from yearlens.sources.reports import (DEFAULT_REPORT_HEADERS, read_report, read_report_lines,
                                       write_report_csv)
@@ -200,11 +203,14 @@ def _yearly_series(inc, att, lo, hi):
     return counts, totals
 
 
-def _summary(parsed: DataFrame, total) -> DataFrame:
-    """One row per year of good lines, with their ``total``, and one per bad line, in one pass."""
+def _summary(parsed: DataFrame, total, *keys: str) -> DataFrame:
+    """One row per year of good lines, with their ``total``, and one per bad line, in one pass.
+
+    With ``keys``, there are such rows for each of their values.
+    """
     kept = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_name", "line_no", "line")]
     good = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in ("year", "year_int")]
-    return written(parsed.groupBy(*good, "reason", *kept).agg(total.alias("total")))
+    return written(parsed.groupBy(*keys, *good, "reason", *kept).agg(total.alias("total")))
 
 
 def _bad_lines(inc, att):
@@ -247,38 +253,51 @@ def yearly_report_from_files(spark: SparkSession, incident_files: str, attendanc
 
     Takes the options of :func:`report_on_lines`.
     """
-    return report_on_lines(read_text_lines(spark, incident_files), read_text_lines(spark, attendance_files), **kwargs)
+    paths = incident_files, attendance_files
+    splits = [text_splits(spark, path) for path in paths]
+    return report_on_lines(*[read_text_lines(spark, path, known) for path, known in zip(paths, splits)],
+                           first_lines=[file_headers(known) for known in splits], **kwargs)
 
 
 def report_on_lines(incident_lines: DataFrame, attendance_lines: DataFrame, lo: int = FIRST_YEAR,
                     hi: int = LAST_YEAR, headers: tuple[str, ...] = DEFAULT_REPORT_HEADERS, by: str = "year",
                     output: str | None = None, quarantine_dir: str | None = None,
-                    date_field: int = 3) -> DataFrame:
+                    date_field: int | Sequence[int] = 3, first_lines: Sequence[DataFrame] | None = None) -> DataFrame:
     """The yearly report on two frames of export lines (see :func:`yearly_report`).
 
-    ``date_field`` is the 1-based position of the occurrence date in an incident line.
+    ``date_field`` is the 1-based position of the occurrence date in an incident line. With
+    several positions, a report is written for each, all from one pass over the lines, and the
+    rows returned have their position as ``date_field``. ``first_lines`` are the
+    :func:`~yearlens.operators.headers.file_headers` of both frames, if they are known already.
     """
+    if by not in ("year", "position"):
+        raise ValueError(f"by must be 'year' or 'position', not {by!r}")
     spark = incident_lines.sparkSession
-    first_lines = [file_headers(incident_lines), file_headers(attendance_lines)]
+    if first_lines is None:
+        first_lines = [file_headers(incident_lines), file_headers(attendance_lines)]
     for found, name in zip(first_lines, (INCIDENT_LINES, ATTENDANCE_LINES)):
         if found.isEmpty():
             raise EmptyInputError(f"{name} holds no lines")
-    inc = _summary(parse_incident_lines(drop_header_lines(incident_lines, first_lines[0]), date_field), F.count("*").cast("double"))
+    positions = [date_field] if isinstance(date_field, int) else list(date_field)
+    position = F.lit(positions[0]) if len(positions) == 1 else F.explode(F.array(*map(F.lit, positions)))
+    incidents = drop_header_lines(incident_lines, first_lines[0]).withColumn("date_field", position)
+    summary = _summary(parse_incident_lines(incidents, F.col("date_field")), F.count("*").cast("double"), "date_field")
     att = _summary(parse_attendance_lines(drop_header_lines(attendance_lines, first_lines[1])), F.sum("row_total"))
-    counts = S.filter_year_range(inc.where("reason is null"), lo, hi).select("year", F.col("total").alias("event_count"))
     totals = att.where("reason is null").select("year", F.col("total").alias("measure_total"))
-    S.require_coverage(counts, totals)
-    write_quarantine(spark, _bad_lines(inc, att), "yearly_report", quarantine_dir)
-    if by == "year":
-        report = S.align_by_year(counts, totals)
-    elif by == "position":
-        report = S.align_by_position(counts, totals)
-    else:
-        raise ValueError(f"by must be 'year' or 'position', not {by!r}")
-    version = write_report_csv(report.select("year", "event_count", "measure_total"),
-                               output_base(spark, "reports", f"yearly_report_by_{by}", output),
-                               headers)
-    return read_report(spark, version)
+    align = S.align_by_year if by == "year" else S.align_by_position
+    reports = []
+    for number in positions:
+        inc = summary.where(F.col("date_field") == number)
+        counts = S.filter_year_range(inc.where("reason is null"), lo, hi).select("year", F.col("total").alias("event_count"))
+        S.require_coverage(counts, totals)
+        write_quarantine(spark, _bad_lines(inc, att), "yearly_report", quarantine_dir)
+        version = write_report_csv(align(counts, totals).select("year", "event_count", "measure_total"),
+                                   output_base(spark, "reports", f"yearly_report_by_{by}", output), headers)
+        reports.append(read_report(spark, version))
+    if isinstance(date_field, int):
+        return reports[0]
+    return reduce(DataFrame.unionByName, [report.select(F.lit(number).alias("date_field"), "*")
+                                          for number, report in zip(positions, reports)])
 
 
 def yearly_report_by_position(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:

@@ -6,7 +6,8 @@ that shape, keeping every line byte for byte: blank lines, headers and repeats i
 
 Reading raw files numbers the lines without funnelling a file through one task: every
 input split counts its own lines, a small per-file prefix sum over the splits gives each
-split's first line number, and that offset table is joined back.
+split's first line number, and that table of splits is joined back. It also holds each split's
+first line, so the first line of every file is known without another pass.
 """
 
 from __future__ import annotations
@@ -39,27 +40,39 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def _raw_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.text(path)
+            .select(F.col("value").alias("line"),
+                    F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row")))
+
+
+def text_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every input split of raw text files, as ``file_name, line_no, line``.
+
+    Further columns tell :func:`read_text_lines` where the splits are.
+    """
+    blocks = (_raw_text_lines(spark, path).groupBy("file_name", "_path", "_block")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"), F.min_by("line", "_row").alias("line")))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1
+    return written(blocks.select("file_name", first.alias("line_no"), "line", "_path", "_block", "_first_row"))
+
+
+def read_text_lines(spark: SparkSession, path: str, splits: DataFrame | None = None) -> DataFrame:
     """Raw text files as ``file_name, line_no, line``, numbering lines per file.
 
     ``file_name`` is the file's base name. Line numbers come from each split's position in
-    its file plus the number of lines in the file's earlier splits.
+    its file plus the number of lines in the file's earlier splits. ``splits`` are the
+    :func:`text_splits` of the same path, if they are known already.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row")))
-    blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
-                                               F.min("_row").alias("_first_row"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    small = written(offsets.select("_path", "_block", "_offset", "_first_row"))
-    return (raw.join(small, ["_path", "_block"])
-            .select("file_name",
-                    (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-                    "line"))
+    if splits is None:
+        splits = text_splits(spark, path)
+    starts = splits.select("_path", "_block", "_first_row", F.col("line_no").alias("_first_no"))
+    return (_raw_text_lines(spark, path).join(starts, ["_path", "_block"])
+            .select("file_name", (F.col("_first_no") + F.col("_row") - F.col("_first_row")).alias("line_no"), "line"))
 
 
 # One CSV field: a quoted field (may hold commas; a doubled quote stands for a quote), an
